@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.outcomes import OUTCOMES
 from riskloom.operators import studies
 from riskloom.operators.ordering import latest
 from riskloom.operators.splitting import consecutive_batches
@@ -71,8 +72,9 @@ def metrics_store_upsert(
     store = MetricsStore(spark, f"{output_folder(spark, out_dir)}/metrics_store")
     for batch in consecutive_batches(records, F.col("record_id"), batches):
         store.merge(batch)
+    counts = [f"confusion.{name}" for name in OUTCOMES]
     return store.read().select(
-        *studies.SETUP, "record_id", "network_architecture", *FIGURES, "confusion.*"
+        *studies.SETUP, "record_id", "network_architecture", *FIGURES, *counts
     )
 
 
