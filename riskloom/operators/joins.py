@@ -13,6 +13,7 @@ DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
 # A key with at least this share of the rows is spread over all shuffle partitions.
 _HOT_SHARE = 0.005
+_SALTS_PER_PARTITION = 8
 _SALT = "_salt"
 
 
@@ -52,13 +53,15 @@ def _field_bytes(field: StructField) -> Column:
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = _SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     digest = F.xxhash64(*[F.col(name).cast("string") for name in key])
     # The sketch returns at most 1 / _HOT_SHARE keys and misses none that is frequent.
     frequent = facts.select(digest.alias("digest")).freqItems(["digest"], _HOT_SHARE).first()[0]
     is_hot = digest.isin(frequent)
-    # Salting by input partition separates even identical rows, and a retried task repeats it.
-    salted = facts.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % ways).otherwise(0))
+    # The input partition separates even identical rows. Unlike a random salt, this one is the
+    # same in a retried task, whatever order its rows come in.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), ways).cast("int")
+    salted = facts.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
     last_salt = F.when(is_hot, ways - 1).otherwise(0)
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copies.hint("merge"), [*key, _SALT], how).drop(_SALT)

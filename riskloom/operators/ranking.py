@@ -34,7 +34,7 @@ def roc_auc(
     ``cuts`` saves a scan of ``scored`` when ``range_cuts`` can be had from a cheaper table.
     """
     levels = _score_levels(scored, by, score, counts)
-    sums = [F.sum(name).alias(name) for name in levels.columns if name not in (*by, "level")]
+    summed = [name for name in levels.columns if name not in (*by, "level")]
     ranged = with_range(levels, "level", range_cuts(scored, score) if cuts is None else cuts)
     pos, neg = F.col("n_positive"), F.col("n_negative")
 
@@ -42,9 +42,9 @@ def roc_auc(
     per_range = (
         ranged.withColumn("wins", pos * (F.sum(neg).over(within) - neg / 2))
         .groupBy(*by, RANGE)
-        .agg(*sums, F.sum("wins").alias("wins"))
+        .agg(*[F.sum(name).alias(name) for name in [*summed, "wins"]])
     )
-    return _area_from_ranges(per_range, by, sums)
+    return _area_from_ranges(per_range, by, summed)
 
 
 def binned_auc(
@@ -79,16 +79,16 @@ def binned_auc(
         F.count_if(F.col("label") == 0).alias("n_negative"),
     )
     tied = per_range.withColumn("wins", F.col("n_positive") * (F.col("n_negative") / 2))
-    sums = [F.sum(name).alias(name) for name in ("n_positive", "n_negative")]
-    return _area_from_ranges(tied, by, sums)
+    return _area_from_ranges(tied, by, ["n_positive", "n_negative"])
 
 
-def _area_from_ranges(per_range: DataFrame, by: Sequence[str], sums: Sequence[Column]) -> DataFrame:
+def _area_from_ranges(per_range: DataFrame, by: Sequence[str], summed: Sequence[str]) -> DataFrame:
     """Add the pairs won across ranges to the ``wins`` within them, and divide by all pairs."""
     pos, neg = F.col("n_positive").cast("double"), F.col("n_negative")
     across = up_to_here(Window.partitionBy(*by).orderBy(RANGE))
     wins = F.col("wins") + pos * (F.sum(neg).over(across) - neg)
     area = F.try_divide(F.sum("wins"), F.sum(pos) * F.sum(neg))
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in summed]
     return per_range.withColumn("wins", wins).groupBy(*by).agg(*sums, area.alias("auc_roc"))
 
 

@@ -4,6 +4,7 @@ import json
 import uuid
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -40,12 +41,16 @@ class Folder:
         return self._files.getContentSummary(self._child(name)).getLength()
 
     def read_json(self, name: str) -> Any:
-        """The value in a JSON file, or None if there is no such file."""
+        """The value in a JSON file; None if it is absent, and ``ValueError`` if it is damaged."""
         if not self.contains(name):
             return None
         stream = self._files.open(self._child(name))
         try:
             return json.loads(stream.readAllBytes())
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+                raise
+            raise ValueError(f"{self.path}/{name} is damaged") from error
         finally:
             stream.close()
 

@@ -74,7 +74,7 @@ class SplitStore(_Store):
         """Whether the splits were fully written from this ``recipe`` and are all still there."""
         try:
             manifest = self._manifest()
-        except (FileNotFoundError, json.JSONDecodeError):
+        except (FileNotFoundError, ValueError):
             return False
         same_recipe = manifest["recipe"] == json.loads(json.dumps(recipe))
         return same_recipe and manifest["bytes"] == self._bytes()

@@ -66,7 +66,7 @@ def test_figures_equal_those_of_mllib(ten_rows):
     }
     for column, metric in names.items():
         evaluator = MulticlassClassificationEvaluator(metricName=metric)
-        assert figures[column] == pytest.approx(evaluator.evaluate(ten_rows))
+        assert figures[column] == pytest.approx(evaluator.evaluate(ten_rows.drop("probability")))
     area = BinaryClassificationEvaluator(rawPredictionCol="raw_score", numBins=0)
     assert figures.auc_roc == pytest.approx(area.evaluate(ten_rows))
 
