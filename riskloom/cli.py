@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import time
 from collections.abc import Iterator, Mapping, Sequence
@@ -51,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     study = add("study", _study)
-    study.add_argument("csv", help="CSV file, folder or pattern")
+    study.add_argument("csv", help="CSV file, folder or pattern, or a .parquet table of lines")
     study.add_argument("--num-vms", type=int, nargs="+", help="cluster sizes to run (default: 1)")
     study.add_argument("--models", nargs="+", choices=keys, default=keys)
     study.add_argument("--scale-on", choices=["all", "train"], default="all")
@@ -71,11 +72,24 @@ def _parser() -> argparse.ArgumentParser:
     job = add("job", _job)
     job.add_argument("name", choices=all_jobs(), metavar="name", help="see the command 'jobs'")
     job.add_argument("tables", help="folder of the Parquet tables")
+    job.add_argument(
+        "--set",
+        type=_argument,
+        nargs="+",
+        default=[],
+        metavar="NAME=VALUE",
+        help="further arguments of the job, with values in JSON, such as num_vms=2",
+    )
 
     commands.add_parser("jobs", help=_jobs.__doc__).set_defaults(command=_jobs)
     return parser
 
 
+def _argument(text: str) -> tuple[str, object]:
+    name, value = text.split("=", 1)
+    return name, json.loads(value)
+
+
 @contextmanager
 def _session(
     options: argparse.Namespace, settings: Mapping[str, str] | None = None
@@ -97,7 +111,9 @@ def _study(options: argparse.Namespace) -> None:
         sizing = {"spark.executor.instances": str(num_vms)} if options.num_vms else {}
         with _session(options, sizing) as spark:
             store = SplitStore(spark, options.output)
-            prepare_csv(preparation, options.csv, partial(read_lines, spark), store)
+            is_table = options.csv.rstrip("/").endswith(".parquet")
+            read = spark.read.parquet if is_table else partial(read_lines, spark)
+            prepare_csv(preparation, options.csv, read, store)
             key = preparation.splits.key
             runs = run_study(store, key, options.output, algorithms, num_vms, options.held_out)
             stages = FeatureStages.standardizing(store.scaling())
@@ -130,7 +146,7 @@ def _intake(options: argparse.Namespace) -> None:
 
 def _job(options: argparse.Namespace) -> None:
     """Run a ready-made job and store its result in <output>/reports/<name>."""
-    job = all_jobs()[options.name]
+    job = partial(all_jobs()[options.name], **dict(options.set))
     if "out_dir" in inspect.signature(job).parameters:
         job = partial(job, out_dir=options.output)
     with _session(options) as spark:

@@ -15,7 +15,7 @@ FIELD_TYPES = ("int", "bigint", "double", "string")
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_NOT_IN_A_NUMBER = "[^+-9 eE]"
+_NOT_IN_A_NUMBER = "[^0123456789+.,eE -]"
 
 _END_MARK = "__reached_end__"
 _SYNTAX_ERROR = "__syntax_error__"
@@ -49,11 +49,10 @@ def csv_numbers(line: Column) -> Column:
     return F.split(F.regexp_replace(line, _NOT_IN_A_NUMBER, "?"), ",").try_cast("array<double>")
 
 
-def only_finite_numbers(numbers: Column) -> Column:
-    """True where a result of ``csv_numbers`` holds no null and no infinity."""
+def without_infinities(numbers: Column) -> Column:
+    """An array with null in place of each infinity. Only arrays that hold one are rebuilt."""
     infinite = F.array_contains(numbers, math.inf) | F.array_contains(numbers, -math.inf)
-    # A search that finds nothing gives null, not false, when the array holds a null.
-    return infinite.eqNullSafe(False)
+    return F.when(infinite, F.transform(numbers, finite_or_null)).otherwise(numbers)
 
 
 def field_type(field: Column) -> Column:
@@ -104,6 +103,5 @@ def json_value(variant: Column, wanted: DataType) -> Column:
     if isinstance(wanted, IntegralType):
         return F.when(found == "BIGINT", value)
     if isinstance(wanted, DoubleType):
-        is_number = found.isin("BIGINT", "DOUBLE") | found.startswith("DECIMAL")
-        return F.when(is_number, finite_or_null(value))
+        return F.when(F.substring_index(found, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE"), value)
     raise TypeError(f"JSON members cannot be read as {wanted.simpleString()}")

@@ -19,3 +19,13 @@ def literal(value: float | str) -> str:
 def finite_test(expression: str) -> str:
     """SQL that is true for a finite number, false for NaN and infinities, and null for null."""
     return f"abs(CAST({expression} AS DOUBLE)) < CAST('inf' AS DOUBLE)"
+
+
+def unfused(expression: str) -> str:
+    """The same value, in a form that keeps its projection out of whole-stage code generation.
+
+    Fused projections become one Java method, and the JVM does not compile a method above 8 kB:
+    a chain of wide ones then runs several times slower. Spark does not fuse a projection that
+    holds a lambda, and generates it as many small methods instead.
+    """
+    return f"transform(array({expression}), item -> item)[0]"

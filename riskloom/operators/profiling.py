@@ -14,9 +14,10 @@ from riskloom.functions.numeric import (
     missing_count,
     whole_part,
 )
-from riskloom.functions.sql_text import finite_test, quoted
 from riskloom.functions.vectors import column_names, slot_name, slot_values
+from riskloom.operators.ordering import range_cuts, running_totals
 from riskloom.operators.splitting import for_every_split
+from riskloom.runtime import checkpointed
 
 
 def preview(rows: DataFrame, count: int = 5, key: str | None = None) -> DataFrame:
@@ -149,36 +150,23 @@ def dropped_rows(
 
 
 def feature_quantiles(
-    rows: DataFrame,
-    features: Sequence[str],
-    by: Sequence[str],
-    percents: Sequence[int],
-    accuracy: int = 4000,
+    rows: DataFrame, features: Sequence[str], by: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
-    """Percentiles of each feature's finite values, with a rank error of ``1 / accuracy``.
+    """Percentiles of each feature's finite values: the least value that covers each share.
 
-    A group keeps all its sketches in one aggregation buffer. Grouping by slot as well would
-    soon exceed the number of buffers at which Spark falls back to sorting its input.
+    Answers repeat so much that counting the distinct values costs less than feeding every value
+    to a quantile sketch, and it leaves no error.
     """
-    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
-    values = (f"IF({finite_test(name)}, double({name}), NULL)" for name in map(quoted, features))
-    sketches = ", ".join(
-        f"struct(count({value}) AS n_values, "
-        f"percentile_approx({value}, array({fractions}), {accuracy}) AS estimates)"
-        for value in values
-    )
+    group = [*by, "slot"]
+    values = rows.select(*by, slot_values(features)).where(is_finite(F.col("value")))
+    levels = checkpointed(values.groupBy(*group, "value").agg(F.count("*").alias("n")))
     return (
-        rows.groupBy(*by)
-        .agg(F.expr(f"array({sketches})").alias("sketches"))
-        .select(*by, F.posexplode("sketches").alias("slot", "sketch"))
-        .select("*", F.posexplode("sketch.estimates").alias("position", "estimate"))
-        .select(
-            *by,
-            slot_name(features),
-            F.lit(list(percents))[F.col("position")].alias("pct"),
-            "sketch.n_values",
-            "estimate",
-        )
+        running_totals(levels, group, "value", ["n"], range_cuts(levels, "value"))
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .where(100 * F.col("n_through") >= F.col("pct") * F.col("n_total"))
+        .groupBy(*group, "pct")
+        .agg(F.max("n_total").alias("n_values"), F.min("value").alias("estimate"))
+        .select(*by, slot_name(features), "pct", "n_values", "estimate")
     )
 
 

@@ -169,6 +169,32 @@ def average_precision(
     )
 
 
+def gains(
+    scored: DataFrame, percents: Sequence[int], by: Sequence[str] = (), score: str = "raw_score"
+) -> DataFrame:
+    """What following up only the highest-scoring ``pct`` percent of each group would find.
+
+    Rows that tie with the last one inside the share are followed up too. ``lift`` is the
+    precision there as a multiple of the prevalence.
+    """
+    flagged, total = F.col("tp") + F.col("fp"), F.col("n_positive") + F.col("n_negative")
+    return (
+        _curve(scored, by, score)
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .withColumn("quota", F.col("pct") * total)
+        .where(F.expr("100 * (tp + fp - pos - neg) < quota AND quota <= 100 * (tp + fp)"))
+        .select(
+            *by,
+            "pct",
+            "threshold",
+            flagged.alias("n_flagged"),
+            F.col("tp").alias("n_found"),
+            F.try_divide("tp", "n_positive").alias("sensitivity"),
+            F.try_divide(F.col("tp") / flagged, F.col("n_positive") / total).alias("lift"),
+        )
+    )
+
+
 def auc_interval(scored: DataFrame, by: Sequence[str] = (), score: str = "raw_score") -> DataFrame:
     """The AUC with DeLong's standard error and a 95 percent interval.
 

@@ -28,6 +28,7 @@ def chi_square_ranking(rows: DataFrame, features: Sequence[str], top: int) -> Da
             F.count_if(F.col("label") == 0).cast("double").alias("neg"),
         )
     )
+    # One row per feature, so it is safe to broadcast.
     totals = cells.groupBy("slot").agg(F.sum("pos").alias("all_pos"), F.sum("neg").alias("all_neg"))
     pos, neg, all_pos, all_neg = map(F.col, ["pos", "neg", "all_pos", "all_neg"])
     # Both cells of a category together, in a form that needs no expected counts.

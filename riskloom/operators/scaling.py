@@ -33,7 +33,14 @@ class Scaling:
 
     def expressions(self) -> dict[str, str]:
         """SQL for each column's ``(value - mean) / deviation``. A constant column becomes 0."""
-        return {
-            name: f"({quoted(name)} - {literal(mean)}) / {literal(std)}" if std else literal(0)
-            for name, mean, std in zip(self.columns, self.means, self.deviations)
-        }
+        moments = zip(self.columns, self.means, self.deviations)
+        return {name: _standardized(name, mean, deviation) for name, mean, deviation in moments}
+
+
+def _standardized(name: str, mean: float, deviation: float) -> str:
+    if deviation == 0:
+        return literal(0)
+    # With null read as NaN and no division, the generated code needs no checks. That keeps it
+    # below the size at which the JVM stops compiling a method and interprets it instead.
+    value = f"coalesce(CAST({quoted(name)} AS DOUBLE), {literal(math.nan)})"
+    return f"({value} - {literal(mean)}) * {literal(1 / deviation)}"

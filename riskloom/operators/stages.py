@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql_text import quoted
+from riskloom.functions.sql_text import quoted, unfused
 from riskloom.functions.vectors import feature_array
 from riskloom.operators.encoding import Encoding
 from riskloom.operators.imputation import Filling
@@ -42,7 +42,9 @@ class FeatureStages:
         """
         replaced = ", ".join(quoted(name) for name in expressions if name in self.columns)
         kept = f"* EXCEPT ({replaced})" if replaced else "*"
-        computed = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in expressions.items())
+        first = next(iter(expressions))
+        marked = {**expressions, first: unfused(expressions[first])}
+        computed = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in marked.items())
         step = SQLTransformer(statement=f"SELECT {kept}, {computed} FROM __THIS__")
         return FeatureStages(tuple(columns or self.columns), (*self.steps, step))
 

@@ -14,7 +14,7 @@ from riskloom.plans.inputs import (
     usable_responses,
 )
 from riskloom.questionnaire import FEATURES
-from riskloom.runtime import output_folder, spread
+from riskloom.runtime import output_folder
 from riskloom.sources.split_store import PeriodStore, SplitStore
 from riskloom.sources.tables import table_path
 from riskloom.study import prepare_csv, prepare_table
@@ -23,7 +23,7 @@ from riskloom.study import prepare_csv, prepare_table
 def export_splits(spark: SparkSession, data_dir: str, out_dir: str) -> SplitStore:
     """The prepared splits of the CSV exports, built now unless current ones exist."""
     store, path = SplitStore(spark, out_dir), table_path(data_dir, "survey_csv_lines")
-    prepare_csv(EXPORT_PREPARATION, path, lambda lines: spread(spark.read.parquet(lines)), store)
+    prepare_csv(EXPORT_PREPARATION, path, spark.read.parquet, store)
     return store
 
 

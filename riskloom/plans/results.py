@@ -9,7 +9,7 @@ from riskloom.functions.outcomes import OUTCOMES
 from riskloom.operators import studies
 from riskloom.operators.ordering import latest
 from riskloom.operators.splitting import consecutive_batches
-from riskloom.runtime import cached, output_folder
+from riskloom.runtime import cached, output_folder, spread
 from riskloom.sources.metrics_json import FIGURES, MetricsStore, parse_metric_files
 from riskloom.sources.tables import read_table, write_table
 
@@ -27,7 +27,7 @@ def metrics_files_ingest(
     out_dir = output_folder(spark, out_dir)
     files = read_table(spark, data_dir, "metric_files").select("file_id", "folder_id", "body")
     corrupt = F.col("status") == "corrupt"
-    parsed = parse_metric_files(files).withColumn("body", F.when(corrupt, F.col("body")))
+    parsed = parse_metric_files(spread(files)).withColumn("body", F.when(corrupt, F.col("body")))
     with cached(parsed):
         write_table(parsed.where(corrupt).select(*files.columns), f"{out_dir}/corrupt_files")
         return write_table(parsed.drop("body"), f"{out_dir}/typed_metrics")
@@ -39,7 +39,7 @@ def publish_results(files: DataFrame, out_dir: str) -> DataFrame:
     The newest readable file counts, so a broken rewrite leaves the earlier version standing.
     """
     setup, recency = ["folder_id", "algorithm", "num_vms"], ["written_at", "file_id"]
-    parsed = parse_metric_files(files).select(
+    parsed = parse_metric_files(spread(files)).select(
         "status", *setup, *recency, "accuracy", "auc_roc", "weighted_f1", "train_time"
     )
     readable = F.col("status") == "ok"

@@ -61,6 +61,13 @@ def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.average_precision(scored_rows(spark, data_dir), RUN_AND_SPLIT)
 
 
+def screening_yield(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 5, 10, 20, 50)
+) -> DataFrame:
+    """Show how many test cases each run finds when only its riskiest few can be called in."""
+    return ranking.gains(scored_rows(spark, data_dir, "test"), percents, RUN)
+
+
 def auc_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a 95 percent interval around each test AUC, to tell real gaps from sampling noise."""
     return ranking.auc_interval(scored_rows(spark, data_dir, "test"), RUN)

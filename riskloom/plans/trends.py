@@ -1,9 +1,10 @@
-"""Jobs that compare answers, sites and survey years."""
+"""Jobs that compare answers, sites, survey years and the people who ask for screening."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.operators import population
-from riskloom.plans.inputs import responses
+from riskloom.plans.inputs import distinct_requests, responses
 from riskloom.questionnaire import FEATURES, LABEL
 
 
@@ -24,3 +25,11 @@ def feature_drift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each feature's distribution has moved since the first survey year."""
     drift = population.feature_drift(responses(spark, data_dir), FEATURES, "survey_year")
     return drift.withColumnRenamed("base_period", "base_year")
+
+
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the requests' answers lie from the responses that the models learn from."""
+    learned = responses(spark, data_dir).select(F.lit(0).alias("origin"), *FEATURES)
+    asked = distinct_requests(spark, data_dir).select(F.lit(1).alias("origin"), *FEATURES)
+    drift = population.feature_drift(learned.union(asked), FEATURES, "origin")
+    return drift.select("feature", F.col("n_rows").alias("n_requests"), "distance")

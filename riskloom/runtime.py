@@ -18,6 +18,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,6 +64,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks share the work after a shuffle, which is the session's measure of scale."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give a scan of a few small files one partition per core. Larger scans are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -4,9 +4,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Settings that cannot be changed once a session runs.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A study reuses more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording each expression's Python call site costs several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Applied unless the cluster's configuration or the caller says otherwise.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # The JVM interprets larger methods, which is slower than not fusing their operators at all.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Writing the three splits through open files saves sorting every task's rows by split.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # The keys of answered requests accumulate, so streaming state belongs on disk.
@@ -21,13 +33,7 @@ def create_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session without a web page. Without ``master``, the choice is left to Spark."""
-    builder = SparkSession.builder.appName(name).config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName(name).config(map={**START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     chosen = spark.sparkContext.getConf()
     for setting, value in DEFAULT_SETTINGS.items():

@@ -10,18 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import is_binary, is_finite
+from riskloom.functions.numeric import is_binary
 from riskloom.functions.parsing import (
     FIELD_TYPES,
     csv_fields,
     csv_numbers,
     evaluated_once,
     field_type,
-    only_finite_numbers,
+    without_infinities,
 )
-from riskloom.functions.sql_text import finite_test
+from riskloom.functions.sql_text import quoted
 from riskloom.functions.vectors import column_names
 from riskloom.operators.joins import lookup
+from riskloom.runtime import spread
 
 # The reasons for which a line is no record at all, as opposed to a record with a bad field.
 _NO_RECORD = ("blank", "header", "field_count")
@@ -42,7 +43,7 @@ def parse_lines(
     well_sized = F.size(numbers) == len(columns)
     # Fields are examined one by one only in the few lines that are not all numbers.
     field_states = F.when(
-        well_sized & ~only_finite_numbers(numbers),
+        well_sized & F.exists(numbers, lambda number: number.isNull()),
         F.zip_with(csv_fields(text), numbers, _field_state),
     )
     reason = (
@@ -58,13 +59,12 @@ def parse_lines(
     )
     bad_fields = F.array_size(states) - F.array_size(F.array_remove(states, "not_numeric"))
     return (
-        lines.where(F.col("line_no") != 1)
-        .withColumn("_numbers", evaluated_once(csv_numbers(text)))
+        _with_numbers(lines.where(F.col("line_no") != 1))
         .withColumn("_states", field_states)
         .withColumn("reason", reason)
         .select(
             *lines.columns,
-            *[_number_at(str(index)).alias(name) for index, name in enumerate(columns)],
+            *[F.expr(f"get(_numbers, {at}) AS {quoted(name)}") for at, name in enumerate(columns)],
             F.coalesce(bad_fields, F.lit(0)).alias("bad_fields"),
             "reason",
             field_no.cast("int").alias("field_no"),
@@ -73,12 +73,12 @@ def parse_lines(
 
 
 def _field_state(field: Column, number: Column) -> Column:
-    return F.when(is_finite(number), "ok").when(field == "", "missing").otherwise("not_numeric")
+    return F.when(number.isNotNull(), "ok").when(field == "", "missing").otherwise("not_numeric")
 
 
-def _number_at(index: str) -> Column:
-    number = f"get(_numbers, {index})"
-    return F.expr(f"IF({finite_test(number)}, {number}, NULL)")
+def _with_numbers(lines: DataFrame) -> DataFrame:
+    parsed = lines.withColumn("_numbers", evaluated_once(csv_numbers(F.col("line_text"))))
+    return parsed.withColumn("_numbers", without_infinities(F.col("_numbers")))
 
 
 def is_record() -> Column:
@@ -107,7 +107,7 @@ def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Lines that have as many fields as their file's header without being a copy of it."""
     text = F.col("line_text")
     sized = headers.withColumn("_commas", _comma_count(F.col("_header")))
-    return lookup(lines.where(F.col("line_no") != 1), sized, ["file_name"]).where(
+    return lookup(spread(lines).where(F.col("line_no") != 1), sized, ["file_name"]).where(
         (text != F.col("_header")) & (_comma_count(text) == F.col("_commas"))
     )
 
@@ -152,8 +152,5 @@ def parse_by_header(lines: DataFrame, columns: Sequence[str], keep: Sequence[str
         .withColumn("_names", csv_fields(folded))
         .select("file_name", "_header", positions.alias("_positions"))
     )
-    values = [_number_at(f"_positions[{index}]").alias(name) for index, name in enumerate(columns)]
-    parsed = _data_lines(lines, headers).withColumn(
-        "_numbers", evaluated_once(csv_numbers(F.col("line_text")))
-    )
-    return parsed.select(*keep, *values)
+    values = [f"get(_numbers, _positions[{at}]) AS {quoted(name)}" for at, name in enumerate(columns)]
+    return _with_numbers(_data_lines(lines, headers)).selectExpr(*map(quoted, keep), *values)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.operators.ordering import latest
+from riskloom.runtime import shuffle_partitions
 from riskloom.sources.filesystem import Folder
 
 # JSON keeps only milliseconds by default, which could change which of two rows is the later.
@@ -18,12 +19,12 @@ _FILE_OPTIONS = {
 
 
 class KeyedTable:
-    """Rows hashed by ``key`` into shards, of which an update rewrites only those it touches.
+    """Rows sharded by their first ``key`` column; an update rewrites only the shards it touches.
 
     An update writes new folders and then publishes a small version file that lists every shard's
     current folder. Files in use are never changed, so a stop at any point leaves the previous
     version intact. There must be one writer at a time. The first update fixes the columns and the
-    number of ``shards``.
+    number of ``shards``, by default the session's number of shuffle partitions.
     """
 
     def __init__(
@@ -32,13 +33,13 @@ class KeyedTable:
         path: str,
         key: Sequence[str],
         file_format: str = "parquet",
-        shards: int = 1,
+        shards: int | None = None,
     ) -> None:
         self._spark = spark
         self._path = path.rstrip("/")
         self._key = list(key)
         self._format = file_format
-        self._shards = shards
+        self._shards = shards or shuffle_partitions(spark)
         self._versions = Folder(spark, f"{self._path}/_versions")
 
     def read(self) -> DataFrame:
@@ -48,28 +49,28 @@ class KeyedTable:
             raise FileNotFoundError(f"Nothing has been stored in {self._path} yet")
         return self._read(version, version["folders"].values())
 
-    def upsert(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
-        """Merge ``rows`` in. Repeating an update changes nothing.
+    def upsert(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """Merge ``rows`` in and return the stored rows of all shards that they touched.
 
         Of the rows with one key, that with the greatest ``order`` columns stays. On a tie, and
-        without an ``order``, a new row replaces the stored one.
+        without an ``order``, a new row replaces the stored one. A repeat thus changes nothing.
         """
         empty = {"number": 0, "schema": rows.schema.jsonValue(), "shards": self._shards}
         version = self._current_version() or empty | {"folders": {}}
-        shard = F.pmod(F.xxhash64(*self._key), version["shards"]).cast("string")
+        shard = F.pmod(F.xxhash64(self._key[0]), version["shards"]).cast("string")
         incoming = _conformed(rows, StructType.fromJson(version["schema"]))
         stored = self._read(version, _touched_folders(version, incoming, shard))
         both = stored.withColumn("_new", F.lit(0)).union(incoming.withColumn("_new", F.lit(1)))
-        merged = latest(both, self._key, [*order, "_new"]).drop("_new")
+        merged = latest(both, self._key, [*order, "_new"]).drop("_new").withColumn("shard", shard)
+        if version["shards"] > 1:
+            merged = merged.hint("rebalance", "shard")
 
         version["number"] += 1
         update = f"update-{version['number']:08d}-{uuid.uuid4().hex[:8]}"
-        writer = merged.withColumn("shard", shard).write.partitionBy("shard")
-        writer.format(self._format).options(**_FILE_OPTIONS).save(f"{self._path}/{update}")
-        for name in Folder(self._spark, f"{self._path}/{update}").names():
-            if name.startswith("shard="):
-                version["folders"][name.removeprefix("shard=")] = f"{update}/{name}"
+        written = self._write(merged, update)
+        version["folders"] |= written
         self._versions.publish_json(_version_file(version["number"]), version)
+        return self._read(version, written.values())
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier or failed updates that a retention job may remove between updates."""
@@ -88,6 +89,13 @@ class KeyedTable:
                 step //= 2
         return self._versions.read_json(_version_file(number))
 
+    def _write(self, rows: DataFrame, update: str) -> dict[str, str]:
+        """Write the rows of an update and return the folder of each of its shards."""
+        folder = Folder(self._spark, f"{self._path}/{update}")
+        rows.write.save(folder.path, self._format, partitionBy="shard", **_FILE_OPTIONS)
+        shards = [name for name in folder.names() if name.startswith("shard=")]
+        return {name.removeprefix("shard="): f"{update}/{name}" for name in shards}
+
     def _read(self, version: dict, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._path}/{folder}" for folder in folders]
         schema = StructType.fromJson(version["schema"])

@@ -10,20 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.operators.classifiers import score
 from riskloom.operators.imputation import Filling
 from riskloom.operators.stages import FeatureStages
-from riskloom.streaming.control import start
+from riskloom.streaming.control import append_batch, start
 
 
-def answer(
+def _figures(
     requests: DataFrame, model: PipelineModel, key: str, features: Sequence[str]
 ) -> DataFrame:
-    """One answer per row: ``scored``, or ``incomplete`` with no figures if a feature is missing."""
+    """Each row's probability and prediction, both null if a feature is not finite."""
     # Placeholders let incomplete rows pass through the model, so the input is read only once.
     placeholders = Filling(dict.fromkeys(features, 0.0)).expressions()
     scored = score(model, FeatureStages(tuple(features)).then(placeholders).apply(requests))
     complete = F.col("n_filled") == 0
     return scored.select(
         key,
-        F.when(complete, "scored").otherwise("incomplete").alias("status"),
         F.when(complete, F.col("probability")).alias("probability"),
         F.when(complete, F.col("prediction")).alias("prediction"),
     )
@@ -37,16 +36,33 @@ def start_answering(
     features: Sequence[str],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append exactly one answer per ``key`` to ``<folder>/answers``.
+    """Append exactly one answer per ``key`` to ``<folder>/answers``: scored, or incomplete.
 
-    A repeat may come at any later time, so no watermark forgets answered keys. The state holds
-    only those keys; on a cluster keep it in RocksDB, as ``riskloom.session`` does.
+    Repeats are merged by an aggregate. Unlike a streaming ``dropDuplicates`` it combines before
+    the shuffle, so a flood of copies of one request never meets in one task. A repeat may come at
+    any later time, so no watermark forgets a key. The state is a few numbers per request; on a
+    cluster keep it in RocksDB, as ``riskloom.session`` does.
     """
-    answers = answer(requests.dropDuplicates([key]), model, key, features)
-    writer = answers.writeStream.format("parquet").option("path", f"{folder}/answers")
-    return start(writer, folder, interval)
+    batch_time = F.col("batch_time")
+    merged = (
+        _figures(requests, model, key, features)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(key)
+        .agg(
+            F.max("probability").alias("probability"),
+            F.max("prediction").alias("prediction"),
+            (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
+        )
+    )
+
+    def store(changed: DataFrame, number: int) -> None:
+        status = F.when(F.col("probability").isNull(), "incomplete").otherwise("scored")
+        columns = [key, status.alias("status"), "probability", "prediction"]
+        append_batch(changed.where("is_new").select(*columns), f"{folder}/answers", number)
+
+    return start(merged, store, folder, interval)
 
 
 def read_answers(spark: SparkSession, folder: str) -> DataFrame:
     """The answers of all completed batches."""
-    return spark.read.parquet(f"{folder}/answers")
+    return spark.read.parquet(f"{folder}/answers").drop("batch")

@@ -3,17 +3,40 @@
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.splitting import consecutive_batches
+from riskloom.runtime import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions
 from riskloom.sources.filesystem import Folder
 from riskloom.sources.tables import write_table
 
 
-def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
-    """Start a query whose progress is kept in ``<folder>/checkpoint``."""
+def start(
+    stream: DataFrame,
+    store: Callable[[DataFrame, int], object],
+    folder: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Pass each batch's new or changed rows to ``store``, with progress in ``<folder>/checkpoint``.
+
+    After a crash the last batch comes again under the same number, which must do no harm.
+    """
+    spark = stream.sparkSession
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
+    # A query copies the session's settings as it starts, so the change reaches this one alone.
+    partitions = shuffle_partitions(spark)
+    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, state_partitions or partitions)
+    try:
+        return writer.start(checkpointLocation=f"{folder}/checkpoint")
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, partitions)
+
+
+def append_batch(rows: DataFrame, table: str, number: int) -> None:
+    """Add a batch to a table as a partition of its own, which a repeat of the batch replaces."""
+    write_table(rows, f"{table}/batch={number}")
 
 
 def replay(

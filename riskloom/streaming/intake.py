@@ -1,5 +1,7 @@
 """Taking in CSV exports as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,8 +10,7 @@ from riskloom.questionnaire import CSV_COLUMNS, CSV_HEADER_MARK, LABEL
 from riskloom.runtime import cached
 from riskloom.sources.csv_files import number_lines, with_origin
 from riskloom.sources.csv_lines import is_accepted, parse_lines, rejected_lines
-from riskloom.sources.tables import write_table
-from riskloom.streaming.control import start
+from riskloom.streaming.control import append_batch, start
 
 # Each batch of files numbers its lines within a span of ids of its own.
 _IDS_PER_BATCH = 2**40
@@ -17,8 +18,7 @@ _IDS_PER_BATCH = 2**40
 
 def start_line_intake(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Append a stream of numbered lines to ``<folder>/records`` or ``<folder>/quarantine``."""
-    writer = lines.writeStream.foreachBatch(lambda batch, number: _sort_out(batch, number, folder))
-    return start(writer, folder, interval)
+    return start(lines, partial(_sort_out, folder=folder), folder, interval)
 
 
 def start_file_intake(
@@ -30,15 +30,15 @@ def start_file_intake(
         _sort_out(number_lines(text, after=number * _IDS_PER_BATCH), number, folder)
 
     text = with_origin(spark.readStream.text(inbox, recursiveFileLookup=True))
-    return start(text.writeStream.foreachBatch(take_in), folder, interval)
+    return start(text, take_in, folder, interval)
 
 
 def _sort_out(lines: DataFrame, number: int, folder: str) -> None:
     """Write one batch to a partition of its own in each table, where a repeat replaces it."""
     with cached(parse_lines(lines, CSV_COLUMNS, CSV_HEADER_MARK)) as parsed:
         records = parsed.where(is_accepted()).select("line_id", "file_name", *CSV_COLUMNS)
-        write_table(records, f"{folder}/records/batch={number}")
-        write_table(rejected_lines(parsed), f"{folder}/quarantine/batch={number}")
+        append_batch(records, f"{folder}/records", number)
+        append_batch(rejected_lines(parsed), f"{folder}/quarantine", number)
 
 
 def intake_report(spark: SparkSession, folder: str) -> DataFrame:

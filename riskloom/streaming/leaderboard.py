@@ -13,28 +13,27 @@ RECORD_COLUMNS = (*SETUP, *RECENCY, "auc_roc")
 
 
 def start_leaderboard(
-    records: DataFrame, folder: str, interval: str | None = None, shards: int = 4
+    records: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep every setup's newest record in ``<folder>/setups`` and the best in ``/leaders``.
 
-    A worse rerun can cost a setup the lead, so the leaders of the studies in a batch are found
-    anew from their setups. Both steps can be repeated after a stop without changing the result.
+    A worse rerun can cost a setup the lead, so leaders are found anew from the stored setups.
+    Both tables are sharded by study, and a batch reads and writes only the shards of its studies.
     """
 
     def update(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
-        setups = KeyedTable(spark, f"{folder}/setups", SETUP, shards=shards)
         with cached(batch):
-            setups.upsert(batch, RECENCY)
-            affected = setups.read().join(batch.select("study_id").distinct(), "study_id", "semi")
-            KeyedTable(spark, f"{folder}/leaders", ["study_id"], shards=shards).upsert(
-                leaders(affected)
-            )
+            touched = KeyedTable(spark, f"{folder}/setups", SETUP).upsert(batch, RECENCY)
+        _leader_table(spark, folder).upsert(leaders(touched))
 
-    return start(records.select(*RECORD_COLUMNS).writeStream.foreachBatch(update), folder, interval)
+    return start(records.select(*RECORD_COLUMNS), update, folder, interval)
 
 
 def read_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """The stored leader of every study that has one."""
-    stored = KeyedTable(spark, f"{folder}/leaders", ["study_id"]).read()
-    return stored.where(F.col("n_candidates") > 0)
+    return _leader_table(spark, folder).read().where(F.col("n_candidates") > 0)
+
+
+def _leader_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/leaders", ["study_id"])

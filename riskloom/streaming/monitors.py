@@ -13,6 +13,7 @@ from riskloom.functions.vectors import slot_name
 from riskloom.operators.confusion import count_outcomes
 from riskloom.operators.profiling import slot_moments
 from riskloom.questionnaire import FEATURES, LABEL
+from riskloom.runtime import shuffle_partitions
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.streaming.control import start
 
@@ -37,15 +38,16 @@ class Monitor:
         def store(changed: DataFrame, _: int) -> None:
             self._table(changed.sparkSession, folder).upsert(changed)
 
-        writer = self.summarize(stream).writeStream.outputMode("update").foreachBatch(store)
-        return start(writer, folder, interval)
+        # Every state partition costs a file per batch, and these few keys need far fewer than rows.
+        partitions = max(shuffle_partitions(stream.sparkSession) // 16, 2)
+        return start(self.summarize(stream), store, folder, interval, partitions)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The summary as of the last stored batch."""
         return self._table(spark, folder).read()
 
     def _table(self, spark: SparkSession, folder: str) -> KeyedTable:
-        return KeyedTable(spark, f"{folder}/summary", self.key)
+        return KeyedTable(spark, f"{folder}/summary", self.key, shards=1)
 
 
 def classes_by_month(responses: DataFrame) -> DataFrame:

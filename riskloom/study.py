@@ -3,8 +3,9 @@
 These workflows take any labelled table. Everything they write goes below one output folder::
 
     splits/     the prepared rows and their manifest
-    scores/     each run's scored held-out rows
+    scores/     each run's scored test rows
     metrics/    each run's JSON record
+    val/        the same two folders for runs measured on the validation split
 """
 
 import logging
@@ -30,7 +31,7 @@ from riskloom.operators.profiling import preview
 from riskloom.operators.scaling import Scaling
 from riskloom.operators.splitting import SplitRule
 from riskloom.operators.stages import FeatureStages
-from riskloom.runtime import cached, small_frame, timed
+from riskloom.runtime import cached, small_frame, spread, timed
 from riskloom.sources.csv_lines import is_accepted, parse_lines
 from riskloom.sources.metrics_json import write_metric_files
 from riskloom.sources.split_store import SplitStore
@@ -99,7 +100,8 @@ def prepare_csv(
     key = preparation.splits.key
 
     def build(recipe: dict) -> None:
-        with cached(parse_lines(read(path), columns).select(key, "reason", *columns)) as parsed:
+        parsed = parse_lines(spread(read(path)), columns).select(key, "reason", *columns)
+        with cached(parsed):
             _report_intake(parsed, columns)
             accepted = parsed.where(is_accepted())
             usable = select_features(accepted, preparation.features, preparation.label, [key])
@@ -164,6 +166,8 @@ def run_study(
     log.info("Training on %d rows, measuring on %d", sizes["train"], sizes[held_out])
     width = len(store.scaling().columns)
     rows = store.read(held_out)
+    if held_out != "test":
+        out_dir = f"{out_dir}/{held_out}"
     with training_set(store.read("train"), key, sizes["train"]) as train:
         if task_slots:
             train, rows = train.coalesce(task_slots), rows.coalesce(task_slots)
