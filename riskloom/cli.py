@@ -118,7 +118,7 @@ def _study(options: argparse.Namespace) -> None:
             runs = run_study(store, key, options.output, algorithms, num_vms, options.held_out)
             stages = FeatureStages.standardizing(store.scaling())
             for run in runs:
-                save_model(stages.bundle(run.model), options.output, run.algorithm.key)
+                save_model(spark, stages.bundle(run.model), options.output, run.algorithm.key)
             study_records(runs).show(truncate=False, vertical=True)
     log.info("Total time: %.1f s", time.perf_counter() - started)
 

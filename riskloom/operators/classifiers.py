@@ -26,9 +26,11 @@ from riskloom.operators.ranking import roc_auc
 from riskloom.operators.splitting import DEFAULT_SEED
 from riskloom.runtime import cached
 
-# Training rows are cut into partitions of at most this size, this many at a time.
+# Training rows get partitions of about this size, a step at a time. Past the most that a shuffle
+# handles well, the partitions grow instead.
 _ROWS_PER_PARTITION = 250_000
 _PARTITION_STEP = 8
+_MAX_PARTITIONS = 100_000
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -73,16 +75,18 @@ def perceptron(
 class Algorithm:
     """A classifier with the short ``key`` used in paths and the ``title`` used in records.
 
-    ``build`` makes the estimator for a given number of features.
+    ``build`` makes the estimator for a given number of features. A ``convex`` one finds the same
+    model however its rows are arranged.
     """
 
     key: str
     title: str
     build: Callable[[int], Estimator]
+    convex: bool = False
 
 
 FOREST = Algorithm("rf", "Random Forest", lambda _: random_forest())
-LOGISTIC = Algorithm("lr", "Logistic Regression", lambda _: logistic_regression())
+LOGISTIC = Algorithm("lr", "Logistic Regression", lambda _: logistic_regression(), convex=True)
 BOOSTING = Algorithm("gbt", "Gradient Boosting Trees", lambda _: gradient_boosting())
 PERCEPTRON = Algorithm("mlp", "Multi-Layer Perceptron (DNN)", perceptron)
 ALGORITHMS = (FOREST, LOGISTIC, BOOSTING, PERCEPTRON)
@@ -114,7 +118,8 @@ def training_set(rows: DataFrame, key: str, n_rows: int | None = None) -> Iterat
     n_rows = rows.count() if n_rows is None else n_rows
     if n_rows == 0:
         raise ValueError("There are no rows to train on")
-    partitions = _PARTITION_STEP * math.ceil(n_rows / (_PARTITION_STEP * _ROWS_PER_PARTITION))
+    steps = math.ceil(n_rows / (_PARTITION_STEP * _ROWS_PER_PARTITION))
+    partitions = min(steps * _PARTITION_STEP, _MAX_PARTITIONS)
     arranged = rows.repartition(partitions, key).sortWithinPartitions(key)
     with cached(as_vectors(arranged.select("label", "features"))) as train:
         train.count()

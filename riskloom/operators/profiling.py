@@ -16,8 +16,8 @@ from riskloom.functions.numeric import (
 )
 from riskloom.functions.vectors import column_names, slot_name, slot_values
 from riskloom.operators.ordering import range_cuts, running_totals
-from riskloom.operators.splitting import for_every_split
-from riskloom.runtime import checkpointed
+from riskloom.operators.splitting import SPLITS
+from riskloom.runtime import checkpointed, small_frame
 
 
 def preview(rows: DataFrame, count: int = 5, key: str | None = None) -> DataFrame:
@@ -41,9 +41,7 @@ def class_distribution(rows: DataFrame, label: str) -> DataFrame:
 
 def for_every_feature(per_slot: DataFrame, features: Sequence[str]) -> DataFrame:
     """Name the features of a summary by slot, and add a row of nulls for each absent slot."""
-    slots = per_slot.sparkSession.range(1).select(
-        F.posexplode(column_names(features)).alias("slot", "feature")
-    )
+    slots = small_frame(per_slot.sparkSession, enumerate(features), "slot int, feature string")
     figures = [name for name in per_slot.columns if name != "slot"]
     return slots.join(per_slot, "slot", "left").select("feature", "slot", *figures)
 
@@ -203,4 +201,5 @@ def split_balance(rows: DataFrame, features: Sequence[str]) -> DataFrame:
             F.max("shift").alias("max_shift"),
         )
     )
-    return for_every_split(balance)
+    names = small_frame(rows.sparkSession, zip(SPLITS), "split string")
+    return names.join(balance, "split", "left").fillna(0, ["n_rows", "n_positive"])

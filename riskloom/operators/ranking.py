@@ -15,7 +15,7 @@ from riskloom.operators.joins import group_key, lookup
 from riskloom.operators.ordering import RANGE, range_cuts, running_totals, up_to_here, with_range
 from riskloom.runtime import checkpointed
 
-# Products of row counts are exact in this type, where bigint would overflow and double would round.
+# Products of row counts are exact in this type, unlike in bigint or double.
 _EXACT = "decimal(38, 0)"
 _Z_95 = 1.96
 

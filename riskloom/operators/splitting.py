@@ -6,7 +6,7 @@ cluster, after a retried task and when other rows are added.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,22 +92,22 @@ def random_parts(
     return rows.withColumn("_draw", draw).withColumn("part_no", part_no).drop("_draw")
 
 
-def for_every_split(per_split: DataFrame) -> DataFrame:
-    """Give a summary by split a row for each empty split too, with its two counts at 0."""
-    splits = per_split.sparkSession.range(1).select(F.explode(F.lit(list(SPLITS))).alias("split"))
-    return splits.join(per_split, "split", "left").fillna(0, ["n_rows", "n_positive"])
-
-
 def split_sizes(rows: DataFrame) -> dict[str, int]:
     """Count the rows of each of the three splits in one aggregate."""
     return dict.fromkeys(SPLITS, 0) | dict(rows.groupBy("split").count().collect())
 
 
-def consecutive_batches(rows: DataFrame, arrival: Column, count: int) -> list[DataFrame]:
-    """Cut all rows into ``count`` batches that cover equal spans of the numeric ``arrival``."""
-    arrival = arrival.cast("double")
-    first, last = (bound or 0.0 for bound in rows.agg(F.min(arrival), F.max(arrival)).first())
-    starts = [first + (last - first) * step / count for step in range(1, count)]
-    reached = [F.coalesce(arrival >= start, F.lit(False)) for start in starts]
-    edges = [F.lit(True), *reached, F.lit(False)]
-    return [rows.where(inside & ~beyond) for inside, beyond in pairwise(edges)]
+def consecutive_batches(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
+    """Cut all rows into ``count`` batches that cover equal spans of an id or time column.
+
+    The cuts reach the scan, so a table stored in order of arrival is read about once in all.
+    """
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None:
+        return [rows]
+    batches = []
+    for step in range(1, count):
+        cut = F.lit(str(first + (last - first) * step // count)).cast(rows.schema[arrival].dataType)
+        batches.append(rows.where((F.col(arrival) < cut) | F.col(arrival).isNull()))
+        rows = rows.where(F.col(arrival) >= cut)
+    return [*batches, rows]

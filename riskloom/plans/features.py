@@ -80,6 +80,6 @@ def apply_feature_stages(
     out_dir = output_folder(spark, out_dir)
     train = RESPONSE_SPLITS.part(responses(spark, data_dir), "train").select(*FEATURES)
     stages = fit_stages(train, FEATURES, fill=dict.fromkeys(FEATURES, "median"))
-    save_model(stages.bundle(), out_dir, "feature_stages")
+    save_model(spark, stages.bundle(), out_dir, "feature_stages")
     requests = load_model(out_dir, "feature_stages").transform(distinct_requests(spark, data_dir))
     return requests.select("request_id", vector_to_array("features").alias("features"), "n_filled")

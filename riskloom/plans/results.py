@@ -70,7 +70,7 @@ def metrics_store_upsert(
     """Merge the records, in batches as they arrived, into the JSON store ``metrics_store``."""
     records = _records(spark, data_dir)
     store = MetricsStore(spark, f"{output_folder(spark, out_dir)}/metrics_store")
-    for batch in consecutive_batches(records, F.col("record_id"), batches):
+    for batch in consecutive_batches(records, "record_id", batches):
         store.merge(batch)
     counts = [f"confusion.{name}" for name in OUTCOMES]
     return store.read().select(

@@ -1,4 +1,4 @@
-"""Jobs that judge earlier model runs from the log of the rows they scored."""
+"""Jobs that evaluate earlier model runs from the log of the rows they scored."""
 
 from collections.abc import Sequence
 

@@ -7,7 +7,8 @@ weighted AS (
     SELECT answers, -1 / count(*) OVER () FROM responses
 ),
 differences AS (
-    SELECT feature, CASE WHEN isfinite(answers[slot + 1]) THEN floor(answers[slot + 1]) END AS answer,
+    SELECT feature,
+        CASE WHEN isfinite(answers[slot + 1]) THEN floor(answers[slot + 1]) END AS answer,
         sum(weight) AS difference
     FROM weighted, slots GROUP BY feature, answer
 )

@@ -1,7 +1,8 @@
 -- Speed-ups by digits of the data size, and the first size at which most of them exceed 1.
 WITH $current_records,
 sizes AS (
-    SELECT algorithm, run.num_vms, CAST(len(CAST(run.dataset_rows AS VARCHAR)) AS INT) AS size_digits,
+    SELECT algorithm, run.num_vms,
+        CAST(len(CAST(run.dataset_rows AS VARCHAR)) AS INT) AS size_digits,
         count(*) AS n_pairs, count(*) FILTER (run.seconds < base.seconds) AS n_faster,
         median(base.seconds / run.seconds) AS median_speedup
     FROM current_records run JOIN current_records base USING (study_id, algorithm)

@@ -152,5 +152,7 @@ def parse_by_header(lines: DataFrame, columns: Sequence[str], keep: Sequence[str
         .withColumn("_names", csv_fields(folded))
         .select("file_name", "_header", positions.alias("_positions"))
     )
-    values = [f"get(_numbers, _positions[{at}]) AS {quoted(name)}" for at, name in enumerate(columns)]
+    values = [
+        f"get(_numbers, _positions[{at}]) AS {quoted(name)}" for at, name in enumerate(columns)
+    ]
     return _with_numbers(_data_lines(lines, headers)).selectExpr(*map(quoted, keep), *values)

@@ -64,3 +64,19 @@ class Folder:
             stream.close()
         if self.contains(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"Another writer has already published {self.path}/{name}")
+
+    def claim(self) -> None:
+        """Mark the folder as this library's output, which a later run may then replace.
+
+        A folder that holds anything and has no mark is someone else's, and is refused. The mark
+        lies beside the folder so that it outlasts a rewrite; partitions share their table's mark.
+        """
+        table = self._root
+        while "=" in table.getName():
+            table = table.getParent()
+        mark = self._hadoop.Path(table.getParent(), f".{table.getName()}.riskloom")
+        if self._files.exists(mark):
+            return
+        if self._files.exists(table) and len(self._files.listStatus(table)) > 0:
+            raise FileExistsError(f"{table} was not written by riskloom and will not be replaced")
+        self._files.create(mark).close()

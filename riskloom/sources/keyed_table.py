@@ -24,7 +24,7 @@ class KeyedTable:
     An update writes new folders and then publishes a small version file that lists every shard's
     current folder. Files in use are never changed, so a stop at any point leaves the previous
     version intact. There must be one writer at a time. The first update fixes the columns and the
-    number of ``shards``, by default the session's number of shuffle partitions.
+    number of ``shards``, by default one for every four shuffle partitions.
     """
 
     def __init__(
@@ -39,7 +39,7 @@ class KeyedTable:
         self._path = path.rstrip("/")
         self._key = list(key)
         self._format = file_format
-        self._shards = shards or shuffle_partitions(spark)
+        self._shards = shards or max(shuffle_partitions(spark) // 4, 1)
         self._versions = Folder(spark, f"{self._path}/_versions")
 
     def read(self) -> DataFrame:

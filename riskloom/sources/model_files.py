@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.vectors import slot_name
 from riskloom.operators.scaling import Scaling
 from riskloom.runtime import small_frame
+from riskloom.sources.filesystem import Folder
 
 TreeEnsemble = RandomForestClassificationModel | GBTClassificationModel
 
@@ -24,8 +25,9 @@ def model_path(root: str, name: str) -> str:
     return f"{root}/models/{name}"
 
 
-def save_model(model: Model, root: str, name: str) -> None:
+def save_model(spark: SparkSession, model: Model, root: str, name: str) -> None:
     """Save a model in an output folder, in place of an earlier one of that name."""
+    Folder(spark, model_path(root, name)).claim()
     model.write().overwrite().save(model_path(root, name))
 
 

@@ -59,6 +59,7 @@ class SplitStore(_Store):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, f"{root}/splits")
+        self.root = root
 
     def write(self, prepared: DataFrame, scaling: Scaling, recipe: dict | None = None) -> None:
         """Replace the splits. ``recipe`` describes the input and settings, for ``is_current``."""

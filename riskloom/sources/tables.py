@@ -35,9 +35,11 @@ def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> DataFrame:
+    folder = Folder(rows.sparkSession, path)
+    folder.claim()
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
     writer.partitionBy(*partition_by).parquet(path)
-    Folder(rows.sparkSession, path).create()
+    folder.create()
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.operators.classifiers import score
 from riskloom.operators.imputation import Filling
 from riskloom.operators.stages import FeatureStages
-from riskloom.streaming.control import append_batch, start
+from riskloom.streaming.control import append_batch, start_stream
 
 
 def _figures(
@@ -60,7 +60,7 @@ def start_answering(
         columns = [key, status.alias("status"), "probability", "prediction"]
         append_batch(changed.where("is_new").select(*columns), f"{folder}/answers", number)
 
-    return start(merged, store, folder, interval)
+    return start_stream(merged, store, folder, interval)
 
 
 def read_answers(spark: SparkSession, folder: str) -> DataFrame:

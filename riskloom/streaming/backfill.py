@@ -6,8 +6,7 @@ folder, below ``out_dir``, with new deliveries to its inbox.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.classifiers import fit, logistic_regression
 from riskloom.operators.stages import FeatureStages
@@ -29,15 +28,11 @@ from riskloom.streaming.leaderboard import RECORD_COLUMNS, read_leaders, start_l
 from riskloom.streaming.monitors import CLASS_MONITOR, MOMENT_MONITOR, OUTCOME_MONITOR
 
 
-def _receipt_time() -> Column:
-    return F.unix_seconds(F.col("received_at").cast("timestamp"))
-
-
 def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort arriving CSV lines into records and a quarantine, and report both per file."""
     folder = f"{output_folder(spark, out_dir)}/csv_intake"
     lines = spread(read_table(spark, data_dir, "survey_csv_lines"))
-    replay(lines, F.col("line_id"), folder, start_line_intake)
+    replay(lines, "line_id", folder, start_line_intake)
     return intake_report(spark, folder)
 
 
@@ -47,12 +42,13 @@ def stream_score_requests(
     """Fit and save logistic regression, then answer each arriving request with it exactly once."""
     folder = f"{output_folder(spark, out_dir)}/answering"
     train = RESPONSE_SPLITS.part(response_vectors(spark, data_dir), "train")
-    save_model(FeatureStages(FEATURES).bundle(fit(logistic_regression(), train)), folder, "lr")
+    fitted = fit(logistic_regression(), train)
+    save_model(spark, FeatureStages(FEATURES).bundle(fitted), folder, "lr")
 
     model = load_model(folder, "lr")
     job = partial(start_answering, model=model, key="request_id", features=FEATURES)
     requests = read_table(spark, data_dir, "screening_requests")
-    replay(requests.select("request_id", "received_at", *FEATURES), _receipt_time(), folder, job)
+    replay(requests.select("request_id", "received_at", *FEATURES), "received_at", folder, job)
     return read_answers(spark, folder)
 
 
@@ -62,7 +58,7 @@ def stream_class_distribution(
     """Keep each interview month's class distribution current, however late responses arrive."""
     folder = f"{output_folder(spark, out_dir)}/class_monitor"
     rows = responses(spark, data_dir).select("interviewed_at", "received_at", LABEL)
-    replay(rows, _receipt_time(), folder, CLASS_MONITOR.start)
+    replay(rows, "received_at", folder, CLASS_MONITOR.start)
     return CLASS_MONITOR.read(spark, folder)
 
 
@@ -72,7 +68,7 @@ def stream_feature_moments(
     """Keep each survey year's scaling moments current without reading a response twice."""
     folder = f"{output_folder(spark, out_dir)}/moment_monitor"
     rows = responses(spark, data_dir).select("survey_year", "received_at", *FEATURES)
-    replay(rows, _receipt_time(), folder, MOMENT_MONITOR.start)
+    replay(rows, "received_at", folder, MOMENT_MONITOR.start)
     return MOMENT_MONITOR.read(spark, folder)
 
 
@@ -83,7 +79,7 @@ def stream_confusion_matrix(
     folder = f"{output_folder(spark, out_dir)}/outcome_monitor"
     log = scored_rows(spark, data_dir)
     rows = log.select("run_id", RESPONSE_KEY, "scored_at", "label", "prediction")
-    replay(rows, F.col(RESPONSE_KEY), folder, OUTCOME_MONITOR.start)
+    replay(rows, RESPONSE_KEY, folder, OUTCOME_MONITOR.start)
     return OUTCOME_MONITOR.read(spark, folder)
 
 
@@ -91,5 +87,5 @@ def stream_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Keep each study's best model current while records and reruns arrive."""
     folder = f"{output_folder(spark, out_dir)}/leaderboard"
     records = read_table(spark, data_dir, "metric_records").select(*RECORD_COLUMNS)
-    replay(records, F.col("record_id"), folder, start_leaderboard)
+    replay(records, "record_id", folder, start_leaderboard)
     return read_leaders(spark, folder)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.splitting import consecutive_batches
@@ -11,7 +11,7 @@ from riskloom.sources.filesystem import Folder
 from riskloom.sources.tables import write_table
 
 
-def start(
+def start_stream(
     stream: DataFrame,
     store: Callable[[DataFrame, int], object],
     folder: str,
@@ -41,7 +41,7 @@ def append_batch(rows: DataFrame, table: str, number: int) -> None:
 
 def replay(
     rows: DataFrame,
-    arrival: Column,
+    arrival: str,
     folder: str,
     job: Callable[[DataFrame, str], StreamingQuery],
     deliveries: int = 3,

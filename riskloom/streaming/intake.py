@@ -10,7 +10,7 @@ from riskloom.questionnaire import CSV_COLUMNS, CSV_HEADER_MARK, LABEL
 from riskloom.runtime import cached
 from riskloom.sources.csv_files import number_lines, with_origin
 from riskloom.sources.csv_lines import is_accepted, parse_lines, rejected_lines
-from riskloom.streaming.control import append_batch, start
+from riskloom.streaming.control import append_batch, start_stream
 
 # Each batch of files numbers its lines within a span of ids of its own.
 _IDS_PER_BATCH = 2**40
@@ -18,7 +18,7 @@ _IDS_PER_BATCH = 2**40
 
 def start_line_intake(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Append a stream of numbered lines to ``<folder>/records`` or ``<folder>/quarantine``."""
-    return start(lines, partial(_sort_out, folder=folder), folder, interval)
+    return start_stream(lines, partial(_sort_out, folder=folder), folder, interval)
 
 
 def start_file_intake(
@@ -30,7 +30,7 @@ def start_file_intake(
         _sort_out(number_lines(text, after=number * _IDS_PER_BATCH), number, folder)
 
     text = with_origin(spark.readStream.text(inbox, recursiveFileLookup=True))
-    return start(text, take_in, folder, interval)
+    return start_stream(text, take_in, folder, interval)
 
 
 def _sort_out(lines: DataFrame, number: int, folder: str) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.operators.studies import RECENCY, SETUP, leaders
 from riskloom.runtime import cached
 from riskloom.sources.keyed_table import KeyedTable
-from riskloom.streaming.control import start
+from riskloom.streaming.control import start_stream
 
 RECORD_COLUMNS = (*SETUP, *RECENCY, "auc_roc")
 
@@ -27,7 +27,7 @@ def start_leaderboard(
             touched = KeyedTable(spark, f"{folder}/setups", SETUP).upsert(batch, RECENCY)
         _leader_table(spark, folder).upsert(leaders(touched))
 
-    return start(records.select(*RECORD_COLUMNS), update, folder, interval)
+    return start_stream(records.select(*RECORD_COLUMNS), update, folder, interval)
 
 
 def read_leaders(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from riskloom.operators.profiling import slot_moments
 from riskloom.questionnaire import FEATURES, LABEL
 from riskloom.runtime import shuffle_partitions
 from riskloom.sources.keyed_table import KeyedTable
-from riskloom.streaming.control import start
+from riskloom.streaming.control import start_stream
 
 LATE_AFTER_HOURS = 168
 
@@ -40,7 +40,7 @@ class Monitor:
 
         # Every state partition costs a file per batch, and these few keys need far fewer than rows.
         partitions = max(shuffle_partitions(stream.sparkSession) // 16, 2)
-        return start(self.summarize(stream), store, folder, interval, partitions)
+        return start_stream(self.summarize(stream), store, folder, interval, partitions)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The summary as of the last stored batch."""

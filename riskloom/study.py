@@ -2,6 +2,7 @@
 
 These workflows take any labelled table. Everything they write goes below one output folder::
 
+    parsed/     the typed lines of CSV input, each with the reason if it was dropped
     splits/     the prepared rows and their manifest
     scores/     each run's scored test rows
     metrics/    each run's JSON record
@@ -10,6 +11,7 @@ These workflows take any labelled table. Everything they write goes below one ou
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -31,7 +33,7 @@ from riskloom.operators.profiling import preview
 from riskloom.operators.scaling import Scaling
 from riskloom.operators.splitting import SplitRule
 from riskloom.operators.stages import FeatureStages
-from riskloom.runtime import cached, small_frame, spread, timed
+from riskloom.runtime import small_frame, spread, timed
 from riskloom.sources.csv_lines import is_accepted, parse_lines
 from riskloom.sources.metrics_json import write_metric_files
 from riskloom.sources.split_store import SplitStore
@@ -101,11 +103,12 @@ def prepare_csv(
 
     def build(recipe: dict) -> None:
         parsed = parse_lines(spread(read(path)), columns).select(key, "reason", *columns)
-        with cached(parsed):
-            _report_intake(parsed, columns)
-            accepted = parsed.where(is_accepted())
-            usable = select_features(accepted, preparation.features, preparation.label, [key])
-            preparation.write(usable, store, recipe)
+        # Parsing is the costly step. Its result is far smaller as Parquet than it would be cached.
+        parsed = write_table(parsed, f"{store.root}/parsed")
+        _report_intake(parsed, columns)
+        accepted = parsed.where(is_accepted())
+        usable = select_features(accepted, preparation.features, preparation.label, [key])
+        preparation.write(usable, store, recipe)
 
     return _build_unless_current(preparation, path, store, build)
 
@@ -158,7 +161,7 @@ def run_study(
     """Train each algorithm on the stored train split and measure it on the ``held_out`` split.
 
     Each record is written as soon as its run ends, in place of an earlier one of the same
-    algorithm and ``num_vms``. The runs share one cached training set and take turns, so that
+    algorithm and ``num_vms``. The runs share one training set and take turns, so that
     their times are comparable. ``task_slots`` holds them to that many concurrent tasks, as a
     smaller cluster would.
     """
@@ -168,12 +171,22 @@ def run_study(
     rows = store.read(held_out)
     if held_out != "test":
         out_dir = f"{out_dir}/{held_out}"
-    with training_set(store.read("train"), key, sizes["train"]) as train:
+    with _train_split(store, key, algorithms) as train:
         if task_slots:
             train, rows = train.coalesce(task_slots), rows.coalesce(task_slots)
         return [_run(algorithm, width, train, rows, out_dir, num_vms) for algorithm in algorithms]
 
 
+def _train_split(
+    store: SplitStore, key: str, algorithms: Sequence[Algorithm]
+) -> AbstractContextManager[DataFrame]:
+    """The train split, shuffled and cached only if one of the algorithms needs that."""
+    train, n_rows = store.read("train"), store.sizes()["train"]
+    if n_rows and all(algorithm.convex for algorithm in algorithms):
+        return nullcontext(train)
+    return training_set(train, key, n_rows)
+
+
 def _run(
     algorithm: Algorithm, width: int, train: DataFrame, rows: DataFrame, out_dir: str, num_vms: int
 ) -> Run:

@@ -5,7 +5,6 @@ from math import inf, nan, sqrt
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from riskloom.operators.cleaning import drop_incomplete, usability_counts, usable_rows
 from riskloom.operators.encoding import Encoding
@@ -76,7 +75,7 @@ def test_a_saved_chain_gives_the_same_vectors(spark, tmp_path):
     values = [(1.0, "x", 5.0), (None, "it's", 3.0), (4.0, "x", 1.0), (2.0, None, 8.0)]
     rows = small_frame(spark, values, "a double, kind string, b double")
     stages = fit_stages(rows, rows.columns, fill={"a": "mean"}, one_hot=["kind"], components=2)
-    save_model(stages.bundle(), str(tmp_path), "chain")
+    save_model(spark, stages.bundle(), str(tmp_path), "chain")
     loaded = load_model(str(tmp_path), "chain").transform(rows).collect()
     direct = stages.transform(rows).collect()
     assert [list(row.features) for row in loaded] == [row.features for row in direct]
@@ -112,7 +111,7 @@ def test_random_split_is_repeatable_and_fair_to_every_group(spark, medium_data):
 
 
 def test_consecutive_batches_hold_every_row_once(spark):
-    batches = consecutive_batches(spark.range(10), F.nullif(F.col("id"), F.lit(8)), 3)
+    batches = consecutive_batches(spark.range(10).selectExpr("id", "nullif(id, 8) at"), "at", 3)
     keys = [[row.id for row in batch.collect()] for batch in batches]
     assert keys == [[0, 1, 2, 8], [3, 4, 5], [6, 7, 9]]
 

@@ -13,7 +13,7 @@ from riskloom.sources.filesystem import Folder
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.metrics_json import MetricsStore, parse_metric_files, read_metric_files
 from riskloom.sources.split_store import PeriodStore, SplitStore
-from riskloom.sources.tables import read_table, write_partitions
+from riskloom.sources.tables import read_table, write_partitions, write_table
 from riskloom.study import Preparation, prepare_table
 from tests.support import assert_same_rows, file_states
 
@@ -107,8 +107,16 @@ def test_writing_partitions_keeps_the_others(spark, tmp_path):
     assert sorted(row.id for row in stored.collect()) == [0, 1, 2, 4, 5]
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="will not be replaced"):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_an_update_rewrites_only_its_shard(spark, tmp_path):
-    KeyedTable(spark, str(tmp_path), ["id"], shards=4).upsert(spark.range(40).selectExpr("id", "0 v"))
+    zeros = spark.range(40).selectExpr("id", "0 AS v")
+    KeyedTable(spark, str(tmp_path), ["id"], shards=4).upsert(zeros)
     table = KeyedTable(spark, str(tmp_path), ["id"])
     for value in (1, 2):
         table.upsert(small_frame(spark, [(value, 5)], "v int, id int"))

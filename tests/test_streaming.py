@@ -4,7 +4,6 @@ from datetime import datetime
 from functools import partial
 
 import pytest
-from pyspark.sql import functions as F
 
 from riskloom.operators.classifiers import fit, logistic_regression
 from riskloom.operators.stages import FeatureStages
@@ -53,7 +52,7 @@ def test_repeating_a_replay_counts_nothing_twice(spark, tmp_path):
     days = [datetime(2020, 1, day) for day in range(1, 10)]
     rows = small_frame(spark, [(day, day, 1.0) for day in days], RESPONSES)
     for _ in range(2):
-        replay(rows, F.day("received_at"), str(tmp_path), CLASS_MONITOR.start)
+        replay(rows, "received_at", str(tmp_path), CLASS_MONITOR.start)
     assert CLASS_MONITOR.read(spark, str(tmp_path)).first().n_positive == 9
     assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]"))) == 3
 
@@ -82,8 +81,8 @@ def test_a_repeated_request_is_answered_once(spark, tmp_path, feed):
     job = partial(start_answering, model=model, key="id", features=["x"])
     feed(job, "id long, x double", [(1, 0.0), (1, 0.0), (2, None)])
     feed(job, "id long, x double", [(1, 0.0), (2, None), (3, 39.0)])
-    answers = read_answers(spark, str(tmp_path)).drop("probability")
-    assert sorted(answers.collect()) == [(1, "scored", 0), (2, "incomplete", None), (3, "scored", 1)]
+    answers = read_answers(spark, str(tmp_path)).drop("probability").collect()
+    assert sorted(answers) == [(1, "scored", 0), (2, "incomplete", None), (3, "scored", 1)]
 
 
 def test_arriving_files_are_taken_in_once(spark, tmp_path):

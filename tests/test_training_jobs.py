@@ -141,7 +141,8 @@ def test_chi_square_model_uses_the_selected_features(spark, medium_data, splits,
 
 
 def test_component_model_matches_a_dense_decomposition(spark, medium_data, splits):
-    train, test = (standardized(matrix(splits[s]), matrix(splits["train"])) for s in ("train", "test"))
+    basis = matrix(splits["train"])
+    train, test = standardized(basis, basis), standardized(matrix(splits["test"]), basis)
     axes = np.linalg.svd(train, full_matrices=False)[2][:10].T
     fitted = ExactLogistic(train @ axes, splits["train"].label)
     scored = by_key(training.pca_logistic_regression(spark, medium_data))
