@@ -53,8 +53,23 @@ def replay(
     """
     spark = rows.sparkSession
     inbox = Folder(spark, f"{folder}/inbox")
-    for number, batch in enumerate(consecutive_batches(rows, arrival, deliveries), start=1):
-        if not inbox.contains(f"delivery-{number}/_SUCCESS"):
-            write_table(batch, f"{inbox.path}/delivery-{number}")
+    receipt = {"table_rows": rows.count(), "deliveries": deliveries}
+
+    def catch_up() -> None:
         stream = spark.readStream.schema(rows.schema).parquet(f"{inbox.path}/delivery-*")
         job(stream, folder).awaitTermination()
+
+    def is_delivered(number: int) -> bool:
+        found = inbox.read_json(f"_receipt-{number}.json")
+        if found not in (None, receipt):
+            raise ValueError(f"{folder} holds the replay of other rows; choose a new folder")
+        return found is not None
+
+    batches = enumerate(consecutive_batches(rows, arrival, deliveries), start=1)
+    pending = [(number, batch) for number, batch in batches if not is_delivered(number)]
+    for number, batch in pending:
+        write_table(batch, f"{inbox.path}/delivery-{number}")
+        inbox.publish_json(f"_receipt-{number}.json", receipt)
+        catch_up()
+    if not pending:
+        catch_up()

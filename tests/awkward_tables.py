@@ -40,7 +40,7 @@ def build():
 
 def write(folder, tables):
     for name, table in tables.items():
-        pq.write_table(table, folder / f"{name}.parquet", row_group_size=200)
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tests import awkward_tables
+from tests import awkward_tables, planted_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +15,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:+UseTransparentHugePages")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -41,6 +44,11 @@ def awkward_data(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"), awkward_tables.build())
 
 
+@pytest.fixture(scope="session")
+def model_data(tmp_path_factory):
+    return awkward_tables.write(tmp_path_factory.mktemp("planted"), planted_tables.build())
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     tables = {name: table.slice(0, 0) for name, table in awkward_tables.build().items()}

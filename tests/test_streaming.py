@@ -55,6 +55,8 @@ def test_repeating_a_replay_counts_nothing_twice(spark, tmp_path):
         replay(rows, "received_at", str(tmp_path), CLASS_MONITOR.start)
     assert CLASS_MONITOR.read(spark, str(tmp_path)).first().n_positive == 9
     assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]"))) == 3
+    with pytest.raises(ValueError, match="replay of other rows"):
+        replay(rows.union(rows), "received_at", str(tmp_path), CLASS_MONITOR.start)
 
 
 def test_reruns_move_and_withdraw_the_lead(spark, tmp_path, feed):

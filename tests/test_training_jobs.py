@@ -23,8 +23,8 @@ from tests.support import (
 
 
 @pytest.fixture(scope="module")
-def splits(medium_data):
-    return dict(list(load_responses(medium_data).groupby("split")))
+def splits(model_data):
+    return dict(list(load_responses(model_data).groupby("split")))
 
 
 @pytest.fixture(scope="module")
@@ -33,8 +33,8 @@ def exact(splits):
 
 
 @pytest.fixture(scope="module")
-def requests(medium_data):
-    rows = pd.read_parquet(f"{medium_data}/screening_requests.parquet")
+def requests(model_data):
+    rows = pd.read_parquet(f"{model_data}/screening_requests.parquet")
     return rows.drop_duplicates("request_id").set_index("request_id").sort_index()
 
 
@@ -65,9 +65,9 @@ def assert_probabilities(scored, rows, expected):
     ],
 )
 def test_classifier_scores_the_test_split_and_records_it(
-    spark, medium_data, tmp_path, splits, exact, job, key, title, probability_of, allowance
+    spark, model_data, tmp_path, splits, exact, job, key, title, probability_of, allowance
 ):
-    scored = by_key(job(spark, medium_data, str(tmp_path), num_vms=3))
+    scored = by_key(job(spark, model_data, str(tmp_path), num_vms=3))
     test = splits["test"]
     assert scored.label.equals(test.label)
     assert scored.probability.between(0, 1).all()
@@ -91,14 +91,14 @@ def test_classifier_scores_the_test_split_and_records_it(
     assert record["train_time"] > 0 and record["pred_time"] > 0
 
 
-def test_suite_measures_four_classifiers_on_the_same_rows(spark, medium_data, tmp_path):
-    columns, rows = run_sql(sql_statements()["prepare_dataset"], medium_data)
+def test_suite_measures_four_classifiers_on_the_same_rows(spark, model_data, tmp_path):
+    columns, rows = run_sql(sql_statements()["prepare_dataset"], model_data)
     prepared = dict(list(pd.DataFrame(rows, columns=columns).groupby("split")))
     train, test = prepared["train"], prepared["test"]
     fitted = ExactLogistic(np.stack(train.features), train.label)
     best = pairwise_auc(test.label, fitted.probability(np.stack(test.features)))
 
-    suite = by_key(training.model_suite(spark, medium_data, str(tmp_path)), "algorithm")
+    suite = by_key(training.model_suite(spark, model_data, str(tmp_path)), "algorithm")
     assert len(suite) == len(list((tmp_path / "metrics").rglob("*.json"))) == 4
     assert set(suite.n_test) == {len(test)} and set(suite.n_positive) == {test.label.sum()}
     assert suite.auc_roc.min() >= best - 0.06
@@ -106,8 +106,8 @@ def test_suite_measures_four_classifiers_on_the_same_rows(spark, medium_data, tm
     assert suite.network_architecture.dropna().tolist() == ["21->32->16->2"]
 
 
-def test_benchmark_records_every_classifier_at_every_size(spark, small_data, tmp_path):
-    records = training.cluster_size_benchmark(spark, small_data, str(tmp_path)).toPandas()
+def test_benchmark_records_every_classifier_at_every_size(spark, model_data, tmp_path):
+    records = training.cluster_size_benchmark(spark, model_data, str(tmp_path)).toPandas()
     assert records.value_counts(["algorithm", "num_vms"]).tolist() == [1] * 8
     assert len(list((tmp_path / "metrics").rglob("*.json"))) == 8
     assert (records[["train_time", "pred_time"]] > 0).all(axis=None)
@@ -115,41 +115,41 @@ def test_benchmark_records_every_classifier_at_every_size(spark, small_data, tmp
     assert slots[1] == max(slots[2] // 2, 1)
 
 
-def test_forest_does_not_depend_on_the_arrangement_of_its_input(spark, medium_data, splits, exact):
-    both = by_key(training.repeatable_training(spark, medium_data))
+def test_forest_does_not_depend_on_the_arrangement_of_its_input(spark, model_data, splits, exact):
+    both = by_key(training.repeatable_training(spark, model_data))
     assert both.index.equals(splits["test"].index)
     assert np.abs(both.probability_a - both.probability_b).max() <= 1e-9
     assert pairwise_auc(both.label, both.probability_a) >= exact.auc(splits["test"]) - 0.06
 
 
-def test_held_out_metrics_cover_both_splits(spark, medium_data, splits, exact):
-    metrics = by_key(training.held_out_metrics(spark, medium_data), "split")
+def test_held_out_metrics_cover_both_splits(spark, model_data, splits, exact):
+    metrics = by_key(training.held_out_metrics(spark, model_data), "split")
     assert list(metrics.index) == ["test", "val"]
     for split, row in metrics.iterrows():
         assert row.tp + row.tn + row.fp + row.fn == len(splits[split])
         assert row.auc_roc == pytest.approx(exact.auc(splits[split]), abs=0.001)
 
 
-def test_chi_square_model_uses_the_selected_features(spark, medium_data, splits, caplog):
-    _, ranking = run_sql(sql_statements()["chi_square_selection"], medium_data)
+def test_chi_square_model_uses_the_selected_features(spark, model_data, splits, caplog):
+    _, ranking = run_sql(sql_statements()["chi_square_selection"], model_data)
     chosen = [feature for feature, *_, selected in ranking if selected]
     fitted = ExactLogistic(matrix(splits["train"], chosen), splits["train"].label)
     with caplog.at_level(logging.INFO, "riskloom"):
-        scored = by_key(training.chi_square_logistic_regression(spark, medium_data))
+        scored = by_key(training.chi_square_logistic_regression(spark, model_data))
     assert_probabilities(scored, splits["test"], fitted.probability(matrix(splits["test"], chosen)))
     assert all(feature in caplog.text for feature in chosen)
 
 
-def test_component_model_matches_a_dense_decomposition(spark, medium_data, splits):
+def test_component_model_matches_a_dense_decomposition(spark, model_data, splits):
     basis = matrix(splits["train"])
     train, test = standardized(basis, basis), standardized(matrix(splits["test"]), basis)
     axes = np.linalg.svd(train, full_matrices=False)[2][:10].T
     fitted = ExactLogistic(train @ axes, splits["train"].label)
-    scored = by_key(training.pca_logistic_regression(spark, medium_data))
+    scored = by_key(training.pca_logistic_regression(spark, model_data))
     assert_probabilities(scored, splits["test"], fitted.probability(test @ axes))
 
 
-@pytest.mark.parametrize("tables", ["medium_data", "awkward_data"])
+@pytest.mark.parametrize("tables", ["model_data", "awkward_data"])
 def test_imputed_model_scores_incomplete_responses(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     rows = load_responses(data_dir, usable=False)
@@ -167,19 +167,19 @@ def test_imputed_model_scores_incomplete_responses(spark, request, tables):
     assert (scored.n_filled == answers[in_test].isna().sum(axis=1)).all()
 
 
-def test_saved_models_score_every_complete_request(spark, medium_data, tmp_path, exact, requests):
+def test_saved_models_score_every_complete_request(spark, model_data, tmp_path, exact, requests):
     complete = requests[np.isfinite(matrix(requests)).all(axis=1)]
     expected = exact.probability(matrix(complete))
-    scores = by_key(scoring.score_requests(spark, medium_data, str(tmp_path)), "request_id")
+    scores = by_key(scoring.score_requests(spark, model_data, str(tmp_path)), "request_id")
     assert_probabilities(scores[scores.model == "lr"], complete, expected)
     for name in ("rf", "gbt", "mlp"):
         assert (tmp_path / "models" / name / "metadata").exists()
         assert np.corrcoef(scores.probability[scores.model == name], expected)[0, 1] >= 0.7
 
 
-def test_streamed_requests_get_one_answer_each(spark, medium_data, exact, requests):
+def test_streamed_requests_get_one_answer_each(spark, model_data, exact, requests):
     complete = np.isfinite(matrix(requests)).all(axis=1)
-    answers = by_key(stream_score_requests(spark, medium_data), "request_id")
+    answers = by_key(stream_score_requests(spark, model_data), "request_id")
     assert answers.index.equals(requests.index)
     assert (answers.status == np.where(complete, "scored", "incomplete")).all()
     assert answers[~complete][["probability", "prediction"]].isna().all(axis=None)
