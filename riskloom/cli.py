@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs import all_jobs
 from riskloom.operators.classifiers import ALGORITHMS
@@ -18,9 +18,10 @@ from riskloom.operators.stages import FeatureStages
 from riskloom.plans.inputs import EXPORT_PREPARATION
 from riskloom.plans.results import publish_results
 from riskloom.plans.scoring import score_with_saved_models
-from riskloom.questionnaire import FEATURES
+from riskloom.questionnaire import CSV_COLUMNS, FEATURES
 from riskloom.session import create_session
 from riskloom.sources.csv_files import read_lines
+from riskloom.sources.csv_lines import require_header
 from riskloom.sources.metrics_json import read_metric_files
 from riskloom.sources.model_files import save_model
 from riskloom.sources.split_store import SplitStore
@@ -102,6 +103,13 @@ def _session(
         yield spark
 
 
+def _export_lines(spark: SparkSession, path: str) -> DataFrame:
+    is_table = path.rstrip("/").endswith(".parquet")
+    lines = spark.read.parquet(path) if is_table else read_lines(spark, path)
+    require_header(lines, CSV_COLUMNS)
+    return lines
+
+
 def _study(options: argparse.Namespace) -> None:
     """Prepare CSV exports, then train, test, record and save the classifiers."""
     started = time.perf_counter()
@@ -111,9 +119,7 @@ def _study(options: argparse.Namespace) -> None:
         sizing = {"spark.executor.instances": str(num_vms)} if options.num_vms else {}
         with _session(options, sizing) as spark:
             store = SplitStore(spark, options.output)
-            is_table = options.csv.rstrip("/").endswith(".parquet")
-            read = spark.read.parquet if is_table else partial(read_lines, spark)
-            prepare_csv(preparation, options.csv, read, store)
+            prepare_csv(preparation, options.csv, partial(_export_lines, spark), store)
             key = preparation.splits.key
             runs = run_study(store, key, options.output, algorithms, num_vms, options.held_out)
             stages = FeatureStages.standardizing(store.scaling())

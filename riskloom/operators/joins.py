@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from riskloom.functions.sql_text import quoted
-from riskloom.runtime import shuffle_partitions
+from riskloom.runtime import task_count
 
 BROADCAST_LIMIT_SETTING = "spark.riskloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 2**20
@@ -54,7 +54,7 @@ def _field_bytes(field: StructField) -> Column:
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    ways = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    ways = _SALTS_PER_PARTITION * task_count(facts.sparkSession)
     digest = F.xxhash64(*[F.col(name).cast("string") for name in key])
     # The sketch returns at most 1 / _HOT_SHARE keys and misses none that is frequent.
     frequent = facts.select(digest.alias("digest")).freqItems(["digest"], _HOT_SHARE).first()[0]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import finite_or_null
-from riskloom.runtime import shuffle_partitions
+from riskloom.runtime import task_count
 
 RANGE = "_range"
 _RANGES_PER_PARTITION = 4
@@ -21,7 +21,7 @@ _RANGES_PER_PARTITION = 4
 
 def range_cuts(rows: DataFrame, column: str) -> list[float]:
     """Values that cut a numeric column into a few equal ranges per shuffle partition."""
-    count = _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    count = _RANGES_PER_PARTITION * task_count(rows.sparkSession)
     values = rows.select(finite_or_null(F.col(column).cast("double")).alias("value"))
     cuts = values.approxQuantile("value", [step / count for step in range(1, count)], 0.5 / count)
     return sorted({cut + 0.0 for cut in cuts})

@@ -83,13 +83,21 @@ def binned_auc(
 
 
 def _area_from_ranges(per_range: DataFrame, by: Sequence[str], summed: Sequence[str]) -> DataFrame:
-    """Add the pairs won across ranges to the ``wins`` within them, and divide by all pairs."""
-    pos, neg = F.col("n_positive").cast("double"), F.col("n_negative")
-    across = up_to_here(Window.partitionBy(*by).orderBy(RANGE))
-    wins = F.col("wins") + pos * (F.sum(neg).over(across) - neg)
-    area = F.try_divide(F.sum("wins"), F.sum(pos) * F.sum(neg))
+    """Add the pairs won across ranges to the ``wins`` within them, and divide by all pairs.
+
+    A group has at most one row per range here, whatever its size.
+    """
+    wins_across = F.expr(f"""
+        aggregate(
+            sort_array(collect_list(struct({RANGE}, n_positive AS pos, n_negative AS neg))),
+            struct(0D AS below, 0D AS won),
+            (past, r) -> struct(past.below + r.neg AS below, past.won + past.below * r.pos AS won)
+        ).won
+    """)
+    pairs = F.sum("n_positive").cast("double") * F.sum("n_negative")
+    area = F.try_divide(F.sum("wins") + wins_across, pairs)
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in summed]
-    return per_range.withColumn("wins", wins).groupBy(*by).agg(*sums, area.alias("auc_roc"))
+    return per_range.groupBy(*by).agg(*sums, area.alias("auc_roc"))
 
 
 def rankable(scored: DataFrame, score: str = "raw_score") -> DataFrame:

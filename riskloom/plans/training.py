@@ -35,7 +35,7 @@ from riskloom.plans.inputs import (
 )
 from riskloom.plans.preparation import export_splits, response_splits
 from riskloom.questionnaire import CODED_FEATURES, FEATURES, LABEL
-from riskloom.runtime import cached, checkpointed, concurrently, output_folder, shuffle_partitions
+from riskloom.runtime import cached, checkpointed, concurrently, output_folder, task_count
 from riskloom.study import run_study, study_records
 
 log = logging.getLogger(__name__)
@@ -128,7 +128,7 @@ def repeatable_training(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = response_vectors(spark, data_dir)
     as_stored = RESPONSE_SPLITS.part(vectors, "train")
     n_train = as_stored.count()
-    pieces = shuffle_partitions(spark) + 1
+    pieces = task_count(spark) + 1
     scrambled = F.xxhash64(RESPONSE_KEY)
     rearranged = as_stored.repartition(pieces, scrambled).sortWithinPartitions(scrambled)
 

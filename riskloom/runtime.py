@@ -21,6 +21,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -30,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="riskloom-")
     if context.getCheckpointDir() is None:
@@ -64,9 +69,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks share the work after a shuffle, which is the session's measure of scale."""
-    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+def task_count(spark: SparkSession) -> int:
+    """How many tasks work is cut for: the shuffle partitions, but locally at most the cores."""
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
 
 
 def spread(rows: DataFrame) -> DataFrame:

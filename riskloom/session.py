@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from riskloom.runtime import SHUFFLE_PARTITIONS_SETTING, task_count
+
 # Settings that cannot be changed once a session runs.
 START_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,8 +21,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM interprets larger methods, which is slower than not fusing their operators at all.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Writing the three splits through open files saves sorting every task's rows by split.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # The keys of answered requests accumulate, so streaming state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,7 +36,8 @@ def create_session(
     builder = SparkSession.builder.appName(name).config(map={**START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     chosen = spark.sparkContext.getConf()
-    for setting, value in DEFAULT_SETTINGS.items():
+    defaults = DEFAULT_SETTINGS | {SHUFFLE_PARTITIONS_SETTING: str(task_count(spark))}
+    for setting, value in defaults.items():
         if not chosen.contains(setting):
             spark.conf.set(setting, value)
     return spark

@@ -103,6 +103,18 @@ def _headers(lines: DataFrame) -> DataFrame:
     return first_lines.groupBy("file_name").agg(F.min_by("line_text", "line_id").alias("_header"))
 
 
+def require_header(lines: DataFrame, columns: Sequence[str]) -> None:
+    """Raise ``ValueError`` if a file's header does not name exactly ``columns``, in that order.
+
+    ``parse_lines`` goes by position, and would take such a file's answers for other questions.
+    Case, spaces and quotes are ignored.
+    """
+    names = F.lower(F.translate("_header", '" \ufeff', ""))
+    stray = _headers(lines).where(names != ",".join(columns).lower()).first()
+    if stray is not None:
+        raise ValueError(f"{stray.file_name} does not have the columns {', '.join(columns)}")
+
+
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Lines that have as many fields as their file's header without being a copy of it."""
     text = F.col("line_text")

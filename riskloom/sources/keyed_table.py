@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.operators.ordering import latest
-from riskloom.runtime import shuffle_partitions
+from riskloom.runtime import task_count
 from riskloom.sources.filesystem import Folder
 
 # JSON keeps only milliseconds by default, which could change which of two rows is the later.
@@ -39,7 +39,7 @@ class KeyedTable:
         self._path = path.rstrip("/")
         self._key = list(key)
         self._format = file_format
-        self._shards = shards or max(shuffle_partitions(spark) // 4, 1)
+        self._shards = shards or max(task_count(spark) // 4, 1)
         self._versions = Folder(spark, f"{self._path}/_versions")
 
     def read(self) -> DataFrame:

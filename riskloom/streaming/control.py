@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.splitting import consecutive_batches
-from riskloom.runtime import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions
+from riskloom.runtime import SHUFFLE_PARTITIONS_SETTING, task_count
 from riskloom.sources.filesystem import Folder
 from riskloom.sources.tables import write_table
 
@@ -26,12 +26,12 @@ def start_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
     # A query copies the session's settings as it starts, so the change reaches this one alone.
-    partitions = shuffle_partitions(spark)
-    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, state_partitions or partitions)
+    configured = spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
+    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, state_partitions or task_count(spark))
     try:
         return writer.start(checkpointLocation=f"{folder}/checkpoint")
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, partitions)
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, configured)
 
 
 def append_batch(rows: DataFrame, table: str, number: int) -> None:

@@ -13,7 +13,7 @@ from riskloom.functions.vectors import slot_name
 from riskloom.operators.confusion import count_outcomes
 from riskloom.operators.profiling import slot_moments
 from riskloom.questionnaire import FEATURES, LABEL
-from riskloom.runtime import shuffle_partitions
+from riskloom.runtime import task_count
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.streaming.control import start_stream
 
@@ -39,7 +39,7 @@ class Monitor:
             self._table(changed.sparkSession, folder).upsert(changed)
 
         # Every state partition costs a file per batch, and these few keys need far fewer than rows.
-        partitions = max(shuffle_partitions(stream.sparkSession) // 16, 2)
+        partitions = max(task_count(stream.sparkSession) // 16, 2)
         return start_stream(self.summarize(stream), store, folder, interval, partitions)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ ODD_NUMBERS = [None, nan, inf, -inf, -0.0, -1.5, 0.5, 77.0]
 ODD_FIELDS = [
     *["", "  ", " 3 ", "+1", "-0", "1.", ".5", "2E1", "1e-400", "1e999", "-1e999", "1e", ".", "-"],
     *["NaN", "nan", "inf", "Infinity", "1f", "1d", "0x1p3", "1_0", "1/2", "1 2", "\t1", "1\n"],
-    *['"1"', "１", "no", "2147483648", "-2147483648", "9223372036854775808"],
+    *['"1"', "\uff11", "no", "2147483648", "-2147483648", "9223372036854775808"],
 ]
 
 # The clocks change on this night in the session's zone, and the month ends soon after.
@@ -71,7 +71,7 @@ def _responses(draw):
             "interviewed_at": draw.choice([interviewed] * 9 + [None]),
             "received_at": interviewed + delay,
             "interview_mode": draw.choice(
-                ["web", "Web", "", None, "it's ${x} \\ __THIS__", "é", "é", f"m{key % 90}"]
+                ["web", "Web", "", None, "it's ${x} \\ __THIS__", "\u00e9", "e\u0301", f"m{key % 90}"]
             ),
             LABEL: draw.choice([label] * 12 + [None, nan, 2.0]),
             **answers,
@@ -116,7 +116,7 @@ def _export_lines(draw):
 def _archive(draw):
     files = {
         "plain": _lines(draw, HEADER, 60),
-        "mixed": _lines(draw, "AGE, bmi ,Wave,BMI,,smoKer,diabetes_BINARY", 60),
+        "mixed": _lines(draw, "AGE, bmi ,Wave,BMI,,smo\u212aer,diabetes_BINARY", 60),
         "bare": _lines(draw, "Age,Sex", 0),
         "headless": _lines(draw, HEADER, 5),
         "nameless": _lines(draw, None, 5),
@@ -184,7 +184,7 @@ def _metric_files(draw):
     record = {"algorithm": "forest", "num_vms": 2, "accuracy": 0.8, "f1": 1, "train_time": 2e3}
     changes = [
         *[{"num_vms": value} for value in (1, -3, "2", 2.0, 2**31, None, True)],
-        *[{"algorithm": value} for value in (5, None, "", ["forest"], "café }")],
+        *[{"algorithm": value} for value in (5, None, "", ["forest"], "caf\u00e9 }")],
         *[{"accuracy": value} for value in ("0.9", "NaN", [1], True, None, 10**30, 1e-7)],
         *[{"confusion": value} for value in ({"TP": 1, "TN": 2, "FP": 3, "FN": 2**40}, 5, [1], "")],
         {"confusion": {"tp": 1, "TN": "2", "FP": 3.5, "FN": 2**64}},

@@ -2,7 +2,10 @@
 
 import gzip
 
+import pytest
+
 from riskloom.sources.csv_files import read_csv, read_lines
+from riskloom.sources.csv_lines import require_header
 
 
 def test_types_are_inferred_unless_declared(spark, tmp_path):
@@ -23,3 +26,11 @@ def test_lines_keep_their_numbers_when_files_are_cut_into_blocks(spark, tmp_path
     read = read_lines(spark, str(tmp_path)).orderBy("line_id").collect()
     assert [row.line_id for row in read] == list(range(1, 2 * len(lines) + 1))
     assert [(row.line_no, row.line_text) for row in read] == 2 * list(enumerate(lines, start=1))
+
+
+def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('\ufeff"Y", "a"\n1,2\n', "utf-8")
+    require_header(read_lines(spark, str(tmp_path)), ["y", "a"])
+    (tmp_path / "b.csv").write_text("a,y\n2,1\n")
+    with pytest.raises(ValueError, match="b.csv does not have the columns y, a"):
+        require_header(read_lines(spark, str(tmp_path)), ["y", "a"])

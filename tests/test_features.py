@@ -63,9 +63,9 @@ def test_each_fill_strategy(spark):
 
 
 def test_categories_go_by_frequency_and_then_by_value(spark):
-    values = [("b", 10), ("\U0001f600", 9), ("￮", 2), ("c", 2), ("c", None), (None, None)]
+    values = [("b", 10), ("\U0001f600", 9), ("\uffee", 2), ("c", 2), ("c", None), (None, None)]
     rows = small_frame(spark, values, "word string, code int")
-    expected = {"word": ["c", "b", "￮", "\U0001f600"], "code": [2, 9, 10]}
+    expected = {"word": ["c", "b", "\uffee", "\U0001f600"], "code": [2, 9, 10]}
     assert Encoding.fit(rows, ["word", "code"]).categories == expected
     with pytest.raises(ValueError, match="more than 3 categories"):
         Encoding.fit(rows, ["word"], max_categories=3)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.jobs import all_jobs
 from riskloom.operators.joins import BROADCAST_LIMIT_SETTING, lookup
 from riskloom.operators.ordering import RANGE, middle_values, range_cuts, with_range
+from riskloom.runtime import task_count
 from riskloom.statements import sql_statements
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -78,7 +79,7 @@ def test_jobs_give_the_same_rows_without_broadcasts(spark, awkward_data, no_broa
 def test_ranges_are_balanced_for_crowded_values(spark):
     rows = spark.range(32_000).selectExpr("IF(id < 10, id * 1e200, 0.5 + id * 1e-13) AS value")
     sizes = with_range(rows, "value", range_cuts(rows, "value")).groupBy(RANGE).count().collect()
-    assert max(size for _, size in sizes) <= 2 * 32_000 / 32
+    assert max(size for _, size in sizes) <= 2 * 32_000 / (4 * task_count(spark))
 
 
 def test_medians_are_exact_across_ranges(spark):
