@@ -18,7 +18,7 @@ DEFAULT_SEED = 42
 
 @dataclass(frozen=True)
 class SplitRule:
-    """Train, validation and test splits by a seeded hash of the ``key`` column."""
+    """Train, validation and test splits by a seeded hash of ``key``, which is never null."""
 
     key: str
     seed: int = DEFAULT_SEED

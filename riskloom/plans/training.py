@@ -107,14 +107,16 @@ def cluster_size_benchmark(
 
     The session's cluster stands for the largest size, and a smaller size gets its share of the
     task slots. That shows what parallelism gains, but not what a network costs; the ``study``
-    command starts a separate application of each size for that.
+    command starts a separate application of each size for that. The records go to ``benchmark``,
+    apart from those of such real clusters.
     """
     out_dir = output_folder(spark, out_dir)
     store = export_splits(spark, data_dir, out_dir)
+    folder = f"{out_dir}/benchmark"
 
     def at_size(num_vms: int) -> DataFrame:
         slots = max(spark.sparkContext.defaultParallelism * num_vms // max(sizes), 1)
-        runs = run_study(store, "line_id", out_dir, num_vms=num_vms, task_slots=slots)
+        runs = run_study(store, "line_id", folder, num_vms=num_vms, task_slots=slots)
         return study_records(runs).withColumn("task_slots", F.lit(slots))
 
     return reduce(DataFrame.unionByName, map(at_size, sizes))

@@ -24,7 +24,7 @@ class KeyedTable:
     An update writes new folders and then publishes a small version file that lists every shard's
     current folder. Files in use are never changed, so a stop at any point leaves the previous
     version intact. There must be one writer at a time. The first update fixes the columns and the
-    number of ``shards``, by default one for every four shuffle partitions.
+    number of ``shards``, by default a quarter of the session's ``task_count``.
     """
 
     def __init__(
@@ -55,8 +55,7 @@ class KeyedTable:
         Of the rows with one key, that with the greatest ``order`` columns stays. On a tie, and
         without an ``order``, a new row replaces the stored one. A repeat thus changes nothing.
         """
-        empty = {"number": 0, "schema": rows.schema.jsonValue(), "shards": self._shards}
-        version = self._current_version() or empty | {"folders": {}}
+        version = self._current_version() or _empty_version(rows.schema, self._shards)
         shard = F.pmod(F.xxhash64(self._key[0]), version["shards"]).cast("string")
         incoming = _conformed(rows, StructType.fromJson(version["schema"]))
         stored = self._read(version, _touched_folders(version, incoming, shard))
@@ -102,6 +101,10 @@ class KeyedTable:
         return self._spark.read.load(paths, self._format, schema, mode="FAILFAST", **_FILE_OPTIONS)
 
 
+def _empty_version(schema: StructType, shards: int) -> dict:
+    return {"number": 0, "schema": schema.jsonValue(), "shards": shards, "folders": {}}
+
+
 def _version_file(number: int) -> str:
     return f"{number:08d}.json"
 

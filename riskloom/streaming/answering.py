@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.functions.numeric import all_finite
+from riskloom.functions.sql_text import quoted
 from riskloom.operators.classifiers import score
-from riskloom.operators.imputation import Filling
-from riskloom.operators.stages import FeatureStages
 from riskloom.streaming.control import append_batch, start_stream
 
 
@@ -18,9 +18,10 @@ def _figures(
 ) -> DataFrame:
     """Each row's probability and prediction, both null if a feature is not finite."""
     # Placeholders let incomplete rows pass through the model, so the input is read only once.
-    placeholders = Filling(dict.fromkeys(features, 0.0)).expressions()
-    scored = score(model, FeatureStages(tuple(features)).then(placeholders).apply(requests))
-    complete = F.col("n_filled") == 0
+    padded = [f"IF(_complete, {name}, 0) AS {name}" for name in map(quoted, features)]
+    flagged = requests.withColumn("_complete", all_finite(features))
+    scored = score(model, flagged.selectExpr(quoted(key), "_complete", *padded))
+    complete = F.col("_complete")
     return scored.select(
         key,
         F.when(complete, F.col("probability")).alias("probability"),

@@ -50,6 +50,7 @@ def replay(
 
     ``job`` is started from its checkpoint after each delivery and stops when it has caught up.
     Complete deliveries are not made again, so an interrupted replay can simply be repeated.
+    A folder that holds the replay of a table of another size is refused.
     """
     spark = rows.sparkSession
     inbox = Folder(spark, f"{folder}/inbox")

@@ -12,6 +12,7 @@ from riskloom.questionnaire import CSV_HEADER_MARK, FEATURES, LABEL
 
 HEADER = ",".join([CSV_HEADER_MARK, *map(str.title, FEATURES)])
 ODD_NUMBERS = [None, nan, inf, -inf, -0.0, -1.5, 0.5, 77.0]
+ODD_TEXTS = ["web", "Web", "", None, "it's ${x} \\ __THIS__", "\u00e9", "e\u0301"]
 ODD_FIELDS = [
     *["", "  ", " 3 ", "+1", "-0", "1.", ".5", "2E1", "1e-400", "1e999", "-1e999", "1e", ".", "-"],
     *["NaN", "nan", "inf", "Infinity", "1f", "1d", "0x1p3", "1_0", "1/2", "1 2", "\t1", "1\n"],
@@ -70,9 +71,7 @@ def _responses(draw):
             "survey_year": draw.choice([2015, 2016, 2016, 2018, None]),
             "interviewed_at": draw.choice([interviewed] * 9 + [None]),
             "received_at": interviewed + delay,
-            "interview_mode": draw.choice(
-                ["web", "Web", "", None, "it's ${x} \\ __THIS__", "\u00e9", "e\u0301", f"m{key % 90}"]
-            ),
+            "interview_mode": draw.choice([*ODD_TEXTS, f"m{key % 90}"]),
             LABEL: draw.choice([label] * 12 + [None, nan, 2.0]),
             **answers,
             "remarks": draw.choice([None, 'said "no",\nthen left ']),

@@ -18,6 +18,16 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_without_the_setting_gets_a_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    folder = shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    assert chosen == [folder] == [str(path) for path in tmp_path.iterdir()]
+
+
 def test_a_cache_is_released_only_by_the_block_that_made_it(spark):
     with cached(spark.range(17)) as rows:
         with cached(rows):

@@ -109,7 +109,7 @@ def test_suite_measures_four_classifiers_on_the_same_rows(spark, model_data, tmp
 def test_benchmark_records_every_classifier_at_every_size(spark, model_data, tmp_path):
     records = training.cluster_size_benchmark(spark, model_data, str(tmp_path)).toPandas()
     assert records.value_counts(["algorithm", "num_vms"]).tolist() == [1] * 8
-    assert len(list((tmp_path / "metrics").rglob("*.json"))) == 8
+    assert len(list((tmp_path / "benchmark" / "metrics").rglob("*.json"))) == 8
     assert (records[["train_time", "pred_time"]] > 0).all(axis=None)
     slots = records.groupby("num_vms").task_slots.max()
     assert slots[1] == max(slots[2] // 2, 1)
