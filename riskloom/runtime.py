@@ -23,7 +23,7 @@ SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
