@@ -19,6 +19,12 @@ def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def words_at(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on, padded with zeros, as a little-endian number."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    return np.ndarray(len(data), "<u8", padded, strides=(1,)).copy()
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The stretches of ``data`` between consecutive element ``offsets``, as Arrow values."""
     byte_offsets = offsets.astype(np.int64) * data.itemsize
@@ -49,6 +55,12 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
 
 
+def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Every position in the ranges with these starts and lengths, one range after the other."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
 def sums_between(values: np.ndarray, offsets: np.ndarray, dtype: type = np.int64) -> np.ndarray:
     """The sum of each piece of ``values``; an empty piece gives 0."""
     sums = np.zeros(len(offsets) - 1, dtype)

@@ -8,6 +8,8 @@ from riskloom.runtime import checkpointed
 
 # Tells apart rows that share an id but not a text. Rows equal in both are one document.
 DOCUMENT_KEY = ["doc_id", "text_key"]
+# Stands for a null id wherever documents are put in order.
+LAST_ID = 2**63 - 1
 
 
 def text_bytes() -> Column:
@@ -43,13 +45,19 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``DOCUMENT_KEY`` is not in ``rejected``. Null ids match.
+def joined(docs: DataFrame, verdicts: DataFrame, name: str) -> DataFrame:
+    """Give every row the column ``name`` of the verdict with its ``DOCUMENT_KEY``, or null.
 
-    While the rejected keys are few enough to broadcast, the texts are not shuffled.
+    Null ids match. While the verdicts are small enough to broadcast, the texts are not shuffled.
     """
-    keys = checkpointed(rejected.select(F.struct(*DOCUMENT_KEY).alias("key")))
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"))
-    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    marked = lookup(rows, keys.withColumn("rejected", F.lit(True)), ["key"], "left")
-    return marked.where(F.col("rejected").isNull()).select("row.*")
+    table = checkpointed(verdicts.select(F.struct(*DOCUMENT_KEY).alias("key"), name))
+    own_key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"))
+    rows = docs.drop(name).select(F.struct("*").alias("row"), own_key.alias("key"))
+    return lookup(rows, table, ["key"], "left").select("row.*", name)
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``DOCUMENT_KEY`` is not in ``rejected``."""
+    mark = spare_name(docs, "rejected")
+    marked = joined(docs, rejected.withColumn(mark, F.lit(True)), mark)
+    return marked.where(F.col(mark).isNull()).drop(mark)

@@ -6,10 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import byte_pairs
-from riskloom.llm.documents import text_bytes
+from riskloom.llm.context_trees import ContextTreeModel
+from riskloom.llm.decontamination import benchmark_overlap
+from riskloom.llm.documents import DOCUMENT_KEY, text_bytes
+from riskloom.llm.expressions import total
 from riskloom.llm.language_id import LanguageModel
+from riskloom.llm.sentence_dedup import remove_repeated_sentences
 from riskloom.llm.sharding import shard_documents
+from riskloom.llm.suffix_dedup import remove_repeated_bytes
 from riskloom.llm.top_k import quantize, top_k
+from riskloom.llm.unigrams import UnigramModel
 from riskloom.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -42,6 +48,33 @@ def bpe_round_trip(
     return byte_pairs.decode(encoded, vocabulary).select("doc_id", *token_digests())
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many words of each document lie in 13-word passages of the benchmark."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    item_list = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return benchmark_overlap(docs, items).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(item_list, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def sentence_span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every document's text without the runs of sentences that stood somewhere earlier."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_sentences(docs).select("doc_id", "text", *_removal_counts())
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every 50-byte string that an earlier document holds, with a digest of what is left."""
+    cut = remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_bytes", *_removal_counts(), digest)
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model that a quarter of them were kept from."""
     docs = read_table(spark, data_dir, "documents")
@@ -50,6 +83,32 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def context_tree_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a context-tree model, and by a unigram model as a baseline.
+
+    Both learn from six sevenths of the documents. Scores are log10 probabilities.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    held_out = _held_out(folds=7)
+    training = docs.where(~held_out)
+    unigrams = UnigramModel.fit(training)
+    key = F.struct(*DOCUMENT_KEY).alias("key")
+    baseline = unigrams.score(docs).select(
+        key, "n_tokens", "n_known", F.col("log10_probability").alias("base_score")
+    )
+    scores = ContextTreeModel.fit(training).score(docs).select("*", key)
+    return scores.join(baseline, "key").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(unigrams.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        F.col("log10_probability").alias("score"),
+        "bits_per_byte",
+    )
+
+
 def threshold_top_k(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For every fiftieth embedding, find the five others with the highest integer inner product."""
     vectors = quantize(read_table(spark, data_dir, "embeddings"), scale=256)
@@ -74,6 +133,11 @@ def token_digests() -> list[Column]:
     ]
 
 
+def _removal_counts() -> list[Column]:
+    sizes = F.transform("removed", lambda span: span["end"] - span["start"])
+    return [total(sizes).alias("n_removed"), F.size("removed").cast("long").alias("n_spans")]
+
+
 def _held_out(folds: int) -> Column:
     """Whether a document is in fold 2, which nothing is learned from. A null id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
