@@ -11,6 +11,8 @@ from riskloom.llm.decontamination import benchmark_overlap
 from riskloom.llm.documents import DOCUMENT_KEY, text_bytes
 from riskloom.llm.expressions import total
 from riskloom.llm.language_id import LanguageModel
+from riskloom.llm.near_duplicates import near_duplicate_groups
+from riskloom.llm.secret_scanner import SecretScanner
 from riskloom.llm.sentence_dedup import remove_repeated_sentences
 from riskloom.llm.sharding import shard_documents
 from riskloom.llm.suffix_dedup import remove_repeated_bytes
@@ -48,6 +50,13 @@ def bpe_round_trip(
     return byte_pairs.decode(encoded, vocabulary).select("doc_id", *token_digests())
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's candidate credentials, and locate those that the forest confirms."""
+    docs = read_table(spark, data_dir, "documents")
+    found = SecretScanner.for_corpus(docs).scan(docs)
+    return found.withColumn("n_secrets", F.size("secrets").cast("long"))
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many words of each document lie in 13-word passages of the benchmark."""
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -115,6 +124,11 @@ def threshold_top_k(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k)
 
 
+def near_dedup(spark: SparkSession, data_dir: str, percent: int = 85) -> DataFrame:
+    """Group the documents that share 85 percent of their five-word shingles, and keep the first."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), percent).drop("text_key")
+
+
 def load_vocabulary(tokenizer_dir: str | None = None) -> byte_pairs.Vocabulary:
     """The 50,000-token vocabulary in the given folder, by default that of ``TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
