@@ -1,6 +1,8 @@
 """Strings that might be credentials, and the features by which they are judged."""
 
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,14 +115,23 @@ def features_sql(candidate: str, dictionary: Sequence[str]) -> str:
 
 def _covered_characters(value: str, dictionary: Sequence[str]) -> str:
     """SQL for how many characters lie inside a dictionary word, in time linear in the value."""
-    words = ", ".join(f"'{word}'" for word in dictionary if word.isascii() and word.isalpha())
-    ahead = f"regexp_extract_all(lower({value}), '(?=([a-z]{{0,{_LONGEST_WORD}}}))(?s:.)', 1)"
-    longest = f"""array_max(filter(sequence({_SHORTEST_WORD}, {_LONGEST_WORD}),
-        n -> n <= length(letters) AND substring(letters, 1, n) IN ({words or "NULL"})))"""
+    words = sorted({word.lower() for word in dictionary if word.isascii() and word.isalpha()})
+    longest_at_each = f"regexp_extract_all(lower({value}), '(?=({_any_of(words)})?)(?s:.)', 1)"
     return f"""aggregate(
-        transform({ahead}, letters -> {longest}),
+        {longest_at_each},
         named_struct('covered', 0, 'reach', 0),
         (state, word) -> named_struct(
-            'covered', state.covered + least(greatest(state.reach, word), 1),
-            'reach', greatest(state.reach, word, 1) - 1)
+            'covered', state.covered + least(greatest(state.reach, length(word)), 1),
+            'reach', greatest(state.reach, length(word), 1) - 1)
     ).covered"""
+
+
+def _any_of(words: Sequence[str]) -> str:
+    """A pattern for the longest of some sorted words, which branches letter by letter."""
+    branches = [
+        letter + _any_of([word[1:] for word in group])
+        for letter, group in groupby(filter(None, words), key=itemgetter(0))
+    ]
+    if "" in words:
+        branches.append("")
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
