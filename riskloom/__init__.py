@@ -1,3 +1,10 @@
 """Binary risk classification on Spark: prepare tabular data, train, score and compare models."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Task code travels with its tasks, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

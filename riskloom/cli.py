@@ -13,21 +13,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs import all_jobs
-from riskloom.operators.classifiers import ALGORITHMS
+from riskloom.operators.classifiers import ALGORITHMS, configured_algorithms
 from riskloom.operators.stages import FeatureStages
 from riskloom.plans.inputs import EXPORT_PREPARATION
 from riskloom.plans.results import publish_results
 from riskloom.plans.scoring import score_with_saved_models
-from riskloom.questionnaire import CSV_COLUMNS, FEATURES
+from riskloom.questionnaire import FEATURES, LABEL
 from riskloom.session import create_session
 from riskloom.sources.csv_files import read_lines
-from riskloom.sources.csv_lines import require_header
 from riskloom.sources.metrics_json import read_metric_files
 from riskloom.sources.model_files import save_model
 from riskloom.sources.split_store import SplitStore
 from riskloom.sources.tables import write_table
 from riskloom.streaming.intake import start_file_intake
-from riskloom.study import prepare_csv, run_study, study_records
+from riskloom.study import prepare_named_csv, run_study, study_records
 
 log = logging.getLogger(__name__)
 
@@ -54,10 +53,14 @@ def _parser() -> argparse.ArgumentParser:
 
     study = add("study", _study)
     study.add_argument("csv", help="CSV file, folder or pattern, or a .parquet table of lines")
+    study.add_argument("--label", default=LABEL, help="header name of the 0/1 label")
+    study.add_argument("--features", nargs="+", default=FEATURES, help="header names of the inputs")
     study.add_argument("--num-vms", type=int, nargs="+", help="cluster sizes to run (default: 1)")
     study.add_argument("--models", nargs="+", choices=keys, default=keys)
     study.add_argument("--scale-on", choices=["all", "train"], default="all")
     study.add_argument("--held-out", choices=["test", "val"], default="test")
+    study.add_argument("--max-train-rows", type=int, help="fit on about so many rows of train")
+    _add_set(study, "model settings, such as lr.strength=0.01 mlp.max_iter=50 mlp.hidden=[8]")
 
     results = add("results", _results)
     results.add_argument("metrics", help="folder or pattern of JSON metrics files")
@@ -73,19 +76,19 @@ def _parser() -> argparse.ArgumentParser:
     job = add("job", _job)
     job.add_argument("name", choices=all_jobs(), metavar="name", help="see the command 'jobs'")
     job.add_argument("tables", help="folder of the Parquet tables")
-    job.add_argument(
-        "--set",
-        type=_argument,
-        nargs="+",
-        default=[],
-        metavar="NAME=VALUE",
-        help="further arguments of the job, with values in JSON, such as num_vms=2",
-    )
+    _add_set(job, "further arguments of the job, such as num_vms=2")
 
     commands.add_parser("jobs", help=_jobs.__doc__).set_defaults(command=_jobs)
     return parser
 
 
+def _add_set(command: argparse.ArgumentParser, meaning: str) -> None:
+    explanation = f"{meaning}; values are JSON"
+    command.add_argument(
+        "--set", type=_argument, nargs="+", default=[], metavar="NAME=VALUE", help=explanation
+    )
+
+
 def _argument(text: str) -> tuple[str, object]:
     name, value = text.split("=", 1)
     return name, json.loads(value)
@@ -100,28 +103,45 @@ def _session(
         yield running
         return
     with create_session("riskloom", options.master, settings) as spark:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(f"{options.output}/work")
         yield spark
 
 
 def _export_lines(spark: SparkSession, path: str) -> DataFrame:
     is_table = path.rstrip("/").endswith(".parquet")
-    lines = spark.read.parquet(path) if is_table else read_lines(spark, path)
-    require_header(lines, CSV_COLUMNS)
-    return lines
+    return spark.read.parquet(path) if is_table else read_lines(spark, path)
+
+
+def _model_settings(assignments: Sequence[tuple[str, object]]) -> dict[str, dict[str, object]]:
+    settings = {}
+    for name, value in assignments:
+        model, _, setting = name.partition(".")
+        settings.setdefault(model, {})[setting] = value
+    return settings
 
 
 def _study(options: argparse.Namespace) -> None:
     """Prepare CSV exports, then train, test, record and save the classifiers."""
     started = time.perf_counter()
-    preparation = replace(EXPORT_PREPARATION, scale_on=options.scale_on)
-    algorithms = [algorithm for algorithm in ALGORITHMS if algorithm.key in options.models]
+    preparation = replace(
+        EXPORT_PREPARATION, features=options.features, label=options.label, scale_on=options.scale_on
+    )
+    algorithms = configured_algorithms(_model_settings(options.set))
+    run_chosen = partial(
+        run_study,
+        key=preparation.splits.key,
+        out_dir=options.output,
+        algorithms=[algorithm for algorithm in algorithms if algorithm.key in options.models],
+        held_out=options.held_out,
+        max_train_rows=options.max_train_rows,
+    )
     for num_vms in options.num_vms or [1]:
         sizing = {"spark.executor.instances": str(num_vms)} if options.num_vms else {}
         with _session(options, sizing) as spark:
             store = SplitStore(spark, options.output)
-            prepare_csv(preparation, options.csv, partial(_export_lines, spark), store)
-            key = preparation.splits.key
-            runs = run_study(store, key, options.output, algorithms, num_vms, options.held_out)
+            prepare_named_csv(preparation, options.csv, partial(_export_lines, spark), store)
+            runs = run_chosen(store, num_vms=num_vms)
             stages = FeatureStages.standardizing(store.scaling())
             for run in runs:
                 save_model(spark, stages.bundle(run.model), options.output, run.algorithm.key)
@@ -139,9 +159,8 @@ def _results(options: argparse.Namespace) -> None:
 def _score(options: argparse.Namespace) -> None:
     """Score requests with the models that a study saved in the output folder."""
     with _session(options) as spark:
-        requests = spark.read.parquet(options.requests).select("request_id", *FEATURES)
-        distinct = requests.dropDuplicates(["request_id"])
-        score_with_saved_models(distinct, options.output, options.models).show()
+        requests = spark.read.parquet(options.requests)
+        score_with_saved_models(requests, options.output, options.models).show()
 
 
 def _intake(options: argparse.Namespace) -> None:

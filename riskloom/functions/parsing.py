@@ -1,7 +1,7 @@
 """Strict parsing of CSV and JSON text. A bad value becomes null and spoils nothing else."""
 
 import math
-from collections.abc import Iterable
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,13 +17,10 @@ _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _NOT_IN_A_NUMBER = "[^0123456789+.,eE -]"
 
-_END_MARK = "__reached_end__"
-_SYNTAX_ERROR = "__syntax_error__"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _SYNTAX_ERROR,
-}
+# A CSV field as in RFC 4180: in quotes, with quotes doubled, or free of quotes and commas.
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def evaluated_once(parsed: Column) -> Column:
@@ -40,6 +37,19 @@ def csv_fields(line: Column) -> Column:
     return F.transform(F.split(line, ","), lambda field: F.trim(field))
 
 
+def unquoted_fields(line: Column) -> Column:
+    """The fields of a line that is one RFC 4180 record, without their quotes; otherwise null."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inside).otherwise(field)
+
+    well_formed = line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.when(well_formed, F.transform(fields, unquoted))
+
+
 def csv_numbers(line: Column) -> Column:
     """The line's fields as doubles, null where a field is not a decimal number in ASCII digits.
 
@@ -70,32 +80,36 @@ def field_type(field: Column) -> Column:
     )
 
 
-def json_members(body: Column, names: Iterable[str]) -> Column:
-    """The named members of a JSON object as a struct of variants; see ``is_complete_object``.
+def json_members(body: Column, schema: StructType) -> Column:
+    """The members of a JSON object that ``schema`` declares, with a variant for each value."""
+    return F.from_json(body, _with_variants(schema), _STRICT_JSON)
 
-    Spark stops reading at the end of the first value and ignores what follows. A mark is
-    therefore put before the closing brace of the text, and is read only if that brace closes
-    the first object.
-    """
-    marked = F.regexp_replace(body, r"\}[ \t\r\n]*+\z", f', "{_END_MARK}": true}}')
-    members = ", ".join(f"{quoted(name)} variant" for name in names)
-    schema = f"{members}, {_END_MARK} boolean, {_SYNTAX_ERROR} string"
-    return F.from_json(marked, schema, _STRICT_JSON)
+
+def _with_variants(wanted: DataType) -> str:
+    if not isinstance(wanted, StructType):
+        return "variant"
+    members = (f"{quoted(field.name)}: {_with_variants(field.dataType)}" for field in wanted)
+    return f"struct<{', '.join(members)}>"
 
 
-def is_complete_object(members: Column) -> Column:
-    """True where the text behind ``json_members`` was one whole JSON object and nothing else."""
-    return members[_END_MARK].isNotNull() & members[_SYNTAX_ERROR].isNull()
+def is_complete_object(body: Column) -> Column:
+    """True where a text is one whole JSON object and nothing else.
+
+    Spark stops reading at the end of the first value and ignores what follows. A mark is therefore
+    put before the closing brace of the text, and is read only if that brace closes the first
+    object. Its name is new each time, so no text can hold it already.
+    """
+    mark, error = (f"{name}_{uuid.uuid4().hex}" for name in ("end", "error"))
+    marked = F.regexp_replace(body, r"\}[ \t\r\n]*+\z", f', "{mark}": true}}')
+    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": error}
+    parsed = F.from_json(marked, f"{mark} boolean, {error} string", options)
+    return F.exists(F.array(parsed), lambda found: found[mark].isNotNull() & found[error].isNull())
 
 
 def json_value(variant: Column, wanted: DataType) -> Column:
-    """A variant as the wanted type, or null if it does not fit. Text and numbers never convert."""
+    """A member as the wanted type, or null if it does not fit. Text and numbers never convert."""
     if isinstance(wanted, StructType):
-        members = [
-            json_value(F.try_variant_get(variant, f"$['{field.name}']", "variant"), field.dataType)
-            for field in wanted
-        ]
-        return F.struct(*[member.alias(name) for member, name in zip(members, wanted.names)])
+        return F.struct(*[json_value(variant[f.name], f.dataType).alias(f.name) for f in wanted])
     found = F.schema_of_variant(variant)
     value = variant.try_cast(wanted)
     if isinstance(wanted, StringType):

@@ -3,12 +3,16 @@
 Labelled rows have a ``label`` of 0 or 1 and ``features`` as an array of doubles or a vector.
 """
 
+import inspect
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -32,6 +36,7 @@ _ROWS_PER_PARTITION = 250_000
 _PARTITION_STEP = 8
 _MAX_PARTITIONS = 100_000
 
+_NO_ROWS = "There are no rows to train on"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -75,22 +80,52 @@ def perceptron(
 class Algorithm:
     """A classifier with the short ``key`` used in paths and the ``title`` used in records.
 
-    ``build`` makes the estimator for a given number of features. A ``convex`` one finds the same
-    model however its rows are arranged.
+    ``make`` is one of the functions above, and ``changes`` are arguments that replace its defaults.
+    A ``convex`` algorithm finds the same model however its rows are arranged.
     """
 
     key: str
     title: str
-    build: Callable[[int], Estimator]
+    make: Callable[..., Estimator]
     convex: bool = False
-
-
-FOREST = Algorithm("rf", "Random Forest", lambda _: random_forest())
-LOGISTIC = Algorithm("lr", "Logistic Regression", lambda _: logistic_regression(), convex=True)
-BOOSTING = Algorithm("gbt", "Gradient Boosting Trees", lambda _: gradient_boosting())
+    changes: Mapping[str, Any] = field(default_factory=dict)
+
+    @property
+    def settings(self) -> dict[str, Any]:
+        """Every setting with the value that it has here."""
+        parameters = inspect.signature(self.make).parameters.values()
+        defaults = {each.name: each.default for each in parameters if each.default is not each.empty}
+        return {**defaults, **self.changes}
+
+    def configured(self, **changes: Any) -> "Algorithm":
+        """The same algorithm with some settings changed."""
+        if unknown := sorted(changes.keys() - self.settings.keys()):
+            raise ValueError(f"'{self.key}' has the settings {list(self.settings)}, not {unknown}")
+        return replace(self, changes={**self.changes, **changes})
+
+    def build(self, n_features: int) -> Estimator:
+        """The estimator for rows with this many features."""
+        needs_width = "n_features" in inspect.signature(self.make).parameters
+        return self.make(n_features, **self.changes) if needs_width else self.make(**self.changes)
+
+
+FOREST = Algorithm("rf", "Random Forest", random_forest)
+LOGISTIC = Algorithm("lr", "Logistic Regression", logistic_regression, convex=True)
+BOOSTING = Algorithm("gbt", "Gradient Boosting Trees", gradient_boosting)
 PERCEPTRON = Algorithm("mlp", "Multi-Layer Perceptron (DNN)", perceptron)
 ALGORITHMS = (FOREST, LOGISTIC, BOOSTING, PERCEPTRON)
 
+# Changed settings by the key of their algorithm, such as {"lr": {"strength": 0.01}}.
+ModelSettings = Mapping[str, Mapping[str, Any]]
+
+
+def configured_algorithms(settings: ModelSettings | None = None) -> list[Algorithm]:
+    """The four algorithms. Settings that are left out keep their defaults."""
+    settings, keys = settings or {}, [algorithm.key for algorithm in ALGORITHMS]
+    if unknown := sorted(settings.keys() - keys):
+        raise ValueError(f"The algorithms are {keys}, not {unknown}")
+    return [algorithm.configured(**settings.get(algorithm.key, {})) for algorithm in ALGORITHMS]
+
 
 def architecture(estimator: Estimator) -> str | None:
     """A perceptron's layer sizes, such as ``21->32->16->2``; None for other classifiers."""
@@ -117,7 +152,7 @@ def training_set(rows: DataFrame, key: str, n_rows: int | None = None) -> Iterat
     """
     n_rows = rows.count() if n_rows is None else n_rows
     if n_rows == 0:
-        raise ValueError("There are no rows to train on")
+        raise ValueError(_NO_ROWS)
     steps = math.ceil(n_rows / (_PARTITION_STEP * _ROWS_PER_PARTITION))
     partitions = min(steps * _PARTITION_STEP, _MAX_PARTITIONS)
     arranged = rows.repartition(partitions, key).sortWithinPartitions(key)
@@ -132,13 +167,35 @@ def has_both_classes(rows: DataFrame) -> bool:
     return lowest != highest
 
 
-def fit(estimator: Estimator, rows: DataFrame) -> Model:
-    """Fit a classifier on labelled rows. Trees and networks should get a ``training_set``."""
+def balancing_weights(rows: DataFrame) -> tuple[float, float] | None:
+    """Weights for labels 0 and 1 that give each class half of the total; None if one is absent."""
+    counts = rows.agg(*[F.count_if(F.col("label") == label) for label in (0, 1)]).first()
+    return tuple(sum(counts) / (2 * count) for count in counts) if all(counts) else None
+
+
+def fit(
+    estimator: Estimator, rows: DataFrame, class_weights: tuple[float, float] | None = None
+) -> Model:
+    """Fit a classifier on labelled rows. Trees and networks should get a ``training_set``.
+
+    ``class_weights`` are those of the rows labelled 0 and 1. The perceptron cannot take any.
+    """
     labelled = as_vectors(rows.select("label", "features"))
+    if class_weights:
+        if not estimator.hasParam("weightCol"):
+            raise ValueError(f"{type(estimator).__name__} cannot weigh its rows")
+        weight = F.when(F.col("label") == 1, class_weights[1]).otherwise(class_weights[0])
+        labelled = labelled.withColumn("weight", weight)
+        estimator = estimator.copy().setWeightCol("weight")
     if isinstance(estimator, RandomForestClassifier):
         # Untold, the forest scans for the greatest label and fails if that is 0.
         labelled = labelled.withMetadata("label", _TWO_CLASSES)
-    return _without_summary(estimator.fit(labelled))
+    try:
+        return _without_summary(estimator.fit(labelled))
+    except (IllegalArgumentException, Py4JJavaError) as error:
+        if labelled.isEmpty():
+            raise ValueError(_NO_ROWS) from error
+        raise
 
 
 def _without_summary(model: Model) -> Model:

@@ -1,78 +1,96 @@
-"""Indexing and one-hot encoding of categorical columns."""
+"""Indexing and one-hot encoding of categorical columns, however many categories they have."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from riskloom.functions.numeric import finite_or_null
-from riskloom.functions.sql_text import literal, quoted
-from riskloom.runtime import collect_bounded
-
-# Every category widens every encoded row by one number, so more than this is taken for a mistake.
-MAX_CATEGORIES = 100_000
+from riskloom.functions.sql_text import quoted
+from riskloom.operators.joins import lookup
+from riskloom.operators.ordering import numbered
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """Each column's categories, in the order of their indices."""
+    """A table with the ``index`` of every category, and the number of categories by column.
+
+    A category is the ``text`` or ``number`` that a ``column`` holds. The table is joined to the
+    rows that are encoded, and never comes to the driver.
+    """
 
-    categories: dict[str, list[float] | list[str]]
+    categories: DataFrame
+    sizes: dict[str, int]
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES
-    ) -> "Encoding":
+    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Encoding":
         """Learn the categories of text and numeric columns in one scan.
 
         The most frequent comes first and ties go by ascending value. Text is taken exactly as it
         is; null, NaN and infinities are not categories.
         """
-        cells = [
-            _cell(slot, F.col(quoted(field.name)), isinstance(field.dataType, StringType))
-            for slot, field in enumerate(rows.select(*map(quoted, columns)).schema)
-        ]
         counts = (
-            rows.select(F.inline(F.array(*cells)))
+            rows.select(F.inline(F.array(*[_cell(rows, name) for name in columns])))
             .dropna(how="all", subset=["text", "number"])
-            .groupBy("slot", "text", "number")
-            .agg(F.count("*").alias("n"))
-            .orderBy(F.desc("n"), "text", "number")
+            .groupBy("column", "text", "number")
+            .count()
         )
-        categories = {name: [] for name in columns}
-        for row in collect_bounded(counts, max_categories, "categories to encode"):
-            categories[columns[row.slot]].append(row.number if row.text is None else row.text)
-        return cls(categories)
-
-    def index(self, column: str) -> Column:
-        """The category's index from 0. Missing and unseen values share the next free index."""
-        known = self.categories[column]
-        if not known:
-            return F.lit(0)
-        position = f"array_position(array({', '.join(map(literal, known))}), {quoted(column)})"
-        return F.expr(f"CAST(coalesce(nullif({position}, 0) - 1, {len(known)}) AS INT)")
+        categories = numbered(counts, "column", [F.desc("count"), "text", "number"], "index")
+        sizes = dict(categories.groupBy("column").count().collect())
+        return cls(categories.drop("count"), {name: sizes.get(name, 0) for name in columns})
+
+    def indexed(self, rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
+        """Add, under its new name, each column's category index from 0.
+
+        Missing and unseen values share the next free index.
+        """
+        for column, name in names.items():
+            kind, value = _category(rows, column)
+            known = self.categories.where(F.col("column") == column)
+            table = known.select(F.col(kind).alias("_category"), F.col("index").alias("_index"))
+            found = lookup(rows.withColumn("_category", value), table, ["_category"], "left")
+            index = F.coalesce("_index", F.lit(self.sizes[column])).cast("int")
+            rows = found.withColumn(name, index).drop("_category", "_index")
+        return rows
 
     def one_hot(self, column: str, index: Column) -> Column:
         """An array with one number per category: 1 at ``index`` and 0 elsewhere."""
-        width = len(self.categories[column])
+        width = self.sizes[column]
         zero = F.lit(0.0)
         padded = F.concat(F.array_repeat(zero, index), F.lit([1.0]), F.array_repeat(zero, width))
         return F.slice(padded, 1, width)
 
-    def expressions(self) -> dict[str, str]:
-        """SQL for one 0/1 column per category, named ``<column>_is_<index>``."""
-        return {
-            f"{name}_is_{index}": f"CAST({quoted(name)} <=> {literal(value)} AS DOUBLE)"
-            for name, known in self.categories.items()
-            for index, value in enumerate(known)
-        }
-
-
-def _cell(slot: int, value: Column, is_text: bool) -> Column:
-    text = value if is_text else F.lit(None).cast("string")
-    number = F.lit(None) if is_text else finite_or_null(value.cast("double"))
-    return F.struct(
-        F.lit(slot).alias("slot"), text.alias("text"), number.cast("double").alias("number")
-    )
+    def vectors(self, rows: DataFrame, amounts: Sequence[str] = ()) -> DataFrame:
+        """Replace the finite ``amounts`` and the encoded columns by a sparse vector ``features``.
+
+        A row stores only its amounts and one entry per column, whatever the vector's length.
+        """
+        filled = [column for column, size in self.sizes.items() if size]
+        indices = {column: f"_index_{slot}" for slot, column in enumerate(filled)}
+        blocks = [f"_block_{slot}" for slot in range(len(filled))]
+        rows = self.indexed(rows, indices)
+        for (column, index), block in zip(indices.items(), blocks):
+            # Told the number of indices, the encoder needs no scan. It gives the last one no slot.
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": self.sizes[column] + 1}}
+            rows = rows.withMetadata(index, nominal)
+            rows = OneHotEncoder(inputCol=index, outputCol=block).fit(rows).transform(rows)
+        assembler = VectorAssembler(inputCols=[*amounts, *blocks], outputCol="features")
+        return assembler.transform(rows).drop(*amounts, *self.sizes, *indices.values(), *blocks)
+
+
+def _category(rows: DataFrame, column: str) -> tuple[str, Column]:
+    """Whether a column's categories are kept as ``text`` or ``number``, and a row's category."""
+    value = F.col(quoted(column))
+    if isinstance(rows.select(value).schema[0].dataType, StringType):
+        return "text", value
+    return "number", finite_or_null(value.cast("double"))
+
+
+def _cell(rows: DataFrame, column: str) -> Column:
+    kind, value = _category(rows, column)
+    empty = {"text": F.lit(None).cast("string"), "number": F.lit(None).cast("double")}
+    fields = {"column": F.lit(column), **empty, kind: value}
+    return F.struct(*[field.alias(name) for name, field in fields.items()])

@@ -9,11 +9,12 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import finite_or_null
-from riskloom.runtime import task_count
+from riskloom.operators.joins import lookup
+from riskloom.runtime import checkpointed, task_count
 
 RANGE = "_range"
 _RANGES_PER_PARTITION = 4
@@ -36,6 +37,19 @@ def with_range(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame
     return ranged.select(*rows.columns, F.col(RANGE).cast("int").alias(RANGE))
 
 
+def with_search(rows: DataFrame, array: str, value: Column, depth: int, name: str) -> DataFrame:
+    """Add how many elements of a sorted ``array`` of under ``2 ** depth`` are at most ``value``.
+
+    The binary search is unrolled, so it stays in generated code and the array is never copied.
+    """
+    passed = F.col(name)
+    rows = rows.withColumn(name, F.lit(0))
+    for step in (2**power for power in reversed(range(depth))):
+        reaches = F.get(array, passed + (step - 1)) <= value
+        rows = rows.withColumn(name, F.when(reaches, passed + step).otherwise(passed))
+    return rows
+
+
 def up_to_here(window: WindowSpec) -> WindowSpec:
     """The frame from the start of an ordered window through the current row."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -92,6 +106,18 @@ def middle_values(levels: DataFrame, by: Sequence[str], value: str, count: str)
     )
 
 
+def numbered(rows: DataFrame, group: str, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's place, from 0, in its non-null ``group``. The ``order`` must have no ties."""
+    places = {"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    # Places depend on how the sort is cut, so both of their uses must see one computation.
+    placed = checkpointed(rows.orderBy(group, *order).withColumns(places))
+    pieces = placed.groupBy(group, "_task").agg(F.count("*").alias("n"), F.min("_place").alias("at"))
+    before = F.sum("n").over(up_to_here(Window.partitionBy(group).orderBy("_task"))) - F.col("n")
+    shifts = pieces.select(group, "_task", (before - F.col("at")).alias("_shift"))
+    shifted = lookup(placed, checkpointed(shifts), [group, "_task"])
+    return checkpointed(shifted.select(*rows.columns, F.expr("_place + _shift").alias(name)))
+
+
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the greatest ``order`` columns for each key.
 

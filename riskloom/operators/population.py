@@ -65,17 +65,16 @@ def feature_drift(rows: DataFrame, features: Sequence[str], period: str) -> Data
     """The total variation ``distance`` of each feature's answers from the first period's.
 
     Shares gained equal shares lost, so summing the gains of the answers seen in a period gives
-    the distance without listing the answers that have disappeared.
+    the distance without listing the answers that have disappeared. The rows are read once, and
+    everything else follows from the counts of their answers.
     """
-    dated = rows.where(F.col(period).isNotNull())
-    sizes = dated.groupBy(period).agg(F.count("*").alias("n_rows"))
     shares = (
-        answers(dated, features, [period])
+        answers(rows.where(F.col(period).isNotNull()), features, [period])
         .groupBy(period, "slot", "answer")
         .count()
-        .join(sizes, period)
+        .withColumn("base_period", F.min(period).over(Window.partitionBy("slot")))
+        .withColumn("n_rows", F.sum("count").over(Window.partitionBy("slot", period)))
         .withColumn("share", F.col("count") / F.col("n_rows"))
-        .withColumn("base_period", dated.agg(F.min(period)).scalar())
     )
     is_base = F.col(period) == F.col("base_period")
     base_share = F.max(F.when(is_base, F.col("share")).otherwise(0.0))

@@ -19,6 +19,9 @@ from riskloom.operators.ordering import range_cuts, running_totals
 from riskloom.operators.splitting import SPLITS
 from riskloom.runtime import checkpointed, small_frame
 
+_HUGE = 1e140
+_SHRINKAGE = 2.0**560
+
 
 def preview(rows: DataFrame, count: int = 5, key: str | None = None) -> DataFrame:
     """A few rows to look at: any, or those with the smallest ``key``."""
@@ -55,12 +58,18 @@ def slot_moments(rows: DataFrame, features: Sequence[str], by: Sequence[str] = (
 
 
 def _moments() -> list[Column]:
-    low, high = F.min("value"), F.max("value")
+    value, low, high = F.col("value"), F.min("value"), F.max("value")
+    # Squares of huge values overflow, so their moments are taken on a smaller scale as well.
+    # Beside a huge value, those forty orders of magnitude below it are as good as zero.
+    is_huge = F.greatest(-low, high) > _HUGE
+    shrunk = F.when(F.abs(value) > _HUGE / 1e40, value / _SHRINKAGE).otherwise(0.0)
+    mean = F.when(is_finite(F.avg(value)), F.avg(value)).when(is_huge, F.avg(shrunk) * _SHRINKAGE)
+    std = F.when(is_huge, F.stddev_samp(shrunk) * _SHRINKAGE).otherwise(F.stddev_samp(value))
     return [
-        F.count("value").alias("n_rows"),
-        F.avg("value").alias("mean"),
+        F.count(value).alias("n_rows"),
+        mean.alias("mean"),
         # Rounding can leave a constant with a tiny deviation, so its range decides.
-        F.when(low == high, 0.0).otherwise(F.stddev_samp("value")).alias("std"),
+        F.when(low == high, 0.0).otherwise(std).alias("std"),
         low.alias("min_value"),
         high.alias("max_value"),
     ]

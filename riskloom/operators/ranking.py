@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import is_binary
 from riskloom.operators.joins import group_key, lookup
-from riskloom.operators.ordering import RANGE, range_cuts, running_totals, up_to_here, with_range
+from riskloom.operators.ordering import (
+    RANGE,
+    range_cuts,
+    running_totals,
+    up_to_here,
+    with_range,
+    with_search,
+)
 from riskloom.runtime import checkpointed
 
 # Products of row counts are exact in this type, unlike in bigint or double.
@@ -65,13 +72,8 @@ def binned_auc(
         .groupBy("_group")
         .agg(F.percentile_approx(score, fractions, 20 * parts).alias("_cuts"))
     )
-    rows = lookup(rows, checkpointed(quantiles), ["_group"], "left").withColumn("_passed", F.lit(0))
-
-    # A binary search, unrolled, for the number of cuts at or below the score.
-    passed = F.col("_passed")
-    for step in (2**power for power in reversed(range(depth))):
-        reaches = F.get("_cuts", passed + (step - 1)) <= F.col(score)
-        rows = rows.withColumn("_passed", F.when(reaches, passed + step).otherwise(passed))
+    rows = lookup(rows, checkpointed(quantiles), ["_group"], "left")
+    rows, passed = with_search(rows, "_cuts", F.col(score), depth, "_passed"), F.col("_passed")
     on_cut = F.get("_cuts", passed - 1).eqNullSafe(F.col(score)).cast("int")
 
     per_range = rows.groupBy(*by, (2 * passed - on_cut).alias(RANGE)).agg(
@@ -182,23 +184,27 @@ def gains(
 ) -> DataFrame:
     """What following up only the highest-scoring ``pct`` percent of each group would find.
 
-    Rows that tie with the last one inside the share are followed up too. ``lift`` is the
-    precision there as a multiple of the prevalence.
+    ``n_flagged`` is that share rounded down. Rows that tie at the ``threshold`` draw lots for the
+    remaining places, so ``n_found`` is an expected number. ``lift`` is the precision among the
+    flagged as a multiple of the prevalence.
     """
-    flagged, total = F.col("tp") + F.col("fp"), F.col("n_positive") + F.col("n_negative")
+    flagged, found = F.col("n_flagged"), F.col("n_found")
+    tied, total = F.col("pos") + F.col("neg"), F.col("n_positive") + F.col("n_negative")
+    above = F.col("tp") + F.col("fp") - tied
     return (
         _curve(scored, by, score)
         .withColumn("pct", F.explode(F.lit(list(percents))))
-        .withColumn("quota", F.col("pct") * total)
-        .where(F.expr("100 * (tp + fp - pos - neg) < quota AND quota <= 100 * (tp + fp)"))
+        .withColumn("n_flagged", F.expr("pct * (n_positive + n_negative) DIV 100"))
+        .where((F.greatest(flagged, F.lit(1)) - above).between(1, tied))
+        .withColumn("n_found", F.col("tp") - F.col("pos") + F.col("pos") / tied * (flagged - above))
         .select(
             *by,
             "pct",
-            "threshold",
-            flagged.alias("n_flagged"),
-            F.col("tp").alias("n_found"),
-            F.try_divide("tp", "n_positive").alias("sensitivity"),
-            F.try_divide(F.col("tp") / flagged, F.col("n_positive") / total).alias("lift"),
+            F.when(flagged > 0, F.col("threshold")).alias("threshold"),
+            flagged,
+            found,
+            F.try_divide(found, "n_positive").alias("sensitivity"),
+            F.try_divide(found, F.col("n_positive") / total * flagged).alias("lift"),
         )
     )
 

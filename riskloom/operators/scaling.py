@@ -26,7 +26,7 @@ class Scaling:
         if not moments:
             return cls(list(columns), [0.0] * len(columns), [0.0] * len(columns), 0)
         for name, row in zip(columns, moments):
-            if row.mean is None or not math.isfinite(row.mean + row.std):
+            if row.mean is None or not (math.isfinite(row.mean) and math.isfinite(row.std)):
                 raise ValueError(f"Column '{name}' has no finite mean and deviation")
         means, deviations = [row.mean for row in moments], [row.std for row in moments]
         return cls(list(columns), means, deviations, moments[0].n_rows)

@@ -102,12 +102,22 @@ def consecutive_batches(rows: DataFrame, arrival: str, count: int) -> list[DataF
 
     The cuts reach the scan, so a table stored in order of arrival is read about once in all.
     """
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        return [rows]
     batches = []
-    for step in range(1, count):
-        cut = F.lit(str(first + (last - first) * step // count)).cast(rows.schema[arrival].dataType)
+    for cut in _arrival_cuts(rows, arrival, count):
         batches.append(rows.where((F.col(arrival) < cut) | F.col(arrival).isNull()))
         rows = rows.where(F.col(arrival) >= cut)
     return [*batches, rows]
+
+
+def batch_number(rows: DataFrame, arrival: str, count: int) -> Column:
+    """The place, from 0, of each row's batch among the ``consecutive_batches``."""
+    cuts = _arrival_cuts(rows, arrival, count)
+    return sum((F.when(F.col(arrival) >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+
+
+def _arrival_cuts(rows: DataFrame, arrival: str, count: int) -> list[Column]:
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None:
+        return []
+    cuts = (first + (last - first) * step // count for step in range(1, count))
+    return [F.lit(str(cut)).cast(rows.schema[arrival].dataType) for cut in cuts]

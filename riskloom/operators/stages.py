@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.sql_text import quoted, unfused
 from riskloom.functions.vectors import feature_array
-from riskloom.operators.encoding import Encoding
 from riskloom.operators.imputation import Filling
 from riskloom.operators.reduction import Components
 from riskloom.operators.scaling import Scaling
@@ -69,22 +68,17 @@ def fit_stages(
     rows: DataFrame,
     features: Sequence[str],
     fill: Mapping[str, str] | None = None,
-    one_hot: Sequence[str] = (),
     components: int | None = None,
 ) -> FeatureStages:
     """Fit a chain on ``rows``, each step on the output of the one before.
 
-    The order is: ``fill`` missing values by the given strategies, replace the ``one_hot`` columns
-    by indicators, standardize, and project onto the leading principal ``components``. Only
-    standardization is always done; without ``fill`` the features must be finite.
+    The order is: ``fill`` missing values by the given strategies, standardize, and project onto the
+    leading principal ``components``. Only standardization is always done; without ``fill`` the
+    features must be finite. Categories are a table rather than a step; see ``encoding``.
     """
     stages = FeatureStages(tuple(features))
     if fill:
         stages = stages.then(Filling.fit(rows, fill).expressions())
-    if one_hot:
-        indicators = Encoding.fit(stages.apply(rows), one_hot).expressions()
-        amounts = [name for name in stages.columns if name not in one_hot]
-        stages = stages.then(indicators, [*amounts, *indicators])
     unscaled = stages.apply(rows)
     scaling = Scaling.fit(unscaled, stages.columns)
     stages = stages.then(scaling.expressions())

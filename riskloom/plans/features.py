@@ -60,11 +60,9 @@ def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index and one-hot encode the interview mode and coded answers by the train categories."""
     indices = {"interview_mode": "mode_index"} | {name: f"{name}_index" for name in CODED_FEATURES}
-    rows = responses(spark, data_dir)
+    rows = responses(spark, data_dir).select(RESPONSE_KEY, *indices)
     encoding = Encoding.fit(RESPONSE_SPLITS.part(rows, "train"), list(indices))
-    indexed = rows.select(
-        RESPONSE_KEY, *[encoding.index(name).alias(index) for name, index in indices.items()]
-    )
+    indexed = encoding.indexed(rows, indices).select(RESPONSE_KEY, *indices.values())
     blocks = [encoding.one_hot(name, F.col(index)) for name, index in indices.items()]
     return indexed.withColumn("encoded", F.concat(*blocks))
 

@@ -13,17 +13,17 @@ from riskloom.plans.inputs import (
     responses,
     usable_responses,
 )
-from riskloom.questionnaire import FEATURES
+from riskloom.questionnaire import CSV_HEADER_MARK, FEATURES, LABEL
 from riskloom.runtime import output_folder
 from riskloom.sources.split_store import PeriodStore, SplitStore
 from riskloom.sources.tables import table_path
-from riskloom.study import prepare_csv, prepare_table
+from riskloom.study import ROW_KEY, Preparation, prepare_csv, prepare_table
 
 
 def export_splits(spark: SparkSession, data_dir: str, out_dir: str) -> SplitStore:
     """The prepared splits of the CSV exports, built now unless current ones exist."""
     store, path = SplitStore(spark, out_dir), table_path(data_dir, "survey_csv_lines")
-    prepare_csv(EXPORT_PREPARATION, path, spark.read.parquet, store)
+    prepare_csv(EXPORT_PREPARATION, path, spark.read.parquet, store, CSV_HEADER_MARK)
     return store
 
 
@@ -55,6 +55,16 @@ def prepare_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return export_splits(spark, data_dir, output_folder(spark, out_dir)).read()
 
 
+def prepare_keyless_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store standardized splits drawn from the label and answers alone, as if there were no key."""
+    store = SplitStore(spark, output_folder(spark, out_dir))
+    preparation = Preparation(FEATURES, LABEL, scale_on="all")
+    prepare_table(preparation, table_path(data_dir, "survey_responses"), store)
+    return store.read().drop(ROW_KEY)
+
+
 def read_validation_split(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

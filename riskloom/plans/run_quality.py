@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.outcomes import has_outcome
-from riskloom.operators import confusion, evaluation, ranking
+from riskloom.operators import confusion, evaluation, ranking, recalibration
 from riskloom.operators.joins import lookup
 from riskloom.operators.ordering import range_cuts
 from riskloom.plans.inputs import RESPONSE_KEY, responses, scored_rows
@@ -84,6 +84,13 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration(scored_rows(spark, data_dir, "test"), RUN)
 
 
+def recalibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct each run's test probabilities to the rates observed on its validation split."""
+    val, test = (scored_rows(spark, data_dir, split) for split in ("val", "test"))
+    steps = recalibration.isotonic_steps(val, RUN)
+    return recalibration.recalibrate(test.select(*RUN, RESPONSE_KEY, "probability"), steps, RUN)
+
+
 def metrics_record(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Make the full test metrics record of every listed run and write it under ``metrics``."""
     runs = read_table(spark, data_dir, "model_runs").select(

@@ -1,9 +1,11 @@
-"""Jobs that train classifiers and measure them on held-out rows."""
+"""Jobs that train one classifier and measure it on held-out rows.
+
+Beside its model's own settings, each ``train_*`` job takes the options ``num_vms`` and
+``max_train_rows`` of ``study.run_study``.
+"""
 
 import logging
-import time
-from collections.abc import Sequence
-from functools import reduce
+from typing import Any
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,9 @@ from riskloom.operators.classifiers import (
     training_set,
 )
 from riskloom.operators.cleaning import select_features
+from riskloom.operators.encoding import Encoding
 from riskloom.operators.evaluation import evaluate
+from riskloom.operators.imputation import Filling
 from riskloom.operators.reduction import chi_square_ranking
 from riskloom.operators.stages import FeatureStages, fit_stages
 from riskloom.plans.inputs import (
@@ -33,93 +37,76 @@ from riskloom.plans.inputs import (
     responses,
     usable_responses,
 )
-from riskloom.plans.preparation import export_splits, response_splits
+from riskloom.plans.preparation import response_splits
 from riskloom.questionnaire import CODED_FEATURES, FEATURES, LABEL
-from riskloom.runtime import cached, checkpointed, concurrently, output_folder, task_count
-from riskloom.study import run_study, study_records
+from riskloom.runtime import (
+    cached,
+    checkpointed,
+    concurrently,
+    machine_count,
+    output_folder,
+    task_count,
+    timed,
+)
+from riskloom.study import full_record, run_study
 
 log = logging.getLogger(__name__)
 
 
 def _train(
-    algorithm: Algorithm, spark: SparkSession, data_dir: str, out_dir: str | None, num_vms: int
+    algorithm: Algorithm,
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    num_vms: int = 1,
+    max_train_rows: int | None = None,
+    **settings: Any,
 ) -> DataFrame:
+    algorithms = [algorithm.configured(**settings)]
     out_dir = output_folder(spark, out_dir)
     store = response_splits(spark, data_dir, out_dir)
-    (run,) = run_study(store, RESPONSE_KEY, out_dir, [algorithm], num_vms)
-    return run.scored
+    runs = run_study(store, RESPONSE_KEY, out_dir, algorithms, num_vms, "test", max_train_rows)
+    return runs[0].scored
 
 
 def train_random_forest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, num_vms: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
-    """Train the random forest, store its metrics record and return the scored test split."""
-    return _train(FOREST, spark, data_dir, out_dir, num_vms)
-
+    """Train the random forest, store its metrics record and return the scored test split.
 
-def train_logistic_regression(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, num_vms: int = 1
-) -> DataFrame:
-    """Train logistic regression, store its metrics record and return the scored test split."""
-    return _train(LOGISTIC, spark, data_dir, out_dir, num_vms)
+    Its own options are ``num_trees``, ``max_depth`` and ``seed``.
+    """
+    return _train(FOREST, spark, data_dir, out_dir, **options)
 
 
-def train_gradient_boosting(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, num_vms: int = 1
+def train_logistic_regression(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
-    """Train the boosted trees, store their metrics record and return the scored test split."""
-    return _train(BOOSTING, spark, data_dir, out_dir, num_vms)
-
+    """Train logistic regression, store its metrics record and return the scored test split.
 
-def train_perceptron(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, num_vms: int = 1
-) -> DataFrame:
-    """Train the perceptron, store its metrics record and return the scored test split."""
-    return _train(PERCEPTRON, spark, data_dir, out_dir, num_vms)
+    Its own options are the L2 ``strength`` and ``max_iter``.
+    """
+    return _train(LOGISTIC, spark, data_dir, out_dir, **options)
 
 
-def model_suite(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, num_vms: int = 1
+def train_gradient_boosting(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
-    """Run the whole study on the CSV exports and return the four classifiers' test quality.
+    """Train the boosted trees, store their metrics record and return the scored test split.
 
-    Run again with the same ``out_dir``, it reuses the splits and keeps the records of other VM
-    counts. Training and scoring times are in the records under ``metrics``.
+    Their own options are ``num_trees``, ``max_depth``, ``step`` and ``seed``.
     """
-    started = time.perf_counter()
-    out_dir = output_folder(spark, out_dir)
-    runs = run_study(export_splits(spark, data_dir, out_dir), "line_id", out_dir, num_vms=num_vms)
-    log.info("The study took %.1f s; its results are in %s", time.perf_counter() - started, out_dir)
-    records = study_records(runs).drop("train_time", "pred_time")
-    setup = ["algorithm", "num_vms", "network_architecture"]
-    return records.select(
-        *setup,
-        F.expr("tp + tn + fp + fn").alias("n_test"),
-        F.expr("tp + fn").alias("n_positive"),
-        *records.drop(*setup).columns,
-    )
+    return _train(BOOSTING, spark, data_dir, out_dir, **options)
 
 
-def cluster_size_benchmark(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, sizes: Sequence[int] = (1, 2)
+def train_perceptron(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
-    """Run the study at several cluster sizes and record the times and quality at each.
+    """Train the perceptron, store its metrics record and return the scored test split.
 
-    The session's cluster stands for the largest size, and a smaller size gets its share of the
-    task slots. That shows what parallelism gains, but not what a network costs; the ``study``
-    command starts a separate application of each size for that. The records go to ``benchmark``,
-    apart from those of such real clusters.
+    Its own options are the ``hidden`` layer sizes, ``max_iter``, ``block_size`` and ``seed``.
     """
-    out_dir = output_folder(spark, out_dir)
-    store = export_splits(spark, data_dir, out_dir)
-    folder = f"{out_dir}/benchmark"
-
-    def at_size(num_vms: int) -> DataFrame:
-        slots = max(spark.sparkContext.defaultParallelism * num_vms // max(sizes), 1)
-        runs = run_study(store, "line_id", folder, num_vms=num_vms, task_slots=slots)
-        return study_records(runs).withColumn("task_slots", F.lit(slots))
-
-    return reduce(DataFrame.unionByName, map(at_size, sizes))
+    return _train(PERCEPTRON, spark, data_dir, out_dir, **options)
 
 
 def repeatable_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,22 +139,23 @@ def repeatable_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def held_out_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure logistic regression on the validation and the test split, without storing it.
+    """Give logistic regression's full metrics record for the validation and the test split.
 
-    Nothing is learned from either split, so the gap between the two rows is sampling noise.
+    Nothing is learned from either split, so the gap between the two rows is sampling noise. Both
+    are scored in one pass, whose time is ``pred_time``.
     """
     assigned = RESPONSE_SPLITS.assign(response_vectors(spark, data_dir))
     is_train = F.col("split") == "train"
-    model = fit(logistic_regression(), assigned.where(is_train))
-    scored = score(model, assigned.where(~is_train).select("split", "label", "features"))
-    return evaluate(checkpointed(scored.drop("probability")), by=["split"])
+    model, train_time = timed(lambda: fit(logistic_regression(), assigned.where(is_train)))
+    held_out = assigned.where(~is_train).select("split", "label", "features")
+    scored, pred_time = timed(lambda: checkpointed(score(model, held_out).drop("probability")))
+    figures, num_vms = evaluate(scored, by=["split"]), machine_count(spark)
+    return full_record(figures, LOGISTIC, len(FEATURES), num_vms, train_time, pred_time)
 
 
-def _logistic_test_scores(
-    stages: FeatureStages, train: DataFrame, rows: DataFrame, strength: float = 0.0
-) -> DataFrame:
+def _logistic_test_scores(stages: FeatureStages, train: DataFrame, rows: DataFrame) -> DataFrame:
     """Fit on ``train`` behind fitted stages, and score the test split of ``rows`` the same way."""
-    model = fit(logistic_regression(strength), stages.transform(train))
+    model = fit(logistic_regression(), stages.transform(train))
     return score(model, stages.transform(RESPONSE_SPLITS.part(rows, "test")))
 
 
@@ -192,10 +180,18 @@ def pca_logistic_regression(spark: SparkSession, data_dir: str, components: int
 
 
 def imputed_encoded_model(spark: SparkSession, data_dir: str, strength: float = 0.01) -> DataFrame:
-    """Score incomplete test responses too, by filling answers and one-hot encoding the codes."""
+    """Score incomplete test responses too, by filling answers and one-hot encoding the codes.
+
+    The vectors stay sparse. The model standardizes them itself, and with an unpenalized intercept
+    that gives the probabilities of centred columns.
+    """
     selected = select_features(responses(spark, data_dir), FEATURES, LABEL, [RESPONSE_KEY])
-    labelled = selected.where(is_binary(F.col("label")))
-    with cached(RESPONSE_SPLITS.part(labelled, "train")) as train:
-        stages = fit_stages(train, FEATURES, dict.fromkeys(FEATURES, "median"), CODED_FEATURES)
-        scored = _logistic_test_scores(stages, train, labelled, strength)
+    train, _, test = RESPONSE_SPLITS.parts(selected.where(is_binary(F.col("label"))))
+    amounts = [name for name in FEATURES if name not in CODED_FEATURES]
+    with cached(train):
+        filling = Filling.fit(train, dict.fromkeys(FEATURES, "median"))
+        filled = FeatureStages(FEATURES).then(filling.expressions()).apply
+        encoding = Encoding.fit(filled(train), CODED_FEATURES)
+        model = fit(logistic_regression(strength), encoding.vectors(filled(train), amounts))
+    scored = score(model, encoding.vectors(filled(test), amounts))
     return scored.select(RESPONSE_KEY, "label", "n_filled", "probability", "prediction")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import population
-from riskloom.plans.inputs import distinct_requests, responses
+from riskloom.plans.inputs import RESPONSE_SPLITS, distinct_requests, responses, usable_responses
 from riskloom.questionnaire import FEATURES, LABEL
 
 
@@ -29,7 +29,8 @@ def feature_drift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the requests' answers lie from the responses that the models learn from."""
-    learned = responses(spark, data_dir).select(F.lit(0).alias("origin"), *FEATURES)
+    train = RESPONSE_SPLITS.part(usable_responses(spark, data_dir), "train")
+    learned = train.select(F.lit(0).alias("origin"), *FEATURES)
     asked = distinct_requests(spark, data_dir).select(F.lit(1).alias("origin"), *FEATURES)
     drift = population.feature_drift(learned.union(asked), FEATURES, "origin")
     return drift.select("feature", F.col("n_rows").alias("n_requests"), "distance")

@@ -31,6 +31,11 @@ FEATURES = (
 CSV_COLUMNS = (LABEL, *FEATURES)
 CSV_HEADER_MARK = "Diabetes_binary"
 
+# The answers that the exports of earlier years have in common.
+ARCHIVE_FEATURES = tuple(
+    name for name in FEATURES if name not in ("cholcheck", "fruits", "veggies", "diffwalk")
+)
+
 # Answers that are codes for categories rather than amounts.
 CODED_FEATURES = ("genhlth", "age", "education", "income")
 

@@ -1,6 +1,6 @@
 """Helpers around the caller's Spark session: shared storage, caching and small results."""
 
-import tempfile
+import os
 import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -10,7 +10,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,7 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+LOCAL_FOLDER_VARIABLE = "RISKLOOM_LOCAL_FOLDER"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -29,15 +30,17 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a temporary folder. A cluster without it is an
-    error, because files on one machine's disk would vanish with that machine.
+    A cluster without the setting is an error, because files on one machine's disk would vanish
+    with that machine. A local session falls back on the folder that its owner has named in
+    ``RISKLOOM_LOCAL_FOLDER``, or else on one in its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="riskloom-")
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/riskloom"
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE, in_warehouse)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -75,20 +78,18 @@ def task_count(spark: SparkSession) -> int:
     return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
 
 
+def machine_count(spark: SparkSession) -> int:
+    """How many machines the application has just now, the driver's included."""
+    processes = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+    return 1 if is_local(spark) else len({process.host() for process in processes})
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give a scan of a few small files one partition per core. Larger scans are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
-def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Collect a summary that must be small, and fail rather than return a part of it."""
-    collected = rows.limit(limit + 1).collect()
-    if len(collected) > limit:
-        raise ValueError(f"Found more than {limit} {what}")
-    return collected
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few computed rows, passed through Arrow so no Python worker starts."""
     struct = StructType.fromDDL(schema)

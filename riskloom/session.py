@@ -21,11 +21,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM interprets larger methods, which is slower than not fusing their operators at all.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The keys of answered requests accumulate, so streaming state belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -1,11 +1,12 @@
 """Typed records from a table of raw CSV lines.
 
 The table has ``line_id``, ``file_name``, ``line_no`` and ``line_text``, and line 1 of each file
-is its header. Lines are cut at every comma and spaces around fields are ignored.
+is its header. Spaces around fields are ignored. Only ``parse_named`` knows quotes; the strict
+parsers cut a line at every comma.
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from riskloom.functions.parsing import (
     csv_numbers,
     evaluated_once,
     field_type,
+    unquoted_fields,
     without_infinities,
 )
 from riskloom.functions.sql_text import quoted
@@ -64,7 +66,7 @@ def parse_lines(
         .withColumn("reason", reason)
         .select(
             *lines.columns,
-            *[F.expr(f"get(_numbers, {at}) AS {quoted(name)}") for at, name in enumerate(columns)],
+            *_number_columns(columns),
             F.coalesce(bad_fields, F.lit(0)).alias("bad_fields"),
             "reason",
             field_no.cast("int").alias("field_no"),
@@ -72,6 +74,10 @@ def parse_lines(
     )
 
 
+def _number_columns(columns: Sequence[str]) -> list[Column]:
+    return [F.expr(f"get(_numbers, {at}) AS {quoted(name)}") for at, name in enumerate(columns)]
+
+
 def _field_state(field: Column, number: Column) -> Column:
     return F.when(number.isNotNull(), "ok").when(field == "", "missing").otherwise("not_numeric")
 
@@ -103,18 +109,6 @@ def _headers(lines: DataFrame) -> DataFrame:
     return first_lines.groupBy("file_name").agg(F.min_by("line_text", "line_id").alias("_header"))
 
 
-def require_header(lines: DataFrame, columns: Sequence[str]) -> None:
-    """Raise ``ValueError`` if a file's header does not name exactly ``columns``, in that order.
-
-    ``parse_lines`` goes by position, and would take such a file's answers for other questions.
-    Case, spaces and quotes are ignored.
-    """
-    names = F.lower(F.translate("_header", '" \ufeff', ""))
-    stray = _headers(lines).where(names != ",".join(columns).lower()).first()
-    if stray is not None:
-        raise ValueError(f"{stray.file_name} does not have the columns {', '.join(columns)}")
-
-
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Lines that have as many fields as their file's header without being a copy of it."""
     text = F.col("line_text")
@@ -156,15 +150,65 @@ def parse_by_header(lines: DataFrame, columns: Sequence[str], keep: Sequence[str
     Names match whatever their ASCII case, and the leftmost of several counts. A value is null if
     the file lacks the column or the field is not a finite decimal number.
     """
-    folded = F.translate("_header", string.ascii_uppercase, string.ascii_lowercase)
-    wanted = column_names([name.lower() for name in columns])
-    positions = F.transform(wanted, lambda name: F.array_position("_names", name).cast("int") - 1)
-    headers = (
-        _headers(lines)
-        .withColumn("_names", csv_fields(folded))
-        .select("file_name", "_header", positions.alias("_positions"))
-    )
+    headers = _headers(lines).withColumn("_positions", _positions(csv_fields, columns))
     values = [
         f"get(_numbers, _positions[{at}]) AS {quoted(name)}" for at, name in enumerate(columns)
     ]
     return _with_numbers(_data_lines(lines, headers)).selectExpr(*map(quoted, keep), *values)
+
+
+def _positions(cut: Callable[[Column], Column], columns: Sequence[str]) -> Column:
+    """Where ``_header`` first names each column, from 0 and in any ASCII case; otherwise -1."""
+
+    def folded(name: Column) -> Column:
+        return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)
+
+    names = F.transform(F.coalesce(cut(F.col("_header")), F.array()), folded)
+    return F.transform(
+        column_names(columns), lambda name: F.array_position(names, folded(name)).cast("int") - 1
+    )
+
+
+def parse_named(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Parse ordinary CSV lines, picking the numeric ``columns``, the label first, by header name.
+
+    Each line is one RFC 4180 record. Fields may be quoted and stand in any order among others.
+    ``reason`` is null for a line fit for training, or else the first of ``lacks_column``,
+    ``malformed``, ``field_count``, ``not_numeric`` and ``bad_label``.
+    """
+    layouts = _headers(lines).select(
+        "file_name",
+        _positions(unquoted_fields, columns).alias("_positions"),
+        F.size(unquoted_fields(F.col("_header"))).alias("_width"),
+    )
+    complete = layouts.where(F.array_min("_positions") >= 0)
+    data = lookup(spread(lines).where(F.col("line_no") != 1), complete, ["file_name"], "left")
+    fields, numbers = F.col("_fields"), F.col("_numbers")
+    # A comma inside a field is masked, so that the picked fields can be parsed as one line.
+    picked = [f"replace(get(_fields, _positions[{at}]), ',', '?')" for at in range(len(columns))]
+    line = F.expr(f"concat_ws(',', {', '.join(picked)})")
+    reason = (
+        F.when(F.col("_width").isNull(), "lacks_column")
+        .when(fields.isNull(), "malformed")
+        .when(F.size(fields) != F.col("_width"), "field_count")
+        .when(F.exists(numbers, lambda number: number.isNull()), "not_numeric")
+        .when(~is_binary(numbers[0]), "bad_label")
+    )
+    return (
+        data.withColumn("_fields", evaluated_once(unquoted_fields(F.col("line_text"))))
+        .withColumn("_numbers", evaluated_once(csv_numbers(line)))
+        .withColumn("_numbers", without_infinities(numbers))
+        .select(*lines.columns, *_number_columns(columns), reason.alias("reason"))
+    )
+
+
+def files_lacking(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each file that ``parse_named`` can take nothing from, with its ``missing`` columns."""
+    files = lines.select("file_name").distinct().join(_headers(lines), "file_name", "left")
+    absent = F.zip_with(
+        column_names(columns),
+        _positions(unquoted_fields, columns),
+        lambda name, position: F.when(position < 0, name),
+    )
+    report = files.select("file_name", F.array_compact(absent).alias("missing"))
+    return report.where(F.size("missing") > 0)

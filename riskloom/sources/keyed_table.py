@@ -1,14 +1,14 @@
 """A table of files with one row per key, for results that later runs update."""
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.operators.joins import lookup
 from riskloom.operators.ordering import latest
-from riskloom.runtime import task_count
 from riskloom.sources.filesystem import Folder
 
 # JSON keeps only milliseconds by default, which could change which of two rows is the later.
@@ -16,15 +16,20 @@ _FILE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+_UPDATE = "update_no"
+_FOLDERS_PER_MERGE = 8
 
 
 class KeyedTable:
-    """Rows sharded by their first ``key`` column; an update rewrites only the shards it touches.
+    """Updates are appended, and reading picks each ``key``'s row with the greatest ``order``.
 
-    An update writes new folders and then publishes a small version file that lists every shard's
-    current folder. Files in use are never changed, so a stop at any point leaves the previous
-    version intact. There must be one writer at a time. The first update fixes the columns and the
-    number of ``shards``, by default a quarter of the session's ``task_count``.
+    On a tie, and without an ``order``, the later update wins; a repeat thus changes nothing. Once
+    eight updates of similar size have gathered they are merged into one, so the number of folders
+    and the number of times that a row is rewritten grow only with the logarithm of the table.
+
+    An update writes a new folder and then publishes a small version file that lists the current
+    ones. Files in use are never changed, so a stop at any point leaves the previous version
+    intact. There must be one writer at a time, and the first update fixes the columns.
     """
 
     def __init__(
@@ -32,51 +37,50 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         key: Sequence[str],
+        order: Sequence[str] = (),
         file_format: str = "parquet",
-        shards: int | None = None,
     ) -> None:
         self._spark = spark
-        self._path = path.rstrip("/")
+        self._root = Folder(spark, path)
         self._key = list(key)
+        self._order = [*order, _UPDATE]
         self._format = file_format
-        self._shards = shards or max(task_count(spark) // 4, 1)
-        self._versions = Folder(spark, f"{self._path}/_versions")
-
-    def read(self) -> DataFrame:
-        """The current rows. Later updates do not affect the returned DataFrame."""
-        version = self._current_version()
-        if version is None:
-            raise FileNotFoundError(f"Nothing has been stored in {self._path} yet")
-        return self._read(version, version["folders"].values())
+        self._versions = Folder(spark, f"{self._root.path}/_versions")
 
-    def upsert(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-        """Merge ``rows`` in and return the stored rows of all shards that they touched.
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those whose key columns have the values of a row of ``among``.
 
-        Of the rows with one key, that with the greatest ``order`` columns stays. On a tie, and
-        without an ``order``, a new row replaces the stored one. A repeat thus changes nothing.
+        Later updates do not affect the returned DataFrame.
         """
-        version = self._current_version() or _empty_version(rows.schema, self._shards)
-        shard = F.pmod(F.xxhash64(self._key[0]), version["shards"]).cast("string")
-        incoming = _conformed(rows, StructType.fromJson(version["schema"]))
-        stored = self._read(version, _touched_folders(version, incoming, shard))
-        both = stored.withColumn("_new", F.lit(0)).union(incoming.withColumn("_new", F.lit(1)))
-        merged = latest(both, self._key, [*order, "_new"]).drop("_new").withColumn("shard", shard)
-        if version["shards"] > 1:
-            merged = merged.hint("rebalance", "shard")
-
+        version = self._current_version()
+        if version is None:
+            raise FileNotFoundError(f"Nothing has been stored in {self._root.path} yet")
+        rows = self._read(version, version["folders"])
+        if among is not None:
+            wanted = F.struct(*among.columns).alias("_wanted")
+            rows = lookup(rows.select("*", wanted), among.select(wanted).distinct(), ["_wanted"])
+        return latest(rows.drop("_wanted"), self._key, self._order).drop(_UPDATE)
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Append the winner of each key among ``rows``, and return those as stored."""
+        version = self._current_version() or {"number": 0, "folders": []}
         version["number"] += 1
-        update = f"update-{version['number']:08d}-{uuid.uuid4().hex[:8]}"
-        written = self._write(merged, update)
-        version["folders"] |= written
+        incoming = rows.withColumn(_UPDATE, F.lit(version["number"]))
+        schema = StructType.fromJson(version.setdefault("schema", incoming.schema.jsonValue()))
+        conformed = incoming.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+        appended = self._write(conformed, version)
+        folders = version["folders"]
+        folders.append(appended)
+        if count := _due_for_merging([folder["bytes"] for folder in folders]):
+            folders[-count:] = [self._write(self._read(version, folders[-count:]), version)]
         self._versions.publish_json(_version_file(version["number"]), version)
-        return self._read(version, written.values())
+        return self._read(version, [appended]).drop(_UPDATE)
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier or failed updates that a retention job may remove between updates."""
-        version = self._current_version() or {"folders": {}}
-        used = {folder.split("/")[0] for folder in version["folders"].values()}
-        names = Folder(self._spark, self._path).names()
-        return [f"{self._path}/{n}" for n in names if n.startswith("update-") and n not in used]
+        """Folders of merged or failed updates that a retention job may remove between updates."""
+        version = self._current_version() or {"folders": []}
+        unused = set(self._root.names()) - {folder["name"] for folder in version["folders"]}
+        return [f"{self._root.path}/{name}" for name in sorted(unused) if name.startswith("update-")]
 
     def _current_version(self) -> dict | None:
         """Versions are numbered without gaps, so a few probes find the last without a listing."""
@@ -88,35 +92,23 @@ class KeyedTable:
                 step //= 2
         return self._versions.read_json(_version_file(number))
 
-    def _write(self, rows: DataFrame, update: str) -> dict[str, str]:
-        """Write the rows of an update and return the folder of each of its shards."""
-        folder = Folder(self._spark, f"{self._path}/{update}")
-        rows.write.save(folder.path, self._format, partitionBy="shard", **_FILE_OPTIONS)
-        shards = [name for name in folder.names() if name.startswith("shard=")]
-        return {name.removeprefix("shard="): f"{update}/{name}" for name in shards}
+    def _write(self, rows: DataFrame, version: dict) -> dict:
+        name = f"update-{version['number']:08d}-{uuid.uuid4().hex[:8]}"
+        winners = latest(rows, self._key, self._order)
+        winners.write.save(f"{self._root.path}/{name}", self._format, **_FILE_OPTIONS)
+        return {"name": name, "bytes": self._root.size(name)}
 
-    def _read(self, version: dict, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self._path}/{folder}" for folder in folders]
+    def _read(self, version: dict, folders: Sequence[dict]) -> DataFrame:
+        paths = [f"{self._root.path}/{folder['name']}" for folder in folders]
         schema = StructType.fromJson(version["schema"])
         return self._spark.read.load(paths, self._format, schema, mode="FAILFAST", **_FILE_OPTIONS)
 
 
-def _empty_version(schema: StructType, shards: int) -> dict:
-    return {"number": 0, "schema": schema.jsonValue(), "shards": shards, "folders": {}}
-
-
 def _version_file(number: int) -> str:
     return f"{number:08d}.json"
 
 
-def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The rows in the table's own types, since a key of another type would hash differently."""
-    return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
-
-
-def _touched_folders(version: dict, rows: DataFrame, shard: Column) -> list[str]:
-    folders = version["folders"]
-    if not folders or version["shards"] == 1:
-        return list(folders.values())
-    touched = [row[0] for row in rows.select(shard).distinct().collect()]
-    return [folders[number] for number in touched if number in folders]
+def _due_for_merging(sizes: Sequence[int]) -> int:
+    """The most of the newest folders, if eight or more, of which none outweighs all the others."""
+    counts = range(len(sizes), _FOLDERS_PER_MERGE - 1, -1)
+    return next((count for count in counts if 2 * max(sizes[-count:]) <= sum(sizes[-count:])), 0)

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.functions.sql_text import quoted
 from riskloom.sources.filesystem import Folder
 
 
@@ -21,7 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder, partitioned or even empty, with exactly the columns of ``schema``."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -51,3 +52,22 @@ def files_fingerprint(spark: SparkSession, path: str) -> str:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
     return files.agg(F.concat_ws("-", F.count("*"), F.sum("length"), digest)).first()[0]
+
+
+def rows_fingerprint(rows: DataFrame) -> str:
+    """A digest of all values in all rows, whatever their order."""
+    # The hash passes over nulls, so it is told where they are.
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, rows.columns))
+    digest = F.sum(F.expr(f"xxhash64({cells})").cast("decimal(38, 0)"))
+    return rows.agg(F.concat_ws("-", F.count("*"), digest)).first()[0]
+
+
+def row_identity(path: str) -> Column:
+    """A key for the rows of the Parquet table at ``path``, from each row's file and place in it.
+
+    Unlike a generated id it is the same however the scan is cut, and in a retried task.
+    """
+    table_name = path.rstrip("/").rpartition("/")[2]
+    file = F.substring_index("_metadata.file_path", f"/{table_name}/", -1)
+    own_name = F.when(F.col("_metadata.file_name") != table_name, file)
+    return F.xxhash64(own_name, "_metadata.row_index")

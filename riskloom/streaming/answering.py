@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.functions.numeric import all_finite
 from riskloom.functions.sql_text import quoted
 from riskloom.operators.classifiers import score
-from riskloom.streaming.control import append_batch, start_stream
+from riskloom.streaming.control import STATE_ON_DISK, append_batch, start_stream
 
 
 def _figures(
@@ -41,8 +41,8 @@ def start_answering(
 
     Repeats are merged by an aggregate. Unlike a streaming ``dropDuplicates`` it combines before
     the shuffle, so a flood of copies of one request never meets in one task. A repeat may come at
-    any later time, so no watermark forgets a key. The state is a few numbers per request; on a
-    cluster keep it in RocksDB, as ``riskloom.session`` does.
+    any later time, so no watermark forgets a key. The state is a few numbers per request, and
+    lies on disk in RocksDB whatever the session's own setting.
     """
     batch_time = F.col("batch_time")
     merged = (
@@ -61,7 +61,7 @@ def start_answering(
         columns = [key, status.alias("status"), "probability", "prediction"]
         append_batch(changed.where("is_new").select(*columns), f"{folder}/answers", number)
 
-    return start_stream(merged, store, folder, interval)
+    return start_stream(merged, store, folder, interval, STATE_ON_DISK)
 
 
 def read_answers(spark: SparkSession, folder: str) -> DataFrame:

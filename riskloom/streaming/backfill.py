@@ -4,9 +4,8 @@ They build a stream's tables from its history. Afterwards the stream can go on f
 folder, below ``out_dir``, with new deliveries to its inbox.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.classifiers import fit, logistic_regression
 from riskloom.operators.stages import FeatureStages
@@ -42,13 +41,15 @@ def stream_score_requests(
     """Fit and save logistic regression, then answer each arriving request with it exactly once."""
     folder = f"{output_folder(spark, out_dir)}/answering"
     train = RESPONSE_SPLITS.part(response_vectors(spark, data_dir), "train")
-    fitted = fit(logistic_regression(), train)
-    save_model(spark, FeatureStages(FEATURES).bundle(fitted), folder, "lr")
 
-    model = load_model(folder, "lr")
-    job = partial(start_answering, model=model, key="request_id", features=FEATURES)
+    def answer(stream: DataFrame, folder: str) -> StreamingQuery:
+        fitted = fit(logistic_regression(), train)
+        save_model(spark, FeatureStages(FEATURES).bundle(fitted), folder, "lr")
+        return start_answering(stream, folder, load_model(folder, "lr"), "request_id", FEATURES)
+
     requests = read_table(spark, data_dir, "screening_requests")
-    replay(requests.select("request_id", "received_at", *FEATURES), "received_at", folder, job)
+    rows = requests.select("request_id", "received_at", *FEATURES)
+    replay(rows, "received_at", folder, answer, depends_on=[train])
     return read_answers(spark, folder)
 
 

@@ -1,14 +1,38 @@
 """Starting streaming queries, and feeding them from a stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from riskloom.operators.splitting import consecutive_batches
+from riskloom.operators.splitting import batch_number
 from riskloom.runtime import SHUFFLE_PARTITIONS_SETTING, task_count
 from riskloom.sources.filesystem import Folder
-from riskloom.sources.tables import write_table
+from riskloom.sources.tables import rows_fingerprint, write_table
+
+BATCH_BYTES_SETTING = "spark.riskloom.batchBytes"
+_BATCH_BYTES_PER_TASK = 64 * 2**20
+
+# For state that grows with the rows, and so must not lie on the executors' heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def arriving_files(spark: SparkSession, at_most: int | None = None) -> DataStreamReader:
+    """A reader of all files below a folder that takes a backlog in batches of bounded size.
+
+    The bound is ``spark.riskloom.batchBytes``, by default 64 MiB per task, or ``at_most`` bytes if
+    that is less. A larger file makes a batch of its own.
+    """
+    default = _BATCH_BYTES_PER_TASK * task_count(spark)
+    limit = int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
+    batch_bytes = min(limit, at_most or limit)
+    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
 
 
 def start_stream(
@@ -16,7 +40,7 @@ def start_stream(
     store: Callable[[DataFrame, int], object],
     folder: str,
     interval: str | None = None,
-    state_partitions: int | None = None,
+    settings: Mapping[str, str | int] | None = None,
 ) -> StreamingQuery:
     """Pass each batch's new or changed rows to ``store``, with progress in ``<folder>/checkpoint``.
 
@@ -26,12 +50,23 @@ def start_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
     # A query copies the session's settings as it starts, so the change reaches this one alone.
-    configured = spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
-    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, state_partitions or task_count(spark))
-    try:
+    with _changed(spark, {SHUFFLE_PARTITIONS_SETTING: task_count(spark), **(settings or {})}):
         return writer.start(checkpointLocation=f"{folder}/checkpoint")
+
+
+@contextmanager
+def _changed(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, configured)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def append_batch(rows: DataFrame, table: str, number: int) -> None:
@@ -44,33 +79,27 @@ def replay(
     arrival: str,
     folder: str,
     job: Callable[[DataFrame, str], StreamingQuery],
+    depends_on: Sequence[DataFrame] = (),
     deliveries: int = 3,
 ) -> None:
-    """Deliver all rows to ``<folder>/inbox`` in order of ``arrival`` and stream them through a job.
+    """Deliver all rows to ``<folder>/inbox``, cut by ``arrival``, and stream them through a job.
 
-    ``job`` is started from its checkpoint after each delivery and stops when it has caught up.
-    Complete deliveries are not made again, so an interrupted replay can simply be repeated.
-    A folder that holds the replay of a table of another size is refused.
+    A replay that was interrupted can simply be repeated, and goes on from its checkpoint. If any
+    value of the rows, or of a table that the job ``depends_on``, has changed since, the folder is
+    refused: its results would be those of the earlier data.
     """
     spark = rows.sparkSession
     inbox = Folder(spark, f"{folder}/inbox")
-    receipt = {"table_rows": rows.count(), "deliveries": deliveries}
-
-    def catch_up() -> None:
-        stream = spark.readStream.schema(rows.schema).parquet(f"{inbox.path}/delivery-*")
-        job(stream, folder).awaitTermination()
-
-    def is_delivered(number: int) -> bool:
-        found = inbox.read_json(f"_receipt-{number}.json")
-        if found not in (None, receipt):
-            raise ValueError(f"{folder} holds the replay of other rows; choose a new folder")
-        return found is not None
-
-    batches = enumerate(consecutive_batches(rows, arrival, deliveries), start=1)
-    pending = [(number, batch) for number, batch in batches if not is_delivered(number)]
-    for number, batch in pending:
-        write_table(batch, f"{inbox.path}/delivery-{number}")
-        inbox.publish_json(f"_receipt-{number}.json", receipt)
-        catch_up()
-    if not pending:
-        catch_up()
+    receipt = [rows_fingerprint(table) for table in (rows, *depends_on)]
+    earlier = inbox.read_json("_receipt.json")
+    if earlier is None and not Folder(spark, folder).contains("checkpoint"):
+        numbered = rows.withColumn("delivery", batch_number(rows, arrival, deliveries))
+        write_table(numbered, f"{inbox.path}/history", ["delivery"])
+        if inbox.size("history") == 0:
+            # The job creates its tables in its first batch, for which there has to be a file.
+            write_table(rows, f"{inbox.path}/history")
+        inbox.publish_json("_receipt.json", receipt)
+    elif earlier != receipt:
+        raise ValueError(f"{folder} holds the replay of other rows; choose a new folder")
+    reader = arriving_files(spark, at_most=inbox.size("history") // 2).schema(rows.schema)
+    job(reader.parquet(inbox.path), folder).awaitTermination()

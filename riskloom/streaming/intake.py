@@ -10,7 +10,7 @@ from riskloom.questionnaire import CSV_COLUMNS, CSV_HEADER_MARK, LABEL
 from riskloom.runtime import cached
 from riskloom.sources.csv_files import number_lines, with_origin
 from riskloom.sources.csv_lines import is_accepted, parse_lines, rejected_lines
-from riskloom.streaming.control import append_batch, start_stream
+from riskloom.streaming.control import append_batch, arriving_files, start_stream
 
 # Each batch of files numbers its lines within a span of ids of its own.
 _IDS_PER_BATCH = 2**40
@@ -29,13 +29,15 @@ def start_file_intake(
     def take_in(text: DataFrame, number: int) -> None:
         _sort_out(number_lines(text, after=number * _IDS_PER_BATCH), number, folder)
 
-    text = with_origin(spark.readStream.text(inbox, recursiveFileLookup=True))
+    text = with_origin(arriving_files(spark).text(inbox))
     return start_stream(text, take_in, folder, interval)
 
 
 def _sort_out(lines: DataFrame, number: int, folder: str) -> None:
     """Write one batch to a partition of its own in each table, where a repeat replaces it."""
-    with cached(parse_lines(lines, CSV_COLUMNS, CSV_HEADER_MARK)) as parsed:
+    rejected_text = F.when(~is_accepted(), F.col("line_text"))
+    parsed = parse_lines(lines, CSV_COLUMNS, CSV_HEADER_MARK).withColumn("line_text", rejected_text)
+    with cached(parsed):
         records = parsed.where(is_accepted()).select("line_id", "file_name", *CSV_COLUMNS)
         append_batch(records, f"{folder}/records", number)
         append_batch(rejected_lines(parsed), f"{folder}/quarantine", number)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.studies import RECENCY, SETUP, leaders
-from riskloom.runtime import cached
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.streaming.control import start_stream
 
@@ -17,15 +16,15 @@ def start_leaderboard(
 ) -> StreamingQuery:
     """Keep every setup's newest record in ``<folder>/setups`` and the best in ``/leaders``.
 
-    A worse rerun can cost a setup the lead, so leaders are found anew from the stored setups.
-    Both tables are sharded by study, and a batch reads and writes only the shards of its studies.
+    A worse rerun can cost a setup the lead, so leaders are found anew from the stored setups. A
+    batch shuffles and writes only the rows of its own studies.
     """
 
     def update(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
-        with cached(batch):
-            touched = KeyedTable(spark, f"{folder}/setups", SETUP).upsert(batch, RECENCY)
-        _leader_table(spark, folder).upsert(leaders(touched))
+        setups = KeyedTable(spark, f"{folder}/setups", SETUP, RECENCY)
+        touched = setups.upsert(batch).select("study_id")
+        _leader_table(spark, folder).upsert(leaders(setups.read(among=touched)))
 
     return start_stream(records.select(*RECORD_COLUMNS), update, folder, interval)
 

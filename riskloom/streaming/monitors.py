@@ -13,7 +13,7 @@ from riskloom.functions.vectors import slot_name
 from riskloom.operators.confusion import count_outcomes
 from riskloom.operators.profiling import slot_moments
 from riskloom.questionnaire import FEATURES, LABEL
-from riskloom.runtime import task_count
+from riskloom.runtime import SHUFFLE_PARTITIONS_SETTING, task_count
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.streaming.control import start_stream
 
@@ -39,15 +39,15 @@ class Monitor:
             self._table(changed.sparkSession, folder).upsert(changed)
 
         # Every state partition costs a file per batch, and these few keys need far fewer than rows.
-        partitions = max(task_count(stream.sparkSession) // 16, 2)
-        return start_stream(self.summarize(stream), store, folder, interval, partitions)
+        settings = {SHUFFLE_PARTITIONS_SETTING: max(task_count(stream.sparkSession) // 16, 2)}
+        return start_stream(self.summarize(stream), store, folder, interval, settings)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The summary as of the last stored batch."""
         return self._table(spark, folder).read()
 
     def _table(self, spark: SparkSession, folder: str) -> KeyedTable:
-        return KeyedTable(spark, f"{folder}/summary", self.key, shards=1)
+        return KeyedTable(spark, f"{folder}/summary", self.key)
 
 
 def classes_by_month(responses: DataFrame) -> DataFrame:

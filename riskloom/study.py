@@ -3,6 +3,7 @@
 These workflows take any labelled table. Everything they write goes below one output folder::
 
     parsed/     the typed lines of CSV input, each with the reason if it was dropped
+    lacking/    the CSV files whose header lacks a named column
     splits/     the prepared rows and their manifest
     scores/     each run's scored test rows
     metrics/    each run's JSON record
@@ -16,7 +17,7 @@ from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.ml import Model
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.classifiers import (
@@ -34,31 +35,40 @@ from riskloom.operators.scaling import Scaling
 from riskloom.operators.splitting import SplitRule
 from riskloom.operators.stages import FeatureStages
 from riskloom.runtime import small_frame, spread, timed
-from riskloom.sources.csv_lines import is_accepted, parse_lines
+from riskloom.sources.csv_lines import files_lacking, is_accepted, parse_lines, parse_named
 from riskloom.sources.metrics_json import write_metric_files
 from riskloom.sources.split_store import SplitStore
-from riskloom.sources.tables import files_fingerprint, write_table
+from riskloom.sources.tables import files_fingerprint, row_identity, write_table
 
 log = logging.getLogger(__name__)
 
+# The key that a table gets if it has no column of this name.
+ROW_KEY = "row_key"
+
 
 @dataclass(frozen=True)
 class Preparation:
     """How labelled rows become standardized splits.
 
     With ``scale_on="train"`` held-out rows have no influence on the scaling; with ``"all"`` it is
-    learned before splitting.
+    learned before splitting. By default ``splits`` needs no key column: every stored row is drawn
+    on its own, equal rows too, and the same files always give the same draw.
     """
 
     features: Sequence[str]
     label: str
-    splits: SplitRule
+    splits: SplitRule = SplitRule(ROW_KEY)
     scale_on: str = "train"
 
     def __post_init__(self) -> None:
         if self.scale_on not in ("train", "all"):
             raise ValueError(f"scale_on is 'train' or 'all', not {self.scale_on!r}")
 
+    @property
+    def columns(self) -> list[str]:
+        """The label and then the features."""
+        return [self.label, *self.features]
+
     def usable(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The key, ``keep`` columns, ``label`` and features of the rows fit for training."""
         return usable_rows(rows, self.features, self.label, [self.splits.key, *keep])
@@ -85,38 +95,75 @@ def prepare_table(preparation: Preparation, path: str, store: SplitStore) -> boo
     """Prepare the Parquet table at ``path`` unless the store is current; True if it was built."""
 
     def build(recipe: dict) -> None:
-        preparation.write(preparation.usable(store.spark.read.parquet(path)), store, recipe)
+        rows = store.spark.read.parquet(path)
+        if ROW_KEY not in rows.columns:
+            rows = rows.withColumn(ROW_KEY, row_identity(path))
+        preparation.write(preparation.usable(rows), store, recipe)
+        if log.isEnabledFor(logging.INFO):
+            log.info("Dropped %d unusable rows", rows.count() - sum(store.sizes().values()))
 
-    return _build_unless_current(preparation, path, store, build)
+    return _build_unless_current(preparation, path, "parquet", store, build)
 
 
 def prepare_csv(
+    preparation: Preparation,
+    path: str,
+    read: Callable[[str], DataFrame],
+    store: SplitStore,
+    header_mark: str | None = None,
+) -> bool:
+    """Prepare strict CSV exports unless the store is current; True if it was built.
+
+    ``read`` turns ``path`` into a table of lines, whose fields are exactly the label and the
+    features; see ``parse_lines``. What was read and what was dropped is logged.
+    """
+
+    def build(recipe: dict) -> None:
+        parsed = parse_lines(spread(read(path)), preparation.columns, header_mark)
+        _prepare_parsed(preparation, parsed, store, recipe)
+
+    return _build_unless_current(preparation, path, "strict csv", store, build)
+
+
+def prepare_named_csv(
     preparation: Preparation, path: str, read: Callable[[str], DataFrame], store: SplitStore
 ) -> bool:
-    """Prepare CSV exports unless the store is current; True if it was built.
+    """Do as ``prepare_csv`` for ordinary CSV files, each of which is read by its own header.
 
-    ``read`` turns ``path`` into a table of lines, whose fields are the label and the features.
-    What was read and what was dropped is logged.
+    Column order, quotes and further columns change nothing. Files that lack a column are reported.
     """
-    columns = [preparation.label, *preparation.features]
-    key = preparation.splits.key
 
     def build(recipe: dict) -> None:
-        parsed = parse_lines(spread(read(path)), columns).select(key, "reason", *columns)
-        # Parsing is the costly step. Its result is far smaller as Parquet than it would be cached.
-        parsed = write_table(parsed, f"{store.root}/parsed")
-        _report_intake(parsed, columns)
-        accepted = parsed.where(is_accepted())
-        usable = select_features(accepted, preparation.features, preparation.label, [key])
-        preparation.write(usable, store, recipe)
+        lines = read(path)
+        lacking = write_table(files_lacking(lines, preparation.columns), f"{store.root}/lacking")
+        if count := lacking.count():
+            log.warning("%d files lack a named column; see %s/lacking", count, store.root)
+        _prepare_parsed(preparation, parse_named(lines, preparation.columns), store, recipe)
+
+    return _build_unless_current(preparation, path, "named csv", store, build)
 
-    return _build_unless_current(preparation, path, store, build)
+
+def _prepare_parsed(
+    preparation: Preparation, parsed: DataFrame, store: SplitStore, recipe: dict
+) -> None:
+    key = preparation.splits.key
+    # Parsing is the costly step. Its result is far smaller as Parquet than it would be cached.
+    stored = write_table(parsed.select(key, "reason", *preparation.columns), f"{store.root}/parsed")
+    _report_intake(stored, preparation.columns)
+    accepted = stored.where(is_accepted())
+    usable = select_features(accepted, preparation.features, preparation.label, [key])
+    preparation.write(usable, store, recipe)
 
 
 def _build_unless_current(
-    preparation: Preparation, path: str, store: SplitStore, build: Callable[[dict], None]
+    preparation: Preparation,
+    path: str,
+    read_as: str,
+    store: SplitStore,
+    build: Callable[[dict], None],
 ) -> bool:
-    recipe = {"input": files_fingerprint(store.spark, path), **asdict(preparation)}
+    source = {"input": files_fingerprint(store.spark, path), "read_as": read_as}
+    recipe = {**source, **asdict(preparation)}
     if store.is_current(recipe):
         log.info("Reusing the splits in %s: %s", store.path, store.sizes())
         return False
@@ -156,58 +203,83 @@ def run_study(
     algorithms: Sequence[Algorithm] = ALGORITHMS,
     num_vms: int = 1,
     held_out: str = "test",
-    task_slots: int | None = None,
+    max_train_rows: int | None = None,
+    class_weights: tuple[float, float] | None = None,
 ) -> list[Run]:
     """Train each algorithm on the stored train split and measure it on the ``held_out`` split.
 
-    Each record is written as soon as its run ends, in place of an earlier one of the same
-    algorithm and ``num_vms``. The runs share one training set and take turns, so that
-    their times are comparable. ``task_slots`` holds them to that many concurrent tasks, as a
-    smaller cluster would.
+    Each record is written, with the algorithm's settings, as soon as its run ends, in place of an
+    earlier one of the same algorithm and ``num_vms``. The runs share one training set and take
+    turns, so that their times are comparable.
+
+    MLlib keeps the rows that it fits on the executors. Where the train split is too large for
+    that, ``max_train_rows`` draws about so many of its rows by a hash of the key. Like the
+    ``class_weights`` of labels 0 and 1, it touches only the fitting: scaling, scoring and
+    measuring always take every row as it is.
     """
-    sizes = store.sizes()
-    log.info("Training on %d rows, measuring on %d", sizes["train"], sizes[held_out])
-    width = len(store.scaling().columns)
-    rows = store.read(held_out)
     if held_out != "test":
         out_dir = f"{out_dir}/{held_out}"
-    with _train_split(store, key, algorithms) as train:
-        if task_slots:
-            train, rows = train.coalesce(task_slots), rows.coalesce(task_slots)
-        return [_run(algorithm, width, train, rows, out_dir, num_vms) for algorithm in algorithms]
+    width, rows = len(store.scaling().columns), store.read(held_out)
+    log.info("Measuring on %d rows", store.sizes()[held_out])
+
+    def run(algorithm: Algorithm) -> Run:
+        name, estimator = f"{algorithm.key}_{num_vms}vm", algorithm.build(width)
+        model, train_time = timed(lambda: fit(estimator, train, class_weights))
+        # Scoring is lazy, so its time is that of the write that makes it happen.
+        scores = f"{out_dir}/scores/{name}"
+        scored, pred_time = timed(lambda: write_table(score(model, rows), scores))
+        measured = full_record(evaluate(scored), algorithm, width, num_vms, train_time, pred_time)
+        figures = measured.first()
+        record = small_frame(store.spark, [figures], measured.schema.toDDL())
+        with_settings = record.withColumn("settings", _settings_struct(algorithm))
+        write_metric_files(with_settings, f"{out_dir}/metrics", F.lit(name))
+        log.info("Finished %s: %s", name, figures.asDict())
+        return Run(algorithm, model, scored, record)
+
+    with _train_split(store, key, algorithms, max_train_rows) as train:
+        return [run(algorithm) for algorithm in algorithms]
 
 
 def _train_split(
-    store: SplitStore, key: str, algorithms: Sequence[Algorithm]
+    store: SplitStore, key: str, algorithms: Sequence[Algorithm], max_rows: int | None
 ) -> AbstractContextManager[DataFrame]:
-    """The train split, shuffled and cached only if one of the algorithms needs that."""
+    """The rows to fit on, shuffled and cached only if one of the algorithms needs that."""
     train, n_rows = store.read("train"), store.sizes()["train"]
+    if max_rows is not None and max_rows < n_rows:
+        train = train.where(F.pmod(F.xxhash64(key), n_rows) < max_rows)
+        n_rows = train.count()
+    log.info("Training on %d rows", n_rows)
     if n_rows and all(algorithm.convex for algorithm in algorithms):
         return nullcontext(train)
     return training_set(train, key, n_rows)
 
 
-def _run(
-    algorithm: Algorithm, width: int, train: DataFrame, rows: DataFrame, out_dir: str, num_vms: int
-) -> Run:
-    name = f"{algorithm.key}_{num_vms}vm"
-    estimator = algorithm.build(width)
-    model, train_time = timed(lambda: fit(estimator, train))
-    # Scoring is lazy, so its time is that of the write that makes it happen.
-    scored, pred_time = timed(lambda: write_table(score(model, rows), f"{out_dir}/scores/{name}"))
-    measured = evaluate(scored).select(
+def _settings_struct(algorithm: Algorithm) -> Column:
+    members = [
+        F.lit(list(value) if isinstance(value, tuple) else value).alias(name)
+        for name, value in algorithm.settings.items()
+    ]
+    return F.struct(*members)
+
+
+def full_record(
+    figures: DataFrame,
+    algorithm: Algorithm,
+    n_features: int,
+    num_vms: int,
+    train_time: float,
+    pred_time: float,
+) -> DataFrame:
+    """The figures of ``evaluate`` with the details of the run that they measure."""
+    layers = architecture(algorithm.build(n_features))
+    return figures.select(
         F.lit(algorithm.title).alias("algorithm"),
         F.lit(num_vms).alias("num_vms"),
-        F.lit(architecture(estimator)).cast("string").alias("network_architecture"),
+        F.lit(layers).cast("string").alias("network_architecture"),
         "*",
         F.lit(train_time).alias("train_time"),
         F.lit(pred_time).alias("pred_time"),
     )
-    figures = measured.first()
-    record = small_frame(rows.sparkSession, [figures], measured.schema.toDDL())
-    write_metric_files(record, f"{out_dir}/metrics", F.lit(name))
-    log.info("Finished %s: %s", name, figures.asDict())
-    return Run(algorithm, model, scored, record)
 
 
 def study_records(runs: Sequence[Run]) -> DataFrame:

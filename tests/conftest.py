@@ -1,5 +1,6 @@
 """Fixtures shared by all tests."""
 
+import logging
 import os
 
 import pytest
@@ -29,14 +30,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +62,13 @@ def empty_data(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), tables)
 
 
+@pytest.fixture
+def reports(caplog):
+    """What the library logs during a test."""
+    caplog.set_level(logging.INFO, "riskloom")
+    return caplog
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

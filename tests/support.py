@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import shutil
 from pathlib import Path
 
 import duckdb
@@ -62,6 +63,26 @@ def load_responses(data_dir, usable=True):
     return rows.assign(split=split)
 
 
+def with_changed_responses(data_dir, folder, change):
+    """A copy of the requests, and of the responses after ``change`` has edited them in place."""
+    rows = pd.read_parquet(f"{data_dir}/survey_responses.parquet")
+    change(rows)
+    rows[["response_id", LABEL, *FEATURES]].to_parquet(folder / "survey_responses.parquet")
+    shutil.copyfile(f"{data_dir}/screening_requests.parquet", folder / "screening_requests.parquet")
+    return str(folder)
+
+
+def by_key(frame, key="response_id"):
+    return frame.toPandas().set_index(key).sort_index()
+
+
+def assert_probabilities(scored, rows, expected):
+    assert scored.index.equals(rows.index)
+    errors = np.abs(scored.probability - expected)
+    assert errors.max() < 0.02 and errors.mean() < 0.002
+    assert (scored.prediction == (scored.probability > 0.5)).all()
+
+
 def matrix(rows, columns=FEATURES):
     return rows[list(columns)].to_numpy(dtype=float)
 
@@ -79,16 +100,20 @@ def sigmoid(margins):
 class ExactLogistic:
     """The minimizer of the mean logistic loss on standardized features, by Newton's method."""
 
-    def __init__(self, values, labels, strength=0.0):
+    def __init__(self, values, labels, strength=0.0, row_weights=1.0):
         self.basis = values
         design, labels = self._design(values), np.asarray(labels)
         penalty = np.diag([0.0] + [strength] * values.shape[1])
+        weighted = design.T * row_weights / len(labels)
         self.weights = np.zeros(design.shape[1])
         for _ in range(25):
             fitted = sigmoid(design @ self.weights)
-            gradient = design.T @ (fitted - labels) / len(labels) + penalty @ self.weights
-            curvature = (design.T * (fitted * (1 - fitted))) @ design / len(labels) + penalty
-            self.weights -= np.linalg.pinv(curvature) @ gradient
+            gradient = weighted @ (fitted - labels) + penalty @ self.weights
+            if np.abs(gradient).max() < 1e-12:
+                break
+            curvature = (weighted * (fitted * (1 - fitted))) @ design + penalty
+            # The slight ridge lets a step be taken where features are constant or collinear.
+            self.weights -= np.linalg.solve(curvature + 1e-9 * np.eye(len(gradient)), gradient)
 
     def _design(self, values):
         return np.column_stack([np.ones(len(values)), standardized(values, self.basis)])

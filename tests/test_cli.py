@@ -1,11 +1,13 @@
 """The command line, from CSV files to results and scores."""
 
+import csv
+import json
 import logging
 
 import pandas as pd
 
 from riskloom.cli import main
-from tests.support import file_states
+from tests.support import file_states, load_responses
 
 
 def test_study_results_and_scoring(spark, small_data, tmp_path, caplog):
@@ -36,6 +38,24 @@ def test_study_results_and_scoring(spark, small_data, tmp_path, caplog):
     assert len(scores) > 0 and scores.request_id.is_unique
 
 
+def test_order_quotes_and_extra_columns_change_nothing(spark, model_data, tmp_path):
+    plain = load_responses(model_data)[["label", "bmi", "age", "highbp"]].rename(columns=str.upper)
+    dressed = plain.iloc[:, ::-1].assign(note='said "no", twice')
+
+    def study(name, rows, quoting):
+        rows.to_csv(tmp_path / f"{name}.csv", index=False, quoting=quoting)
+        columns = ["--label", "label", "--features", "bmi", "age", "highbp"]
+        model = ["--models", "rf", "--set", "rf.num_trees=3", "--max-train-rows", "4000"]
+        main(["study", f"{tmp_path / name}.csv", "--output", str(tmp_path / name), *columns, *model])
+        record = json.loads(next((tmp_path / name / "metrics").rglob("*.json")).read_text())
+        splits = pd.read_parquet(tmp_path / name / "splits").set_index("line_id").split.to_dict()
+        return splits, record["confusion"], record["auc_roc"], record["settings"]["num_trees"]
+
+    expected = study("plain", plain, csv.QUOTE_MINIMAL)
+    assert study("dressed", dressed, csv.QUOTE_ALL) == expected
+    assert len(expected[0]) == len(plain) and expected[-1] == 3
+
+
 def test_a_job_stores_its_result(spark, small_data, tmp_path):
     main(["job", "feature_moments", small_data, "--output", str(tmp_path)])
     assert len(pd.read_parquet(tmp_path / "reports" / "feature_moments")) == 21

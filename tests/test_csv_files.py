@@ -5,7 +5,7 @@ import gzip
 import pytest
 
 from riskloom.sources.csv_files import read_csv, read_lines
-from riskloom.sources.csv_lines import require_header
+from riskloom.sources.csv_lines import files_lacking, parse_named
 
 
 def test_types_are_inferred_unless_declared(spark, tmp_path):
@@ -28,9 +28,25 @@ def test_lines_keep_their_numbers_when_files_are_cut_into_blocks(spark, tmp_path
     assert [(row.line_no, row.line_text) for row in read] == 2 * list(enumerate(lines, start=1))
 
 
-def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('\ufeff"Y", "a"\n1,2\n', "utf-8")
-    require_header(read_lines(spark, str(tmp_path)), ["y", "a"])
-    (tmp_path / "b.csv").write_text("a,y\n2,1\n")
-    with pytest.raises(ValueError, match="b.csv does not have the columns y, a"):
-        require_header(read_lines(spark, str(tmp_path)), ["y", "a"])
+def test_columns_are_picked_by_each_files_own_header(spark, tmp_path):
+    # The damaged lines are made up.
+    verdicts = {
+        '"say ""hi"", twice"," 2.5 ",1,x': (1, 2.5, None),
+        ',-1e1,"0",': (0, -10, None),
+        '"","1,5",1,x': (1, None, "not_numeric"),
+        ",1e999,1,x": (1, None, "not_numeric"),
+        ",2,7,x": (7, 2, "bad_label"),
+        ",2,1": (1, 2, "field_count"),
+        'a"b,2,1,x': (None, None, "malformed"),
+        '"open,2,1,x': (None, None, "malformed"),
+        ' "late",2,1,x': (None, None, "malformed"),
+        '"' + 'long, ""' * 20_000 + '",3,0,x': (0, 3, None),
+    }
+    header = '\ufeff"note, free", A ,"Y",a'
+    (tmp_path / "a.csv").write_text("\n".join([header, *verdicts]), "utf-8")
+    (tmp_path / "b.csv").write_text("y,b\n1,2\n")
+    lines = read_lines(spark, str(tmp_path))
+    parsed = parse_named(lines, ["y", "a"]).orderBy("line_id").select("y", "a", "reason")
+    assert parsed.collect() == [*verdicts.values(), (None, None, "lacks_column")]
+    ((name, missing),) = files_lacking(lines, ["y", "a"]).collect()
+    assert name.endswith("b.csv") and missing == ["a"]

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from riskloom.operators.classifiers import ALGORITHMS, fit, measured_auc, score, training_set
-from riskloom.plans import interpretation, model_selection, training
+from riskloom.plans import interpretation, model_selection, scoring, suites, training
 from riskloom.questionnaire import FEATURES, LABEL
 from tests import awkward_tables
 
@@ -41,6 +41,8 @@ def test_coefficients_need_both_classes(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     assert interpretation.logistic_coefficients(spark, data_dir).isEmpty()
     assert interpretation.logistic_regression_l2(spark, data_dir).isEmpty()
+    assert scoring.explain_request_scores(spark, data_dir).isEmpty()
+    assert suites.class_weighted_training(spark, data_dir).isEmpty()
 
 
 def test_curves_have_no_figures_without_positives(spark, negative_data):
@@ -64,6 +66,17 @@ def test_features_that_do_not_vary_explain_nothing(spark, request, tables):
     assert [(row.feature, row.importance) for row in ranking] == [(name, 0) for name in FEATURES]
 
 
-def test_training_on_nothing_is_an_error(spark, empty_data):
+@pytest.mark.parametrize(
+    "job",
+    [
+        training.train_logistic_regression,
+        training.chi_square_logistic_regression,
+        training.pca_logistic_regression,
+        training.imputed_encoded_model,
+        training.held_out_metrics,
+        model_selection.cross_validated_search,
+    ],
+)
+def test_training_on_nothing_is_an_error(spark, empty_data, job):
     with pytest.raises(ValueError, match="no rows to train on"):
-        training.train_logistic_regression(spark, empty_data)
+        job(spark, empty_data)

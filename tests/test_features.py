@@ -9,8 +9,10 @@ import pytest
 from riskloom.operators.cleaning import drop_incomplete, usability_counts, usable_rows
 from riskloom.operators.encoding import Encoding
 from riskloom.operators.imputation import Filling
+from riskloom.operators.joins import BROADCAST_LIMIT_SETTING
+from riskloom.operators.profiling import feature_moments
 from riskloom.operators.scaling import Scaling
-from riskloom.operators.splitting import SplitRule, consecutive_batches, random_parts
+from riskloom.operators.splitting import SplitRule, batch_number, consecutive_batches, random_parts
 from riskloom.operators.stages import fit_stages
 from riskloom.plans.data_quality import PERCENTS, approx_feature_quantiles
 from riskloom.plans.preparation import random_split
@@ -65,16 +67,34 @@ def test_each_fill_strategy(spark):
 def test_categories_go_by_frequency_and_then_by_value(spark):
     values = [("b", 10), ("\U0001f600", 9), ("\uffee", 2), ("c", 2), ("c", None), (None, None)]
     rows = small_frame(spark, values, "word string, code int")
-    expected = {"word": ["c", "b", "\uffee", "\U0001f600"], "code": [2, 9, 10]}
-    assert Encoding.fit(rows, ["word", "code"]).categories == expected
-    with pytest.raises(ValueError, match="more than 3 categories"):
-        Encoding.fit(rows, ["word"], max_categories=3)
+    encoding = Encoding.fit(rows, ["word", "code"])
+    indexed = encoding.indexed(rows, {"word": "i", "code": "j"}).select("i", "j")
+    assert indexed.collect() == [(1, 2), (3, 1), (2, 0), (0, 0), (0, 3), (4, 3)]
+    vectors = [list(row.features) for row in encoding.vectors(rows).collect()]
+    assert (vectors[0], vectors[-1]) == ([0, 1, 0, 0, 0, 0, 1], [0] * 7)
+
+
+def test_any_number_of_categories_is_indexed_across_tasks(spark, configure):
+    configure(BROADCAST_LIMIT_SETTING, "10000")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(120_000).union(spark.range(119_999, 120_000))
+    indexed = Encoding.fit(rows, ["id"]).indexed(rows, {"id": "index"})
+    assert indexed.where("index = (id + 1) % 120000").count() == 120_001
+
+
+def test_huge_values_do_not_overflow_the_moments(spark):
+    rows = small_frame(spark, [(1e200, 1.5e308), (1.0, 1.5e308), (2.0, 0.0)], "a double, b double")
+    moments = feature_moments(rows, ["a", "b"]).orderBy("slot").select("mean", "std").collect()
+    assert moments[0] == pytest.approx((1e200 / 3, 1e200 / sqrt(3)))
+    assert moments[1] == pytest.approx((1e308, 1.5e308 / sqrt(3)))
+    scaled = fit_stages(rows, ["a", "b"]).transform(rows).first().features
+    assert scaled == pytest.approx([2 / sqrt(3), 1 / sqrt(3)])
 
 
 def test_a_saved_chain_gives_the_same_vectors(spark, tmp_path):
-    values = [(1.0, "x", 5.0), (None, "it's", 3.0), (4.0, "x", 1.0), (2.0, None, 8.0)]
-    rows = small_frame(spark, values, "a double, kind string, b double")
-    stages = fit_stages(rows, rows.columns, fill={"a": "mean"}, one_hot=["kind"], components=2)
+    values = [(1.0, 0, 5.0), (None, 1, 3.0), (4.0, 1, 1.0), (2.0, 0, 8.0)]
+    rows = small_frame(spark, values, "a double, flag int, b double")
+    stages = fit_stages(rows, rows.columns, fill={"a": "mean"}, components=2)
     save_model(spark, stages.bundle(), str(tmp_path), "chain")
     loaded = load_model(str(tmp_path), "chain").transform(rows).collect()
     direct = stages.transform(rows).collect()
@@ -111,9 +131,11 @@ def test_random_split_is_repeatable_and_fair_to_every_group(spark, medium_data):
 
 
 def test_consecutive_batches_hold_every_row_once(spark):
-    batches = consecutive_batches(spark.range(10).selectExpr("id", "nullif(id, 8) at"), "at", 3)
-    keys = [[row.id for row in batch.collect()] for batch in batches]
+    rows = spark.range(10).selectExpr("id", "nullif(id, 8) at")
+    keys = [[row.id for row in batch.collect()] for batch in consecutive_batches(rows, "at", 3)]
     assert keys == [[0, 1, 2, 8], [3, 4, 5], [6, 7, 9]]
+    numbered = rows.select("id", batch_number(rows, "at", 3)).collect()
+    assert all(key in keys[number] for key, number in numbered)
 
 
 @pytest.mark.parametrize("tables", ["medium_data", "awkward_data"])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 
 from riskloom.operators.evaluation import evaluate, tuned_thresholds
-from riskloom.operators.ranking import auc_interval, binned_auc, roc_auc
+from riskloom.operators.ranking import auc_interval, binned_auc, gains, roc_auc
 from riskloom.plans import run_quality
 from riskloom.runtime import small_frame
 from riskloom.statements import sql_statements
@@ -115,3 +115,16 @@ def test_binned_job_is_close_to_the_exact_statement(spark, request, tables):
     exact = sorted(run_sql(sql_statements()["roc_auc"], data_dir)[1])
     binned = sorted(run_quality.roc_auc_binned(spark, data_dir).collect())
     assert [tuple(row) for row in binned] == [pytest.approx(row, abs=0.0011) for row in exact]
+
+
+def test_a_screening_budget_is_kept_and_ties_share_its_last_places(spark):
+    constant = [(1, float(number < 40), 0.5) for number in range(200)]
+    graded = [(2, label, raw) for raw, label in [(9.0, 1.0), (5.0, 1.0), (5.0, 0.0), (5.0, 0.0)]]
+    rows = constant + graded + [(2, 0.0, 1.0)] * 6
+    scored = small_frame(spark, rows, "run int, label double, raw_score double")
+    assert sorted(gains(scored, [1, 20], ["run"]).collect()) == [
+        pytest.approx((1, 1, 0.5, 2, 0.4, 0.01, 1)),
+        pytest.approx((1, 20, 0.5, 40, 8, 0.2, 1)),
+        (2, 1, None, 0, 0, 0, None),
+        pytest.approx((2, 20, 5.0, 2, 4 / 3, 2 / 3, 10 / 3)),
+    ]

@@ -4,7 +4,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from riskloom.runtime import cached, concurrently, output_folder, shared_folder
+from riskloom.runtime import (
+    LOCAL_FOLDER_VARIABLE,
+    cached,
+    concurrently,
+    output_folder,
+    shared_folder,
+)
 
 
 def test_output_goes_to_a_new_folder_in_the_shared_folder(spark):
@@ -12,20 +18,28 @@ def test_output_goes_to_a_new_folder_in_the_shared_folder(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-
-
-def test_a_local_session_without_the_setting_gets_a_folder(tmp_path, monkeypatch):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+def session_without_the_setting(master):
     chosen = []
     context = SimpleNamespace(
-        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+        master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
     )
-    folder = shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    assert chosen == [folder] == [str(path) for path in tmp_path.iterdir()]
+    return SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/w"}, sparkContext=context), chosen
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master, monkeypatch):
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "/on/one/machine")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session_without_the_setting(master)[0])
+
+
+def test_a_local_session_uses_its_owners_folder_or_its_warehouse(monkeypatch):
+    session, chosen = session_without_the_setting("local[2]")
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "/mine")
+    assert shared_folder(session) == "/mine"
+    monkeypatch.delenv(LOCAL_FOLDER_VARIABLE)
+    assert shared_folder(session) == "file:/w/riskloom"
+    assert chosen == ["/mine", "file:/w/riskloom"]
 
 
 def test_a_cache_is_released_only_by_the_block_that_made_it(spark):

@@ -6,9 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.jobs import all_jobs
+from riskloom.operators.classifiers import fit, logistic_regression
 from riskloom.operators.joins import BROADCAST_LIMIT_SETTING, lookup
 from riskloom.operators.ordering import RANGE, middle_values, range_cuts, with_range
+from riskloom.operators.stages import fit_stages
+from riskloom.plans.inputs import usable_responses
+from riskloom.plans.scoring import request_scores
 from riskloom.runtime import task_count
+from riskloom.sources.tables import read_table
 from riskloom.statements import sql_statements
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -70,6 +75,7 @@ def test_wide_values_count_against_the_broadcast_limit(spark, skewed, configure,
         "model_disagreement",
         "subgroup_metrics",
         "metrics_by_year",
+        "encode_categoricals",
     ],
 )
 def test_jobs_give_the_same_rows_without_broadcasts(spark, awkward_data, no_broadcasts, name):
@@ -110,10 +116,25 @@ def test_medians_are_exact_across_ranges(spark):
 )
 def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(spark, awkward_data, plan_of, name):
     plan = plan_of(JOBS[name](spark, awkward_data))
-    assert "Exchange" not in plan and "Python" not in plan
+    assert "Exchange" not in plan.replace("BroadcastExchange", "") and "Python" not in plan
 
 
 def test_filters_and_columns_reach_the_scan(spark, awkward_data, plan_of):
     plan = plan_of(JOBS["calibration_bins"](spark, awkward_data))
     assert "EqualTo(split,test)" in plan
     assert "struct<run_id:bigint,split:string,true_label:double,probability:double>" in plan
+
+
+@pytest.mark.parametrize("name, tables", [("feature_drift_by_year", 1), ("request_drift", 2)])
+def test_drift_reads_each_table_once(spark, awkward_data, plan_of, name, tables):
+    assert plan_of(JOBS[name](spark, awkward_data)).count("ReadSchema") == tables
+
+
+def test_all_models_score_the_requests_in_one_pass(spark, model_data, plan_of):
+    train = usable_responses(spark, model_data)
+    stages = fit_stages(train, ["bmi", "age"])
+    bundle = stages.bundle(fit(logistic_regression(max_iter=1), stages.transform(train)))
+    requests = read_table(spark, model_data, "screening_requests")
+    plan = plan_of(request_scores(requests, dict.fromkeys("abcd", bundle)))
+    assert plan.count("ReadSchema") == plan.count("hashpartitioning") == 1
+    assert "InMemoryRelation" not in plan and "Union" not in plan

@@ -14,7 +14,7 @@ from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.metrics_json import MetricsStore, parse_metric_files, read_metric_files
 from riskloom.sources.split_store import PeriodStore, SplitStore
 from riskloom.sources.tables import read_table, write_partitions, write_table
-from riskloom.study import Preparation, prepare_table
+from riskloom.study import ROW_KEY, Preparation, prepare_table
 from tests.support import assert_same_rows, file_states
 
 PREPARATION = Preparation(["a", "b"], "y", SplitRule("id"))
@@ -114,16 +114,38 @@ def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-def test_an_update_rewrites_only_its_shard(spark, tmp_path):
-    zeros = spark.range(40).selectExpr("id", "0 AS v")
-    KeyedTable(spark, str(tmp_path), ["id"], shards=4).upsert(zeros)
+def test_a_table_without_a_key_is_split_row_by_row(spark, tmp_path, configure):
+    twins = spark.range(6000).selectExpr("id % 2 AS y", "id % 3000 AS a")
+    twins.write.option("parquet.block.size", 2000).parquet(str(tmp_path / "twins"))
+
+    def prepared(name):
+        store = SplitStore(spark, str(tmp_path / name))
+        prepare_table(Preparation(["a"], "y"), str(tmp_path / "twins"), store)
+        return store
+
+    first = prepared("first")
+    assert first.sizes() == pytest.approx({"train": 4200, "val": 900, "test": 900}, abs=150)
+    parted = first.read().select("features", "split").distinct().count() - 3000
+    assert parted == pytest.approx(0.465 * 3000, abs=140)
+    configure("spark.sql.files.maxPartitionBytes", "3000")
+    draws = [store.read().select(ROW_KEY, "split").collect() for store in (first, prepared("cut"))]
+    assert_same_rows(*draws)
+
+
+def test_small_updates_over_many_keys_never_rewrite_the_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
-    for value in (1, 2):
-        table.upsert(small_frame(spark, [(value, 5)], "v int, id int"))
-    assert dict(table.read().collect()) == dict.fromkeys(range(40), 0) | {5: 2}
-    assert table.read().count() == 40
-    assert len(list(tmp_path.glob("update-*/shard=*"))) == 6
-    assert table.unused_folders() == [str(next(tmp_path.glob("update-00000002-*")))]
+    table.upsert(spark.range(50_000).selectExpr("id", "0 AS v"))
+    (first,) = tmp_path.glob("update-*")
+    for value in range(1, 10):
+        table.upsert(spark.range(0, 50_000, 500).selectExpr(f"{value} AS v", "int(id) AS id"))
+    assert dict(table.read().groupBy("v").count().collect()) == {0: 49_900, 9: 100}
+    assert sorted(table.read(among=spark.range(499, 501)).collect()) == [(499, 0), (500, 9)]
+
+    folder = Folder(spark, str(tmp_path))
+    updates = [name for name in folder.names() if name.startswith("update-")]
+    assert sum(map(folder.size, updates)) < 1.2 * folder.size(first.name)
+    assert len(updates) - len(table.unused_folders()) == 3
+    assert str(first) not in table.unused_folders()
 
 
 def test_a_stopped_update_leaves_the_previous_version(spark, tmp_path, monkeypatch):
@@ -156,3 +178,17 @@ def test_metrics_files_survive_a_round_trip_and_a_rerun(spark, small_data, tmp_p
     parsed = parse_metric_files(read_metric_files(spark, str(tmp_path / "metrics")))
     assert_same_rows(parsed.select(*written.columns).collect(), written.collect())
     assert parsed.select("folder_id").distinct().count() == 1
+
+
+def test_extra_members_decide_nothing_about_a_metrics_file(spark):
+    # The odd bodies are made up.
+    verdicts = {
+        '"confusion": {"x": 1, "TP": 3, "x": 2}, "f1": 0.5}': ("ok", 3, 0.5),
+        '"confusion": 7, "f1": 0.5}': ("ok", None, 0.5),
+        '"confusion": [{"TP": 3}], "f1": 0.5}': ("ok", None, 0.5),
+        '"__reached_end__": "no", "__syntax_error__": "yes"}': ("ok", None, None),
+        '"__reached_end__": true} and more': ("corrupt", None, None),
+    }
+    bodies = [('{"algorithm": "a", "num_vms": 1, ' + rest,) for rest in verdicts]
+    parsed = parse_metric_files(small_frame(spark, bodies, "body string"))
+    assert parsed.select("status", "tp", "weighted_f1").collect() == list(verdicts.values())

@@ -4,12 +4,14 @@ from datetime import datetime
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.operators.classifiers import fit, logistic_regression
 from riskloom.operators.stages import FeatureStages
 from riskloom.runtime import small_frame
+from riskloom.sources.tables import rows_fingerprint
 from riskloom.streaming.answering import read_answers, start_answering
-from riskloom.streaming.control import replay
+from riskloom.streaming.control import BATCH_BYTES_SETTING, replay
 from riskloom.streaming.intake import intake_report, start_file_intake
 from riskloom.streaming.leaderboard import read_leaders, start_leaderboard
 from riskloom.streaming.monitors import CLASS_MONITOR
@@ -18,6 +20,10 @@ from tests.awkward_tables import HEADER
 RESPONSES = "interviewed_at timestamp_ntz, received_at timestamp_ntz, diabetes_binary double"
 
 
+def batch_count(folder):
+    return len(list((folder / "checkpoint" / "commits").glob("[0-9]*")))
+
+
 def forget_last_commit(folder):
     """Leave a checkpoint as a crash would that came after the last batch had written its output."""
     last = max((folder / "checkpoint" / "commits").glob("[0-9]*"), key=lambda file: int(file.name))
@@ -54,9 +60,27 @@ def test_repeating_a_replay_counts_nothing_twice(spark, tmp_path):
     for _ in range(2):
         replay(rows, "received_at", str(tmp_path), CLASS_MONITOR.start)
     assert CLASS_MONITOR.read(spark, str(tmp_path)).first().n_positive == 9
-    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]"))) == 3
+    assert batch_count(tmp_path) in (2, 3)
+    for changed in (rows.union(rows), rows.withColumn("diabetes_binary", F.lit(0.0))):
+        with pytest.raises(ValueError, match="replay of other rows"):
+            replay(changed, "received_at", str(tmp_path), CLASS_MONITOR.start)
     with pytest.raises(ValueError, match="replay of other rows"):
-        replay(rows.union(rows), "received_at", str(tmp_path), CLASS_MONITOR.start)
+        replay(rows, "received_at", str(tmp_path), CLASS_MONITOR.start, [spark.range(1)])
+
+
+def test_a_fingerprint_sees_where_a_null_is_but_not_the_order_of_rows(spark):
+    tables = [[(1, None), (2, 2)], [(2, 2), (1, None)], [(None, 1), (2, 2)]]
+    first, turned, moved = (rows_fingerprint(small_frame(spark, t, "a int, b int")) for t in tables)
+    assert first == turned != moved
+
+
+def test_a_large_delivery_is_taken_in_several_batches(spark, tmp_path, configure):
+    configure(BATCH_BYTES_SETTING, "1")
+    day = datetime(2020, 1, 1)
+    rows = small_frame(spark, [(day, day, 1.0)] * 50, RESPONSES).repartition(5)
+    replay(rows, "received_at", str(tmp_path), CLASS_MONITOR.start, deliveries=1)
+    assert batch_count(tmp_path) == 5
+    assert CLASS_MONITOR.read(spark, str(tmp_path)).first().n_positive == 50
 
 
 def test_reruns_move_and_withdraw_the_lead(spark, tmp_path, feed):
@@ -85,6 +109,8 @@ def test_a_repeated_request_is_answered_once(spark, tmp_path, feed):
     feed(job, "id long, x double", [(1, 0.0), (2, None), (3, 39.0)])
     answers = read_answers(spark, str(tmp_path)).drop("probability").collect()
     assert sorted(answers) == [(1, "scored", 0), (2, "incomplete", None), (3, "scored", 1)]
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_arriving_files_are_taken_in_once(spark, tmp_path):

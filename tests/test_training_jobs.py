@@ -1,24 +1,29 @@
 """The training jobs, measured against an exact logistic fit and brute-force AUC."""
 
 import json
-import logging
+import re
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from riskloom.plans import scoring, training
-from riskloom.questionnaire import CODED_FEATURES, FEATURES
+from riskloom.plans.trends import request_drift
+from riskloom.questionnaire import CODED_FEATURES, FEATURES, LABEL
+from riskloom.sources.split_store import SplitStore
 from riskloom.statements import sql_statements
 from riskloom.streaming.backfill import stream_score_requests
 from tests.support import (
     ExactLogistic,
+    assert_probabilities,
+    by_key,
     load_responses,
     matrix,
     pairwise_auc,
     run_sql,
     sigmoid,
     standardized,
+    with_changed_responses,
 )
 
 
@@ -38,15 +43,20 @@ def requests(model_data):
     return rows.drop_duplicates("request_id").set_index("request_id").sort_index()
 
 
-def by_key(frame, key="response_id"):
-    return frame.toPandas().set_index(key).sort_index()
+@pytest.fixture(scope="module")
+def flipped_data(model_data, tmp_path_factory, splits):
+    def flip(rows):
+        rows.loc[~rows.response_id.isin(splits["train"].index), LABEL] = 1 - rows[LABEL]
 
+    return with_changed_responses(model_data, tmp_path_factory.mktemp("flipped"), flip)
 
-def assert_probabilities(scored, rows, expected):
-    assert scored.index.equals(rows.index)
-    errors = np.abs(scored.probability - expected)
-    assert errors.max() < 0.02 and errors.mean() < 0.002
-    assert (scored.prediction == (scored.probability > 0.5)).all()
+
+@pytest.fixture(scope="module")
+def stray_codes_data(model_data, tmp_path_factory):
+    def scatter(rows):
+        rows.loc[:4499, "income"] = 100.0 + np.arange(4500) % 1500
+
+    return with_changed_responses(model_data, tmp_path_factory.mktemp("stray"), scatter)
 
 
 @pytest.mark.parametrize(
@@ -91,28 +101,41 @@ def test_classifier_scores_the_test_split_and_records_it(
     assert record["train_time"] > 0 and record["pred_time"] > 0
 
 
-def test_suite_measures_four_classifiers_on_the_same_rows(spark, model_data, tmp_path):
-    columns, rows = run_sql(sql_statements()["prepare_dataset"], model_data)
-    prepared = dict(list(pd.DataFrame(rows, columns=columns).groupby("split")))
-    train, test = prepared["train"], prepared["test"]
-    fitted = ExactLogistic(np.stack(train.features), train.label)
-    best = pairwise_auc(test.label, fitted.probability(np.stack(test.features)))
+@pytest.mark.parametrize(
+    "job, settings",
+    [
+        (training.train_logistic_regression, {"max_iter": 3}),
+        (training.train_random_forest, {"num_trees": 3}),
+        (training.train_gradient_boosting, {"num_trees": 2}),
+        (training.train_perceptron, {"max_iter": 2}),
+    ],
+)
+def test_held_out_labels_change_no_score(spark, model_data, flipped_data, job, settings):
+    plain, flipped = (by_key(job(spark, data, **settings)) for data in (model_data, flipped_data))
+    assert (plain.label != flipped.label).all()
+    assert np.allclose(plain.raw_score, flipped.raw_score, rtol=0, atol=1e-9)
+
+
+def test_a_row_bound_touches_only_the_fitting(spark, model_data, tmp_path, splits, reports):
+    scored = training.train_logistic_regression(spark, model_data, str(tmp_path), max_train_rows=900)
+    assert by_key(scored).label.equals(splits["test"].label)
+    assert int(re.search(r"Training on (\d+) rows", reports.text)[1]) == pytest.approx(900, abs=120)
+    assert SplitStore(spark, str(tmp_path)).scaling().n_rows == sum(map(len, splits.values()))
+    with pytest.raises(ValueError, match="not .'depth'."):
+        training.train_random_forest(spark, model_data, depth=3)
 
-    suite = by_key(training.model_suite(spark, model_data, str(tmp_path)), "algorithm")
-    assert len(suite) == len(list((tmp_path / "metrics").rglob("*.json"))) == 4
-    assert set(suite.n_test) == {len(test)} and set(suite.n_positive) == {test.label.sum()}
-    assert suite.auc_roc.min() >= best - 0.06
-    assert suite.auc_roc["Logistic Regression"] == pytest.approx(best, abs=0.001)
-    assert suite.network_architecture.dropna().tolist() == ["21->32->16->2"]
 
+def test_request_drift_looks_only_at_the_rows_that_models_learn_from(
+    spark, model_data, tmp_path, splits
+):
+    def blank_others(rows):
+        rows.loc[~rows.response_id.isin(splits["train"].index), ["income", LABEL]] = 77.0
 
-def test_benchmark_records_every_classifier_at_every_size(spark, model_data, tmp_path):
-    records = training.cluster_size_benchmark(spark, model_data, str(tmp_path)).toPandas()
-    assert records.value_counts(["algorithm", "num_vms"]).tolist() == [1] * 8
-    assert len(list((tmp_path / "benchmark" / "metrics").rglob("*.json"))) == 8
-    assert (records[["train_time", "pred_time"]] > 0).all(axis=None)
-    slots = records.groupby("num_vms").task_slots.max()
-    assert slots[1] == max(slots[2] // 2, 1)
+    plain, blanked = (
+        by_key(request_drift(spark, data), "feature")
+        for data in (model_data, with_changed_responses(model_data, tmp_path, blank_others))
+    )
+    assert len(plain) == len(FEATURES) and np.allclose(plain, blanked)
 
 
 def test_forest_does_not_depend_on_the_arrangement_of_its_input(spark, model_data, splits, exact):
@@ -128,16 +151,17 @@ def test_held_out_metrics_cover_both_splits(spark, model_data, splits, exact):
     for split, row in metrics.iterrows():
         assert row.tp + row.tn + row.fp + row.fn == len(splits[split])
         assert row.auc_roc == pytest.approx(exact.auc(splits[split]), abs=0.001)
+        assert (row.algorithm, row.num_vms) == ("Logistic Regression", 1)
+        assert row.train_time > 0 and row.pred_time > 0
 
 
-def test_chi_square_model_uses_the_selected_features(spark, model_data, splits, caplog):
+def test_chi_square_model_uses_the_selected_features(spark, model_data, splits, reports):
     _, ranking = run_sql(sql_statements()["chi_square_selection"], model_data)
     chosen = [feature for feature, *_, selected in ranking if selected]
     fitted = ExactLogistic(matrix(splits["train"], chosen), splits["train"].label)
-    with caplog.at_level(logging.INFO, "riskloom"):
-        scored = by_key(training.chi_square_logistic_regression(spark, model_data))
+    scored = by_key(training.chi_square_logistic_regression(spark, model_data))
     assert_probabilities(scored, splits["test"], fitted.probability(matrix(splits["test"], chosen)))
-    assert all(feature in caplog.text for feature in chosen)
+    assert all(feature in reports.text for feature in chosen)
 
 
 def test_component_model_matches_a_dense_decomposition(spark, model_data, splits):
@@ -149,7 +173,7 @@ def test_component_model_matches_a_dense_decomposition(spark, model_data, splits
     assert_probabilities(scored, splits["test"], fitted.probability(test @ axes))
 
 
-@pytest.mark.parametrize("tables", ["model_data", "awkward_data"])
+@pytest.mark.parametrize("tables", ["model_data", "awkward_data", "stray_codes_data"])
 def test_imputed_model_scores_incomplete_responses(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     rows = load_responses(data_dir, usable=False)
@@ -167,7 +191,9 @@ def test_imputed_model_scores_incomplete_responses(spark, request, tables):
     assert (scored.n_filled == answers[in_test].isna().sum(axis=1)).all()
 
 
-def test_saved_models_score_every_complete_request(spark, model_data, tmp_path, exact, requests):
+def test_saved_models_score_every_complete_request(
+    spark, model_data, tmp_path, exact, requests, reports
+):
     complete = requests[np.isfinite(matrix(requests)).all(axis=1)]
     expected = exact.probability(matrix(complete))
     scores = by_key(scoring.score_requests(spark, model_data, str(tmp_path)), "request_id")
@@ -175,6 +201,20 @@ def test_saved_models_score_every_complete_request(spark, model_data, tmp_path,
     for name in ("rf", "gbt", "mlp"):
         assert (tmp_path / "models" / name / "metadata").exists()
         assert np.corrcoef(scores.probability[scores.model == name], expected)[0, 1] >= 0.7
+    assert f"Left {len(requests) - len(complete)} requests unscored" in reports.text
+
+
+def test_explanations_add_up_to_the_score(spark, model_data, exact, requests):
+    complete = requests[np.isfinite(matrix(requests)).all(axis=1)]
+    explained = by_key(scoring.explain_request_scores(spark, model_data), "request_id")
+    assert explained.index.equals(complete.index)
+    parts, values = np.stack(explained.contributions), standardized(matrix(complete), exact.basis)
+    assert (np.abs(parts - values * exact.weights[1:]) <= 0.002 * np.abs(values)).all()
+    assert np.allclose(explained.baseline, exact.weights[0], atol=0.002)
+    assert np.allclose(explained.probability, sigmoid(explained.baseline + parts.sum(axis=1)))
+    for own, reasons in zip(parts, explained.reasons):
+        leading = np.argsort(-own, kind="stable")[:3]
+        assert list(reasons) == [FEATURES[slot] for slot in leading if own[slot] > 0]
 
 
 def test_streamed_requests_get_one_answer_each(spark, model_data, exact, requests):
