@@ -3,10 +3,3 @@
 They read documents with an integer ``doc_id`` and a ``text``. Nothing else in riskloom depends on
 this subpackage.
 """
-
-from pyspark import cloudpickle
-
-import riskloom
-
-# Task code travels with its tasks, so executors need NumPy and Arrow but no copy of riskloom.
-cloudpickle.register_pickle_by_value(riskloom)
