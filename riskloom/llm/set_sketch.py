@@ -21,6 +21,7 @@ REGISTER_TYPE = np.dtype("<u2")
 
 _BASE = 1.001
 _RATE = 20.0
+_VALUES_AT_ONCE = 2**19
 # A pair is given up when its best estimate is this many nats likelier than the threshold.
 _DECISIVE_LOG_RATIO = 20.0
 _WORD_WEIGHT = np.uint64(0x9E3779B97F4A7C15)
@@ -51,14 +52,16 @@ def sketch(sets: Sequence[np.ndarray]) -> np.ndarray:
     minima = np.full((len(sets), REGISTERS), np.inf)
     reached, drawn = np.zeros(len(elements)), 0
     while len(elements):
-        draws = np.arange(drawn, drawn + 1 + drawn // 2, dtype=np.uint64)
+        further = min(drawn // 2, _VALUES_AT_ONCE // len(elements))
+        draws = np.arange(drawn, drawn + 1 + further, dtype=np.uint64)
         random = mixed(mixed(draws)[:, None] ^ elements)
         uniform = ((random >> np.uint64(24)).view(np.int64) + 0.5) / 2**40
         spacings = -np.log(uniform)
         spacings[0] += reached
         values = np.cumsum(spacings, axis=0)
         registers = (random.view(np.int64) & 0xFFFFFF) * REGISTERS >> 24
-        np.minimum.at(minima.ravel(), (owners * np.int64(REGISTERS) + registers).ravel(), values.ravel())
+        cells = owners * np.int64(REGISTERS) + registers
+        np.minimum.at(minima.ravel(), cells.ravel(), values.ravel())
         going = np.flatnonzero(values[-1] < minima.max(axis=1)[owners])
         elements, owners, reached = elements[going], owners[going], values[-1][going]
         drawn += len(draws)
