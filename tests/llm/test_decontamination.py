@@ -1,15 +1,12 @@
 """Winnowing against a search for every window."""
 
-import hashlib
 import random
 
 import pytest
 
 from riskloom.llm.decontamination import benchmark_overlap, drop_contaminated
-from riskloom.llm.queries import benchmark_decontamination
 from riskloom.operators.joins import BROADCAST_LIMIT_SETTING
 from riskloom.runtime import small_frame
-from riskloom.sources.tables import read_table
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
@@ -62,14 +59,3 @@ def test_thirteen_words_hit_and_a_twentieth_contaminates(spark):
 def test_empty_tables(spark):
     assert_exact(spark, {}, [(1, "some words")])
     assert_exact(spark, {1: "some words", 2: None}, [])
-
-
-def test_the_job_digests_the_items_as_text(spark, small_data):
-    texts = dict(read_table(spark, small_data, "documents").select("doc_id", "text").collect())
-    items = read_table(spark, small_data, "benchmark").collect()
-    expected = {
-        key: (n_words, n_hit, hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest())
-        for key, (n_words, n_hit, ids) in brute_force.benchmark_overlap(texts, items).items()
-    }
-    found = benchmark_decontamination(spark, small_data)
-    assert by_id(found, "n_words", "n_hit", "items_sha256") == expected

@@ -49,7 +49,8 @@ def test_a_mixed_text_gets_its_spans(spark, model):
     text = " ".join(parts)
     found = model.identify(documents(spark, {1: "", 2: text})).where("doc_id = 2").first()
     assert [span.lang for span in found.spans] == ["bb", "cc", "dd", "aa"]
-    assert [span.start for span in found.spans] == pytest.approx(list(map(text.index, parts)), abs=15)
+    starts = [text.index(part) for part in parts]
+    assert [span.start for span in found.spans] == pytest.approx(starts, abs=15)
     assert text[found.spans[2].start : found.spans[2].end] == parts[2].rstrip(".")
     assert found.lang_pred == "cc"
     assert found.score == pytest.approx(len(parts[1]) / len(text), abs=0.05)

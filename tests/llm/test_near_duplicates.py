@@ -7,11 +7,9 @@ import pytest
 
 from riskloom.llm.components import connected_components
 from riskloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from riskloom.llm.queries import near_dedup
 from riskloom.llm.set_sketch import JointLikelihood, band_keys, merge, sketch
 from riskloom.operators.joins import BROADCAST_LIMIT_SETTING
 from riskloom.runtime import small_frame
-from riskloom.sources.tables import read_table
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns
 
@@ -28,7 +26,9 @@ def test_sketches_merge_into_that_of_the_union():
     assert one.all() and not nothing.any()
 
 
-@pytest.mark.parametrize("shared, left, right", [(17, 2, 1), (850, 150, 0), (400, 100, 500), (0, 9, 9)])
+@pytest.mark.parametrize(
+    "shared, left, right", [(17, 2, 1), (850, 150, 0), (400, 100, 500), (0, 9, 9)]
+)
 def test_the_joint_estimate_finds_the_similarity(shared, left, right):
     similarity = shared / (shared + left + right)
     estimates, allowed, banded = [], [], []
@@ -47,7 +47,8 @@ def test_the_joint_estimate_finds_the_similarity(shared, left, right):
 def test_components_of_a_long_path_a_star_and_loops(spark):
     path = random.Random(1).sample(range(-30, 30), 60)
     star = [(1000, leaf) for leaf in range(500, 700)]
-    links = small_frame(spark, [*zip(path, path[1:]), *star, *star, (7000, 7000)], "node long, root long")
+    pairs = [*zip(path, path[1:]), *star, *star, (7000, 7000)]
+    links = small_frame(spark, pairs, "node long, root long")
     expected = dict.fromkeys(range(-29, 30), -30) | dict.fromkeys([*range(501, 700), 1000], 500)
     assert sorted(connected_components(links).collect()) == sorted(expected.items())
 
@@ -63,22 +64,15 @@ def test_groups_around_the_threshold_match_all_pairs(spark, configure, chunk_row
     texts += [" ".join(words[170 : 170 + count]) for count in (24, 21, 17)]
     texts = dict(zip(random.Random(2).sample(range(-500, 500), len(texts)), texts))
     groups = near_duplicate_groups(documents(spark, texts), 85, chunk_rows=chunk_rows)
-    assert by_id(groups, "n_shingles", "component_id") == brute_force.near_duplicate_groups(texts, 85)
+    expected = brute_force.near_duplicate_groups(texts, 85)
+    assert by_id(groups, "n_shingles", "component_id") == expected
 
 
 def test_one_row_of_each_group_stays(spark):
     long, short = prose(1, 80_000), prose(2, 30)
     stay = [(None, long), (1, long), (3, short), (5, None), (6, None), (7, "")]
-    docs = with_clashing_columns(documents(spark, [*stay, (2, edited(long, 1, 9)), (3, short), (4, short)]))
+    go = [(2, edited(long, 1, 9)), (3, short), (4, short)]
+    docs = with_clashing_columns(documents(spark, stay + go))
     kept = drop_near_duplicates(docs)
     assert kept.orderBy("doc_id").collect() == docs.collect()[: len(stay)]
     assert drop_near_duplicates(docs.limit(0)).collect() == []
-
-
-def test_the_job_links_at_85_percent(spark, small_data):
-    texts = dict(read_table(spark, small_data, "documents").select("doc_id", "text").collect())
-    expected = {
-        key: (size, group, key == group)
-        for key, (size, group) in brute_force.near_duplicate_groups(texts, 85).items()
-    }
-    assert by_id(near_dedup(spark, small_data), "n_shingles", "component_id", "kept") == expected

@@ -14,7 +14,8 @@ TOKEN = hashlib.sha1(b"made up").hexdigest()
 
 def write_tables(spark, folder, docs, items):
     docs.write.parquet(f"{folder}/documents.parquet")
-    small_frame(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = small_frame(spark, items, "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

@@ -99,9 +99,10 @@ def test_reviewed_findings_teach_that_a_path_is_harmless(spark):
     ]
     schema = "value string, before string, after string, path string, label int"
     trained = SecretScanner.fit(small_frame(spark, findings, schema), [])
-    rows = [(key, f"token = {drawn(99, HEX, 40)}", path) for key, path in enumerate(["test", ".env"])]
-    found = by_id(trained.scan(small_frame(spark, rows, "doc_id long, text string, source string")), "secrets")
-    assert [len(found[key][0]) for key in (0, 1)] == [0, 1]
+    text = f"token = {drawn(99, HEX, 40)}"
+    rows = [(1, text, "test"), (2, text, ".env")]
+    found = trained.scan(small_frame(spark, rows, "doc_id long, text string, source string"))
+    assert [len(row.secrets) for row in found.collect()] == [0, 1]
 
 
 def test_dictionary_coverage_counts_overlapping_words_once(spark):

@@ -32,8 +32,9 @@ def test_texts_from_a_few_sentences_match_brute_force(spark, configure, rule, br
 
 def test_a_passage_in_a_third_of_the_documents_stays_in_the_first(spark):
     passage = prose("shared", 55)
-    clean = {key: f"{prose(key, 40)}\n{prose(-key - 1000, 40)}" for key in range(90)}
-    texts = clean | {key: f"{prose(key, 40)}\n{passage}\n{prose(-key - 1000, 40)}" for key in range(2, 90, 3)}
+    halves = {key: (prose(key, 40), prose(key + 1000, 40)) for key in range(90)}
+    clean = {key: "\n".join(both) for key, both in halves.items()}
+    texts = clean | {key: f"\n{passage}\n".join(halves[key]) for key in range(2, 90, 3)}
     cut = remove_repeated_sentences(documents(spark, texts).repartition(7))
     assert texts_of(cut) == clean | {2: texts[2]}
 

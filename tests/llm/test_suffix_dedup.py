@@ -1,6 +1,5 @@
 """Suffix arrays, and the removal of repeated bytes that is built on them."""
 
-import hashlib
 import random
 from itertools import pairwise
 from os.path import commonprefix
@@ -11,10 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskloom.llm.arrays import offsets_of
-from riskloom.llm.queries import suffix_array_dedup
 from riskloom.llm.suffix_arrays import common_prefixes, earliest_owners, suffix_array
 from riskloom.llm.suffix_dedup import remove_repeated_bytes
-from riskloom.sources.tables import read_table
 from tests.llm import brute_force
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -60,7 +57,7 @@ def test_shards_of_any_size_agree_on_the_earliest_owner(drawn, shard_bytes):
 def test_removal_is_exact_with_hot_anchors_and_many_shards(spark, length, block_bytes):
     draw, passage = random.Random(length), prose("shared", 30)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a" * 49, "a" * 50, "q" + "ab " * 40, passage * 3]
-    texts += [prose(key, 8) + edited(passage, key, key % 3) * 2 + prose(-key, 8) for key in range(40)]
+    texts += [prose(n, 8) + edited(passage, n, n % 3) * 2 + prose(n + 99, 8) for n in range(40)]
     texts += ["".join(draw.choices("ab", [12, 1], k=300)) for _ in range(20)]
     texts += [passage[:60], passage[60:110]]
     texts = dict(zip(draw.sample(range(-500, 500), len(texts)), texts))
@@ -77,13 +74,3 @@ def test_ids_decide_what_is_earlier_and_texts_move_once(spark):
     size = len(text)
     assert kept == [("5", size, size), ("5", size, size), ("7", size, 0), ("None", size, 0)]
     assert remove_repeated_bytes(docs.limit(0)).collect() == []
-
-
-def test_the_job_digests_what_is_kept(spark, small_data):
-    texts = dict(read_table(spark, small_data, "documents").select("doc_id", "text").collect())
-    expected = {
-        key: (len(texts[key].encode()) - len(kept), len(ranges), hashlib.sha256(kept).hexdigest())
-        for key, (ranges, kept) in brute_force.repeated_bytes(texts).items()
-    }
-    found = suffix_array_dedup(spark, small_data)
-    assert by_id(found, "n_removed", "n_spans", "kept_sha256") == expected

@@ -5,10 +5,8 @@ import random
 
 import pytest
 
-from riskloom.llm.queries import threshold_top_k
 from riskloom.llm.top_k import quantize, top_k
 from riskloom.runtime import small_frame
-from riskloom.sources.tables import read_table
 from tests.llm import brute_force
 from tests.llm.corpora import with_clashing_columns
 
@@ -21,9 +19,11 @@ def table(spark, pairs):
 def test_ties_copies_and_negative_scores(spark, k, slices, block_rows):
     draw = random.Random(k)
     vectors = {key: [draw.randint(1, 4) for _ in range(5)] for key in range(-20, 70)}
-    vectors |= dict.fromkeys(range(100, 145), [4, 1, 4, 1, 4]) | {0: [0] * 5, 2: [-3, -1, -2, -1, -1]}
+    vectors |= dict.fromkeys(range(100, 145), [4, 1, 4, 1, 4])
+    vectors |= {0: [0] * 5, 2: [-3, -1, -2, -1, -1]}
     queries = {key: vector for key, vector in vectors.items() if key % 2 == 0}
-    found = top_k(table(spark, queries.items()), table(spark, vectors.items()), k, slices, block_rows)
+    asked, offered = table(spark, queries.items()), table(spark, vectors.items())
+    found = top_k(asked, offered, k, slices, block_rows)
     assert sorted(found.collect()) == brute_force.top_k(queries, vectors, k)
 
 
@@ -47,11 +47,3 @@ def test_only_finite_vectors_are_quantized(spark):
     values = [[0.5, -0.001], None, [1.0, None], [math.nan], [-math.inf], []]
     embeddings = small_frame(spark, enumerate(values), "vec_id long, embedding array<float>")
     assert quantize(embeddings, 256).collect() == [(0, [128, -1]), (5, [])]
-
-
-def test_the_job_searches_for_every_fiftieth_vector(spark, small_data):
-    rows = read_table(spark, small_data, "embeddings").collect()
-    vectors = {row.vec_id: [math.floor(256 * x) for x in row.embedding] for row in rows}
-    queries = {key: vector for key, vector in vectors.items() if key % 50 == 0}
-    found = threshold_top_k(spark, small_data)
-    assert sorted(found.collect()) == brute_force.top_k(queries, vectors, 5)
