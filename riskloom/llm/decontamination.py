@@ -87,7 +87,7 @@ def words_of(text: Column) -> Column:
 
 
 def winnow(words: Column, guarantee: int) -> Column:
-    """Fingerprints, one of which lies in every run of ``guarantee`` words and depends on no more."""
+    """Fingerprints, one of which is chosen by each run of ``guarantee`` words alone."""
     gram = min(guarantee, max(_SHORTEST_GRAM, (guarantee + 1) // 2))
     reach = guarantee - gram + 1
 

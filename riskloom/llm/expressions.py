@@ -28,7 +28,7 @@ def total(numbers: Column) -> Column:
 
 
 def totals_before(numbers: Column) -> Column:
-    """For each integer of an array, the sum of those before it. Subtotals keep long arrays cheap."""
+    """For each integer of an array, the sum of those before it. Subtotals keep this cheap."""
 
     def from_subtotals(values: Column, subtotals: Column) -> Column:
         def before(_: Column, place: Column) -> Column:

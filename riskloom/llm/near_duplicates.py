@@ -52,7 +52,7 @@ def near_duplicate_groups(
     classes = linkable.groupBy("digest").agg(first, F.count("*").alias("rows"))
     classes = checkpointed(classes.select("first.*", "digest", "rows"))
     originals = classes.where(F.col("rows") > 1).select("digest", F.col("doc_id").alias("root"))
-    copy_links = lookup(linkable, originals, ["digest"]).select(F.col("doc_id").alias("node"), "root")
+    copy_links = lookup(linkable, originals, ["digest"]).selectExpr("doc_id AS node", "root")
 
     def links_in(tiles: DataFrame) -> DataFrame:
         return _confirmed_links(tiles, classes, docs, percent, shingle_words)
@@ -62,8 +62,8 @@ def near_duplicate_groups(
     large = checkpointed(sizes.where(F.col("chunks") > 1))
     roots = connected_components(links_in(_inner_tiles(members, large)).union(copy_links))
     if not large.isEmpty():
-        crowded = lookup(members, large.select("hub"), ["hub"])
-        roots = connected_components(links_in(_cross_tiles(crowded, roots, chunk_rows)).union(roots))
+        remaining = _cross_tiles(lookup(members, large.select("hub"), ["hub"]), roots, chunk_rows)
+        roots = connected_components(links_in(remaining).union(roots))
 
     return _with_component(sketches, roots).select(
         *DOCUMENT_KEY,
@@ -74,7 +74,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
-    """The rows, unchanged, that ``near_duplicate_groups`` keeps; one of any equal in id and text."""
+    """The rows, unchanged, that ``near_duplicate_groups`` keeps. Of repeated rows one stays."""
     groups = near_duplicate_groups(docs, percent, shingle_words)
     stays = spare_name(docs, "stays")
     verdicts = groups.groupBy(*DOCUMENT_KEY, F.col("kept").alias(stays)).count()
@@ -109,8 +109,8 @@ def _neighbourhoods(classes: DataFrame) -> DataFrame:
         "doc_id",
         "n_shingles",
     )
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("rows"))
-    shared = checkpointed(buckets.where(F.col("rows") > 1).drop("rows"))
+    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n"))
+    shared = checkpointed(buckets.where(F.col("n") > 1).drop("n"))
     return lookup(entries, shared, ["bucket"]).drop("bucket").distinct()
 
 
@@ -138,8 +138,8 @@ def _inner_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
 def _cross_tiles(members: DataFrame, roots: DataFrame, chunk_rows: int) -> DataFrame:
     """Tiles in which each chunk of outsiders meets itself and every other chunk."""
     labelled = checkpointed(_with_component(members, roots))
-    counts = labelled.groupBy("hub", "component").count()
-    largest = counts.groupBy("hub").agg(F.max(F.struct("count", "component")).component.alias("main"))
+    main = F.max(F.struct("count", "component")).component.alias("main")
+    largest = labelled.groupBy("hub", "component").count().groupBy("hub").agg(main)
     sided = lookup(labelled, checkpointed(largest), ["hub"])
     outside = F.col("component") != F.col("main")
     layout = sided.groupBy("hub").agg(
@@ -147,10 +147,11 @@ def _cross_tiles(members: DataFrame, roots: DataFrame, chunk_rows: int) -> DataF
         _chunks_for(~outside, chunk_rows).alias("inner"),
     )
     outer, inner = F.col("outer"), F.col("inner")
+    chunk = F.when(outside, _chunk_among(outer)).otherwise(outer + _chunk_among(inner))
     last_partner = F.when(outside, outer + inner).otherwise(outer) - 1
     return (
         lookup(sided, checkpointed(layout.where(outer > 0)), ["hub"])
-        .withColumn("chunk", F.when(outside, _chunk_among(outer)).otherwise(outer + _chunk_among(inner)))
+        .withColumn("chunk", chunk)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
         .withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
     )
@@ -162,9 +163,10 @@ def _confirmed_links(
     """Screen the tiles by their sketches, fetch the texts that are still needed, and compare."""
     places = tiles.select(*_TILE, "chunk", "component", "doc_id")
     sketched = places.join(classes.drop("digest", "rows"), "doc_id")
-    wanted = checkpointed(
-        sketched.groupBy(*_TILE).applyInArrow(lambda rows: screen_tile(rows, percent), sketched.schema)
+    screened = sketched.groupBy(*_TILE).applyInArrow(
+        lambda rows: screen_tile(rows, percent), sketched.schema
     )
+    wanted = checkpointed(screened)
     texts = lookup(keyed_texts(docs), wanted.select(*DOCUMENT_KEY).distinct(), DOCUMENT_KEY)
     complete = wanted.join(texts, DOCUMENT_KEY).groupBy(*_TILE)
     return complete.applyInArrow(

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from riskloom.llm.arrays import distinct, flat_bytes, offsets_of, sums_between
-from riskloom.llm.set_sketch import REGISTER_TYPE, REGISTERS, JointLikelihood, band_keys, shingle_set
+from riskloom.llm.set_sketch import REGISTER_TYPE, JointLikelihood, band_keys, shingle_set
 
 
 class _Tile:
@@ -16,7 +16,8 @@ class _Tile:
         self.percent = percent
         self.sizes = rows["n_shingles"].to_numpy()
         self.components = rows["component"].to_numpy().copy()
-        self._registers = flat_bytes(rows["registers"])[0].view(REGISTER_TYPE).reshape(-1, REGISTERS)
+        packed, _ = flat_bytes(rows["registers"])
+        self._registers = packed.view(REGISTER_TYPE).reshape(len(rows), -1)
         self._bands = band_keys(self._registers)
         has_two_chunks = rows["low"][0].as_py() != rows["high"][0].as_py()
         self._sides = rows["chunk"].to_numpy() if has_two_chunks else np.arange(len(rows))

@@ -100,6 +100,5 @@ def split_words(texts: pa.Array) -> Words:
     text_offsets = np.searchsorted(starts, text_starts)
     origins = np.repeat(text_starts[:-1], np.diff(text_offsets))
     form_scripts = scripts[form_points[form_offsets[:-1]]]
-    return Words(
-        text_offsets, starts - origins, ends - origins, forms, form_points, form_offsets, form_scripts
-    )
+    starts, ends = starts - origins, ends - origins
+    return Words(text_offsets, starts, ends, forms, form_points, form_offsets, form_scripts)

@@ -12,8 +12,9 @@ from riskloom.runtime import checkpointed
 
 # The shapes of a candidate: a private key, the password in a URL, any value that is assigned to a
 # name, and any long run of key characters. They are broad on purpose; the forest weeds them out.
+_KEY_TITLE = "[A-Z ]{0,20}PRIVATE KEY-----"
 _SHAPES = [
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s\\]++(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+    rf"-----BEGIN {_KEY_TITLE}(?:[\w+/=\s\\]++-----END {_KEY_TITLE}|(?:\s++[\w+/=]{{16,}}+)++)",
     r"(?<=:)[^\s:@/]{6,256}+(?=@)",
     r"""(?<=[=:] ?["']?)(?![/=:])[^\s"'`,;]{8,}+""",
     r"""(?<![\w+/-])[\w+/-]{20,}+(?:\.[\w-]{20,}+){0,2}(?:={1,2}(?![^\s"'`,;]))?""",
@@ -25,10 +26,12 @@ CANDIDATE_PATTERN = rf"(?<!\w)(?:{'|'.join(_SHAPES)})"
 # mark a value as a stand-in.
 _SECRET_WORDS = "secret|token|passw|pwd|credential|auth|bearer|private|key"
 _HARMLESS_WORDS = "sha[0-9]*|md5|hash|checksum|digest|commit|revision|uuid|id|etag|integrity|base64"
-PLACEHOLDER_WORDS = ["change", "dummy", "example", "here", "insert", "placeholder", "sample", "your"]
+PLACEHOLDER_WORDS = ["change", "dummy", "example", "here", "placeholder", "sample", "your"]
 CREDENTIAL_WORDS = ["access", "client", "password", "private", "secret", "token"]
 # Prefixes that issuers put on their credentials.
-_ISSUER_PREFIXES = "-----BEGIN|AKIA|ASIA|AIza|eyJ|gh[opsu]_|github_pat_|glpat-|hf_|sk-|sk_live_|xox[abp]-"
+_ISSUER_PREFIXES = (
+    "-----BEGIN|AKIA|ASIA|AIza|eyJ|gh[opsu]_|github_pat_|glpat-|hf_|sk-|sk_live_|xox[abp]-"
+)
 # Parts of paths that hold examples, and of paths that hold settings.
 _EXAMPLE_PATHS = "test|example|sample|fixture|mock|doc|readme|lock"
 _SETTINGS_PATHS = "env|conf|setting|secret|credential|deploy|ya?ml|propert"
@@ -58,7 +61,8 @@ def pieces(text: Column, path: Column) -> Column:
         return F.transform(gaps, piece)
 
     def around(values: Column) -> Column:
-        gaps = F.when(F.size(values) == 0, F.array(text)).otherwise(F.split(text, CANDIDATE_PATTERN))
+        between = F.split(text, CANDIDATE_PATTERN)
+        gaps = F.when(F.size(values) == 0, F.array(text)).otherwise(between)
         return let(gaps, lambda bound: arranged(values, bound))
 
     return let(F.regexp_extract_all(text, F.lit(CANDIDATE_PATTERN), 0), around)

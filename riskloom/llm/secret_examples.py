@@ -19,84 +19,104 @@ _ASSIGNMENTS = ["=", " = ", ' = "', "='", ": ", '": "']
 _PATHS = ["src/main.py", ".env", "config/app.yaml", "docs/setup.md", "tests/test_api.py", "web", ""]
 
 
-def generated_findings(spark: SparkSession, dictionary: Sequence[str], rows: int = 6000) -> DataFrame:
+def generated_findings(
+    spark: SparkSession, dictionary: Sequence[str], rows: int = 6000
+) -> DataFrame:
     """Labelled findings: credentials, and the look-alikes that scanners take for them.
 
-    The same dictionary always gives the same rows, in the same order.
+    The same dictionary always gives the same rows.
     """
+    nothing, secret_name, plain_name = F.lit(""), _named(_SECRET_NAMES), _named(_PLAIN_NAMES)
+    announced = _pick("lead", secret_name, secret_name, _one_of(_SECRET_LEADS, "phrase"))
+    harmless = _pick("lead", _named(_HARMLESS_NAMES), F.lit("commit "), nothing)
+    kinds = [
+        (1, announced, F.col("opaque")),
+        (1, announced, _pick("short", "password", "hex_string", "uuid")),
+        (1, _pick("lead", secret_name, plain_name, nothing), _issued_credential()),
+        (0, harmless, _pick("identifier", "opaque", "hex_string", "uuid")),
+        (0, announced, _placeholder()),
+        (0, _pick("lead", plain_name, nothing, nothing), _readable_value()),
+    ]
+    findings = [
+        F.struct(F.lit(label).alias("label"), lead.alias("lead"), value.alias("value"))
+        for label, lead, value in kinds
+    ]
+    drawn = _ingredients(spark, dictionary, rows).withColumn("kind", _pick("kind", *findings))
+    return drawn.select(
+        "kind.value",
+        F.concat_ws(" ", "word_4", "kind.lead").alias("before"),
+        F.concat(F.lit(" "), "word_5").alias("after"),
+        _one_of(_PATHS, "path").alias("path"),
+        "kind.label",
+    )
 
-    def word(purpose: str) -> Column:
-        return _one_of(dictionary, purpose)
 
-    def named(names: Sequence[str]) -> Column:
-        return F.concat(_one_of(names, "name"), _one_of(_ASSIGNMENTS, "assignment"))
+def _ingredients(spark: SparkSession, dictionary: Sequence[str], rows: int) -> DataFrame:
+    """For each ``id``: six dictionary words, and random strings of several alphabets and forms."""
+    words = {f"word_{number}": _one_of(dictionary, f"word {number}") for number in range(6)}
+    hex_string = _sometimes_upper(F.left("hex", _one_of([16, 18, 24, 32, 40, 64], "size")))
+    uuid = F.regexp_replace("hex", "(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
+    opaque = _pick("form", "hex_string", F.left("mixed", 16 + _number(40)), _first("base64", 40))
+    with_signs = _pick("signs", "mixed", F.translate("mixed", "AEIOU", "!#$%*"))
+    return (
+        spark.range(rows)
+        .withColumns({**words, "hex": F.sha2(F.col("id").cast("string"), 512)})
+        .withColumn("base64", F.regexp_replace(F.base64(F.unhex("hex")), r"[\s=]", ""))
+        .withColumn("mixed", F.translate("base64", "+/", ""))
+        .withColumn("digits", F.translate("hex", "abcdef", ""))
+        .withColumns({"hex_string": hex_string, "uuid": uuid})
+        .withColumns({"opaque": opaque, "password": F.left(with_signs, 8 + _number(12))})
+    )
 
-    hexadecimal = F.sha2(F.col("id").cast("string"), 512)
-    base64 = F.regexp_replace(F.base64(F.unhex(hexadecimal)), r"[\s=]", "")
-    mixed = F.translate(base64, "+/", "")
-    digits = F.translate(hexadecimal, "abcdef", "")
 
-    hex_string = _sometimes_upper(F.left(hexadecimal, _one_of([16, 18, 24, 32, 40, 64], "size")))
-    opaque = _pick("form", hex_string, F.left(mixed, 16 + _number(40)), F.left(base64, F.lit(40)))
-    uuid = F.regexp_replace(hexadecimal, "(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
-    password = F.left(_pick("signs", mixed, F.translate(mixed, "AEIOU", "!#$%*")), 8 + _number(12))
-    issued = _pick(
+def _issued_credential() -> Column:
+    return _pick(
         "issuer",
-        F.concat(F.lit("AKIA"), F.upper(F.left(mixed, F.lit(16)))),
-        F.concat(_one_of(["ghp_", "sk-", "sk_live_", "AIza"], "prefix"), F.left(mixed, F.lit(36))),
-        F.concat_ws("-", F.lit("xoxb"), F.left(digits, F.lit(12)), F.left(mixed, F.lit(24))),
-        F.concat_ws(".", F.concat(F.lit("eyJ"), F.left(mixed, F.lit(33))), mixed, F.reverse(mixed)),
-        F.concat_ws("\n", F.lit("-----BEGIN PRIVATE KEY-----"), base64, F.reverse(base64)),
+        F.format_string("AKIA%s", F.upper(_first("mixed", 16))),
+        F.concat(_one_of(["ghp_", "sk-", "sk_live_", "AIza"], "prefix"), _first("mixed", 36)),
+        F.format_string("xoxb-%s-%s", _first("digits", 12), _first("mixed", 24)),
+        F.format_string("eyJ%s.%s.%s", _first("mixed", 33), "mixed", F.reverse("mixed")),
+        F.format_string("-----BEGIN PRIVATE KEY-----\n%s\n%s", "base64", F.reverse("base64")),
     )
-    words = [word(f"word {number}") for number in range(4)]
-    placeholder_words = [_one_of(PLACEHOLDER_WORDS, "hint"), _one_of(CREDENTIAL_WORDS, "noun")]
-    placeholder = _pick(
+
+
+def _placeholder() -> Column:
+    hint, noun = _one_of(PLACEHOLDER_WORDS, "hint"), _one_of(CREDENTIAL_WORDS, "noun")
+    filler = F.repeat(_one_of("xX0*", "filler"), 8 + _number(32))
+    return _pick(
         "placeholder",
-        _sometimes_upper(F.concat_ws("_", *placeholder_words)),
-        F.concat(F.lit("<"), F.concat_ws("-", *placeholder_words), F.lit(">")),
-        F.concat(F.lit("${"), F.upper(F.concat_ws("_", words[0], placeholder_words[1])), F.lit("}")),
-        F.concat(F.concat_ws(".", *words[:2], placeholder_words[1]), _one_of(["", "()", "["], "end")),
-        F.concat(_one_of(["", "sk-"], "prefix"), F.repeat(_one_of("xX0*", "fill"), 8 + _number(32))),
+        _sometimes_upper(F.concat_ws("_", hint, noun)),
+        F.format_string("<%s-%s>", hint, noun),
+        F.upper(F.format_string("${%s_%s}", "word_0", noun)),
+        F.format_string("%s.%s.%s%s", "word_0", "word_1", noun, _one_of(["", "()", "["], "end")),
+        F.concat(_one_of(["", "sk-"], "prefix"), filler),
     )
-    readable = _pick(
+
+
+def _readable_value() -> Column:
+    words = [f"word_{number}" for number in range(4)]
+    return _pick(
         "readable",
         _sometimes_upper(F.concat(*words)),
-        _sometimes_upper(F.concat(*[F.reverse(each) for each in words[:3]], words[3])),
-        F.concat(*[F.initcap(each) for each in words]),
+        _sometimes_upper(F.concat(*map(F.reverse, words[:3]), words[3])),
+        F.concat(*map(F.initcap, words)),
         _sometimes_upper(F.concat_ws("_", *words)),
-        F.concat_ws("/", *words, F.left(digits, _number(5))),
-        F.concat(F.concat_ws(".", words[0], F.left(digits, F.lit(2))), F.lit("@example.com")),
-        F.left(digits, 8 + _number(24)),
+        F.concat_ws("/", *words, F.left("digits", _number(5))),
+        F.format_string("%s.%s@example.com", "word_0", _first("digits", 2)),
+        F.left("digits", 8 + _number(24)),
     )
 
-    nothing = F.lit("")
-    announced = _pick("lead", named(_SECRET_NAMES), named(_SECRET_NAMES), _one_of(_SECRET_LEADS, "it"))
-    harmless = _pick("lead", named(_HARMLESS_NAMES), F.lit("commit "), nothing)
-    anywhere = _pick("lead", named(_SECRET_NAMES), named(_PLAIN_NAMES), nothing)
-    kinds = [
-        (1, announced, opaque),
-        (1, announced, _pick("short", password, hex_string, uuid)),
-        (1, anywhere, issued),
-        (0, harmless, _pick("identifier", opaque, hex_string, uuid)),
-        (0, announced, placeholder),
-        (0, _pick("lead", named(_PLAIN_NAMES), nothing, nothing), readable),
-    ]
-    findings = [
-        F.struct(F.lit(label).alias("label"), lead.alias("lead"), value.alias("value"))
-        for label, lead, value in kinds
-    ]
-    drawn = spark.range(rows, numPartitions=1).select("id", F.inline(F.array(_pick("kind", *findings))))
-    return drawn.select(
-        "value",
-        F.concat_ws(" ", word("earlier"), "lead").alias("before"),
-        F.concat(F.lit(" "), word("later")).alias("after"),
-        _one_of(_PATHS, "path").alias("path"),
-        "label",
-    )
 
+def _named(names: Sequence[str]) -> Column:
+    return F.concat(_one_of(names, "name"), _one_of(_ASSIGNMENTS, "assignment"))
 
-def _number(below: int, purpose: str = "length") -> Column:
-    return F.pmod(F.xxhash64("id", F.lit(purpose)), below).cast("int")
+
+def _first(column: str, characters: int) -> Column:
+    return F.substring(column, 1, characters)
+
+
+def _sometimes_upper(value: Column) -> Column:
+    return F.when(_number(4, "case") == 0, F.upper(value)).otherwise(value)
 
 
 def _one_of(values: Sequence, purpose: str) -> Column:
@@ -104,9 +124,10 @@ def _one_of(values: Sequence, purpose: str) -> Column:
     return options[_number(len(values), purpose)]
 
 
-def _pick(purpose: str, *options: Column) -> Column:
+def _pick(purpose: str, *options: Column | str) -> Column:
     return F.array(*options)[_number(len(options), purpose)]
 
 
-def _sometimes_upper(value: Column) -> Column:
-    return F.when(_number(4, "case") == 0, F.upper(value)).otherwise(value)
+def _number(below: int, purpose: str = "length") -> Column:
+    """A draw for each ``id`` that is independent of its draws for other purposes."""
+    return F.expr(f"CAST(pmod(xxhash64(id, '{purpose}'), {below}) AS INT)")

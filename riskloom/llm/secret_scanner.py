@@ -44,8 +44,8 @@ class SecretScanner:
             F.col("label").cast("double"),
             F.struct(*_FINDING).alias("finding"),
         )
-        rows = checkpointed(usable).withColumn("features", F.expr(features_sql("finding", dictionary)))
-        with training_set(rows, "key") as train:
+        features = F.expr(features_sql("finding", dictionary))
+        with training_set(checkpointed(usable).withColumn("features", features), "key") as train:
             model = fit(random_forest(trees, depth), train)
         return cls(dictionary, forest_sql(findings.sparkSession, model))
 
@@ -73,8 +73,8 @@ class SecretScanner:
 
         def located(part: Column, offset: Column) -> Column:
             start = offset + F.length(part.gap)
-            end = start + F.length(part.value)
-            return F.struct(start.alias("start"), end.alias("end"), part.probability.alias("probability"))
+            place = [start.alias("start"), (start + F.length(part.value)).alias("end")]
+            return F.struct(*place, part.probability.alias("probability"))
 
         candidates = F.zip_with(parts, totals_before(lengths), located)
         return judged.select(
@@ -114,8 +114,8 @@ def forest_sql(spark: SparkSession, model: RandomForestClassificationModel) -> s
     """SQL for a forest's probability of class 1, given an array called ``features``."""
     folder = output_folder(spark, None)
     save_model(spark, model, folder, "forest")
-    saved = spark.read.parquet(f"{model_path(folder, 'forest')}/data").select("treeID", "nodeData.*")
-    nodes = {(node.treeID, node.id): node for node in saved.collect()}
+    saved = spark.read.parquet(f"{model_path(folder, 'forest')}/data")
+    nodes = {(row.treeID, row.id): row for row in saved.select("treeID", "nodeData.*").collect()}
     trees = [_subtree_sql(nodes, tree, 0) for tree in range(model.getNumTrees)]
     return f"({' + '.join(trees)}) / {len(trees)}"
 

@@ -60,8 +60,9 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     if min(rule.sentences, rule.words, rule.long_words) < 1:
         raise ValueError("A span needs at least one sentence and one word")
     spans = map_blocks(keyed_texts(docs), lambda block: _hashed_spans(block, rule), _SPANS)
-    order = Window.partitionBy("high", "low").orderBy(F.asc_nulls_last("doc_id"), "text_key", "start")
-    ranked = spans.withColumn("repeat", F.col("repeat") | (F.rank().over(order) > 1))
+    in_order = [F.asc_nulls_last("doc_id"), "text_key", "start"]
+    place = F.rank().over(Window.partitionBy("high", "low").orderBy(*in_order))
+    ranked = spans.withColumn("repeat", F.col("repeat") | (place > 1))
     repeats = F.sort_array(F.collect_list(F.struct("start", "end")))
     cuts = ranked.where("repeat").groupBy(*DOCUMENT_KEY).agg(let(repeats, _merged).alias("removed"))
     marked = joined(docs, cuts, "removed").withColumn("removed", F.coalesce("removed", F.array()))
@@ -74,7 +75,8 @@ def _hashed_spans(block: pa.RecordBatch, rule: SpanRule) -> list:
     digests, sentences, counts = bytearray(), [], []
     for text in block["text"].to_pylist():
         text, known = text.lower(), len(sentences)
-        for start, end in pairwise([0, *map(re.Match.end, _SENTENCE_END.finditer(text)), len(text)]):
+        breaks = map(re.Match.end, _SENTENCE_END.finditer(text))
+        for start, end in pairwise([0, *breaks, len(text)]):
             if words := text[start:end].split():
                 digests += xxh3_128_digest(b" ".join(words))
                 sentences.append((start, end, len(words)))
@@ -124,10 +126,13 @@ def _shortest_runs(
 
 def _merged(spans: Column) -> Column:
     """Join sorted spans that touch. Their ends ascend too, since each is a shortest run."""
-    starts = F.filter(spans, lambda span, i: (i == 0) | (F.get(spans, i - 1)["end"] < span["start"]))
-    ends = F.filter(
-        spans, lambda span, i: (i + 1 == F.size(spans)) | (span["end"] < F.get(spans, i + 1)["start"])
-    )
+
+    def is_followed_by_gap(place: Column) -> Column:
+        apart = F.get(spans, place)["end"] < F.get(spans, place + 1)["start"]
+        return F.coalesce(apart, F.lit(True))
+
+    starts = F.filter(spans, lambda _, place: is_followed_by_gap(place - 1))
+    ends = F.filter(spans, lambda _, place: is_followed_by_gap(place))
     return F.zip_with(
         starts, ends, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end"))
     )

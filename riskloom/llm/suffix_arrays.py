@@ -16,7 +16,7 @@ _RANKS_PAST_END = 8
 
 @dataclass(frozen=True)
 class _Shard:
-    """A shard's distinct strings in sorted order, their earliest owners, and each window's string."""
+    """A shard's sorted distinct strings, their earliest owners, and each window's string."""
 
     strings: np.ndarray
     earliest: np.ndarray
@@ -35,7 +35,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         raise ValueError(f"A shard holds at most {SHARD_BYTES} bytes")
     bits = (size + _RANKS_PAST_END).bit_length()
     order = np.empty(size, np.int64)
-    # Past the end, ranks fall with the distance, so that of two equal suffixes the shorter is first.
+    # Past the end, ranks fall with the distance, so that a suffix precedes its extensions.
     rank = np.empty(size + _RANKS_PAST_END, np.int32)
     rank[size:] = np.arange(_RANKS_PAST_END)[::-1]
     slots = suffixes = np.arange(size)

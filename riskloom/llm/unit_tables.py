@@ -53,7 +53,8 @@ def sum_over_units(
     def sum_frequent(block: pa.RecordBatch) -> list:
         lists = units.cut(block["text"])
         offsets = lists.offsets.to_numpy()
-        values = frequent["value"].combine_chunks().take(pc.index_in(lists.values, frequent["unit"]))
+        places = pc.index_in(lists.values, frequent["unit"])
+        values = frequent["value"].combine_chunks().take(places)
         rare = values.is_null()
         rare_offsets = offsets_of(sums_between(rare.to_numpy(zero_copy_only=False), offsets))
         return [
