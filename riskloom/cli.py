@@ -7,7 +7,6 @@ import logging
 import time
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ from riskloom.sources.model_files import save_model
 from riskloom.sources.split_store import SplitStore
 from riskloom.sources.tables import write_table
 from riskloom.streaming.intake import start_file_intake
-from riskloom.study import prepare_named_csv, run_study, study_records
+from riskloom.study import Preparation, prepare_named_csv, run_study, study_records
 
 log = logging.getLogger(__name__)
 
@@ -124,13 +123,12 @@ def _model_settings(assignments: Sequence[tuple[str, object]]) -> dict[str, dict
 def _study(options: argparse.Namespace) -> None:
     """Prepare CSV exports, then train, test, record and save the classifiers."""
     started = time.perf_counter()
-    preparation = replace(
-        EXPORT_PREPARATION, features=options.features, label=options.label, scale_on=options.scale_on
-    )
+    splits = EXPORT_PREPARATION.splits
+    preparation = Preparation(options.features, options.label, splits, options.scale_on)
     algorithms = configured_algorithms(_model_settings(options.set))
     run_chosen = partial(
         run_study,
-        key=preparation.splits.key,
+        key=splits.key,
         out_dir=options.output,
         algorithms=[algorithm for algorithm in algorithms if algorithm.key in options.models],
         held_out=options.held_out,

@@ -94,7 +94,7 @@ class Algorithm:
     def settings(self) -> dict[str, Any]:
         """Every setting with the value that it has here."""
         parameters = inspect.signature(self.make).parameters.values()
-        defaults = {each.name: each.default for each in parameters if each.default is not each.empty}
+        defaults = {one.name: one.default for one in parameters if one.default is not one.empty}
         return {**defaults, **self.changes}
 
     def configured(self, **changes: Any) -> "Algorithm":

@@ -111,9 +111,9 @@ def numbered(rows: DataFrame, group: str, order: Sequence[Column | str], name: s
     places = {"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     # Places depend on how the sort is cut, so both of their uses must see one computation.
     placed = checkpointed(rows.orderBy(group, *order).withColumns(places))
-    pieces = placed.groupBy(group, "_task").agg(F.count("*").alias("n"), F.min("_place").alias("at"))
+    parts = placed.groupBy(group, "_task").agg(F.count("*").alias("n"), F.min("_place").alias("at"))
     before = F.sum("n").over(up_to_here(Window.partitionBy(group).orderBy("_task"))) - F.col("n")
-    shifts = pieces.select(group, "_task", (before - F.col("at")).alias("_shift"))
+    shifts = parts.select(group, "_task", (before - F.col("at")).alias("_shift"))
     shifted = lookup(placed, checkpointed(shifts), [group, "_task"])
     return checkpointed(shifted.select(*rows.columns, F.expr("_place + _shift").alias(name)))
 

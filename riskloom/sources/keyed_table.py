@@ -79,8 +79,9 @@ class KeyedTable:
     def unused_folders(self) -> list[str]:
         """Folders of merged or failed updates that a retention job may remove between updates."""
         version = self._current_version() or {"folders": []}
-        unused = set(self._root.names()) - {folder["name"] for folder in version["folders"]}
-        return [f"{self._root.path}/{name}" for name in sorted(unused) if name.startswith("update-")]
+        updates = {name for name in self._root.names() if name.startswith("update-")}
+        unused = updates - {folder["name"] for folder in version["folders"]}
+        return [f"{self._root.path}/{name}" for name in sorted(unused)]
 
     def _current_version(self) -> dict | None:
         """Versions are numbered without gaps, so a few probes find the last without a listing."""

@@ -46,9 +46,10 @@ def test_order_quotes_and_extra_columns_change_nothing(spark, model_data, tmp_pa
         rows.to_csv(tmp_path / f"{name}.csv", index=False, quoting=quoting)
         columns = ["--label", "label", "--features", "bmi", "age", "highbp"]
         model = ["--models", "rf", "--set", "rf.num_trees=3", "--max-train-rows", "4000"]
-        main(["study", f"{tmp_path / name}.csv", "--output", str(tmp_path / name), *columns, *model])
-        record = json.loads(next((tmp_path / name / "metrics").rglob("*.json")).read_text())
-        splits = pd.read_parquet(tmp_path / name / "splits").set_index("line_id").split.to_dict()
+        out = tmp_path / name
+        main(["study", f"{out}.csv", "--output", str(out), *columns, *model])
+        record = json.loads(next((out / "metrics").rglob("*.json")).read_text())
+        splits = pd.read_parquet(out / "splits").set_index("line_id").split.to_dict()
         return splits, record["confusion"], record["auc_roc"], record["settings"]["num_trees"]
 
     expected = study("plain", plain, csv.QUOTE_MINIMAL)

@@ -23,7 +23,8 @@ def session_without_the_setting(master):
     context = SimpleNamespace(
         master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
     )
-    return SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/w"}, sparkContext=context), chosen
+    settings = {"spark.sql.warehouse.dir": "file:/w"}
+    return SimpleNamespace(conf=settings, sparkContext=context), chosen
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

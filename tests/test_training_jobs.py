@@ -117,10 +117,11 @@ def test_held_out_labels_change_no_score(spark, model_data, flipped_data, job, s
 
 
 def test_a_row_bound_touches_only_the_fitting(spark, model_data, tmp_path, splits, reports):
-    scored = training.train_logistic_regression(spark, model_data, str(tmp_path), max_train_rows=900)
+    out_dir = str(tmp_path)
+    scored = training.train_logistic_regression(spark, model_data, out_dir, max_train_rows=900)
     assert by_key(scored).label.equals(splits["test"].label)
     assert int(re.search(r"Training on (\d+) rows", reports.text)[1]) == pytest.approx(900, abs=120)
-    assert SplitStore(spark, str(tmp_path)).scaling().n_rows == sum(map(len, splits.values()))
+    assert SplitStore(spark, out_dir).scaling().n_rows == sum(map(len, splits.values()))
     with pytest.raises(ValueError, match="not .'depth'."):
         training.train_random_forest(spark, model_data, depth=3)
 
