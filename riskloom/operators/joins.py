@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from riskloom.functions.sql_text import quoted
 from riskloom.runtime import task_count
@@ -39,16 +39,17 @@ def lookup(facts: DataFrame, table: DataFrame, key: Sequence[str], how: str = "i
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    row_bytes = sum(map(_field_bytes, table.schema))
+    row_bytes = sum(_bytes_of(F.col(quoted(field.name)), field.dataType) for field in table.schema)
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def _field_bytes(field: StructField) -> Column:
-    value = F.col(quoted(field.name))
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, (ArrayType, MapType)):
         # As JSON an eight-byte element takes at least two characters.
         return 8 + 4 * F.coalesce(F.octet_length(F.to_json(value)), F.lit(0))
-    if isinstance(field.dataType, (StringType, BinaryType)):
+    if isinstance(kind, (StringType, BinaryType)):
         return 8 + F.coalesce(F.octet_length(value), F.lit(0))
     return F.lit(8)
 
