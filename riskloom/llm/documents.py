@@ -45,15 +45,18 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def joined(docs: DataFrame, verdicts: DataFrame, name: str) -> DataFrame:
+def joined(docs: DataFrame, verdicts: DataFrame, name: str, may_be_few: bool = True) -> DataFrame:
     """Give every row the column ``name`` of the verdict with its ``DOCUMENT_KEY``, or null.
 
-    Null ids match. While the verdicts are small enough to broadcast, the texts are not shuffled.
+    Null ids match. Verdicts that ``may_be_few`` are measured first, and while they are small enough
+    to broadcast, the texts are not shuffled.
     """
-    table = checkpointed(verdicts.select(F.struct(*DOCUMENT_KEY).alias("key"), name))
+    table = verdicts.select(F.struct(*DOCUMENT_KEY).alias("key"), name)
     own_key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"))
     rows = docs.drop(name).select(F.struct("*").alias("row"), own_key.alias("key"))
-    return lookup(rows, table, ["key"], "left").select("row.*", name)
+    if may_be_few:
+        return lookup(rows, checkpointed(table), ["key"], "left").select("row.*", name)
+    return rows.join(table.hint("merge"), "key", "left").select("row.*", name)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -65,7 +65,9 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     ranked = spans.withColumn("repeat", F.col("repeat") | (place > 1))
     repeats = F.sort_array(F.collect_list(F.struct("start", "end")))
     cuts = ranked.where("repeat").groupBy(*DOCUMENT_KEY).agg(let(repeats, _merged).alias("removed"))
-    marked = joined(docs, cuts, "removed").withColumn("removed", F.coalesce("removed", F.array()))
+    # Boilerplate touches a large share of any corpus, so the cuts grow with it.
+    marked = joined(docs, cuts, "removed", may_be_few=False)
+    marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
     remainder = let(text_bytes(), lambda text: _outside(text, F.col("removed")))
     return with_text(marked, F.when(F.size("removed") > 0, remainder).otherwise(F.col("text")))
 
