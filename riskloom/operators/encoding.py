@@ -19,7 +19,7 @@ class Encoding:
     """A table with the ``index`` of every category, and the number of categories by column.
 
     A category is the ``text`` or ``number`` that a ``column`` holds. The table is joined to the
-    rows that are encoded, and never comes to the driver.
+    rows that are encoded, and is never collected.
     """
 
     categories: DataFrame

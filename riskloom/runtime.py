@@ -79,7 +79,7 @@ def task_count(spark: SparkSession) -> int:
 
 
 def machine_count(spark: SparkSession) -> int:
-    """How many machines the application has just now, the driver's included."""
+    """How many machines the application has just now, this one included."""
     processes = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
     return 1 if is_local(spark) else len({process.host() for process in processes})
 

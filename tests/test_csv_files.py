@@ -2,8 +2,6 @@
 
 import gzip
 
-import pytest
-
 from riskloom.sources.csv_files import read_csv, read_lines
 from riskloom.sources.csv_lines import files_lacking, parse_named
 
