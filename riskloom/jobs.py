@@ -27,4 +27,5 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _required_arguments(function: Callable) -> list[str]:
     parameters = inspect.signature(function).parameters.values()
-    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    named = [parameter for parameter in parameters if parameter.kind is not parameter.VAR_KEYWORD]
+    return [parameter.name for parameter in named if parameter.default is parameter.empty]

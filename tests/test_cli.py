@@ -64,4 +64,4 @@ def test_a_job_stores_its_result(spark, small_data, tmp_path):
 
 def test_jobs_are_listed_with_their_purpose(capsys):
     main(["jobs"])
-    assert "roc_auc" in capsys.readouterr().out
+    assert {"roc_auc", "train_perceptron"} <= set(capsys.readouterr().out.split())
