@@ -38,5 +38,7 @@ def map_blocks(
             for start, end in stretches(measure(column).fill_null(0).to_numpy(), block_size):
                 columns = kernel(batch.slice(start, end - start))
                 yield pa.record_batch(list(columns), names=arrow_schema.names).cast(arrow_schema)
+            # A worker outlives its task, and would keep this memory through all later stages.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, struct)

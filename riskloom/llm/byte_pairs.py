@@ -29,6 +29,7 @@ from riskloom.llm.arrays import (
     places_in_runs,
     run_offsets,
     run_starts,
+    stretches,
 )
 from riskloom.llm.blocks import map_blocks
 from riskloom.llm.documents import text_bytes
@@ -38,8 +39,10 @@ from riskloom.llm.documents import text_bytes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _REPLAY_BYTES = 8 * 2**20
-_DECODE_TOKENS = 2**20
+_DECODE_TOKENS = 2**18
 _NO_MERGE = -1
+_ENCODED = "doc_id long, token_ids array<int>"
+_DECODED = f"{_ENCODED}, decoded binary"
 
 
 @dataclass(frozen=True)
@@ -96,9 +99,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ids come out as they went in. Other columns are ignored; an empty table gives no rows.
     """
     return map_blocks(
-        docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")),
+        _texts(docs),
         lambda block: [block["doc_id"], encode_texts(block["text"], vocabulary)],
-        "doc_id long, token_ids array<int>",
+        _ENCODED,
         block_size=_REPLAY_BYTES,
     )
 
@@ -111,12 +114,28 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_blocks(
         encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>")),
         lambda block: [*block.columns, decode_lists(block["token_ids"], vocabulary)],
-        "doc_id long, token_ids array<int>, decoded binary",
+        _DECODED,
         sized_by="token_ids",
         block_size=_DECODE_TOKENS,
     )
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """What ``decode`` makes of ``encode``, with one Python worker per task instead of two."""
+
+    def there_and_back(block: pa.RecordBatch) -> list[pa.Array]:
+        token_ids = encode_texts(block["text"], vocabulary)
+        parts = stretches(token_ids.value_lengths().to_numpy(), _DECODE_TOKENS)
+        decoded = [decode_lists(token_ids[start:end], vocabulary) for start, end in parts]
+        return [block["doc_id"], token_ids, pa.concat_arrays(decoded)]
+
+    return map_blocks(_texts(docs), there_and_back, _DECODED, block_size=_REPLAY_BYTES)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+
+
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The token ids of a block of UTF-8 texts. Each distinct word is encoded once."""
     split = regex.compile(vocabulary.pattern).findall

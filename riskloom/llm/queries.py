@@ -45,9 +45,8 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, with digests of its token ids and its decoded bytes."""
-    vocabulary = load_vocabulary(tokenizer_dir)
-    encoded = byte_pairs.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return byte_pairs.decode(encoded, vocabulary).select("doc_id", *token_digests())
+    docs, vocabulary = read_table(spark, data_dir, "documents"), load_vocabulary(tokenizer_dir)
+    return byte_pairs.round_trip(docs, vocabulary).select("doc_id", *token_digests())
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,14 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.llm.byte_pairs import SPLIT_PATTERN, Vocabulary, decode, encode, encode_texts
+from riskloom.llm.byte_pairs import (
+    SPLIT_PATTERN,
+    Vocabulary,
+    decode,
+    encode,
+    encode_texts,
+    round_trip,
+)
 from riskloom.llm.queries import bpe_round_trip, load_vocabulary
 from riskloom.runtime import small_frame
 from riskloom.sources.tables import read_table
@@ -51,6 +58,7 @@ def test_odd_rows_survive_the_round_trip(spark, vocabulary, expected_ids):
     docs = with_clashing_columns(documents(spark, pairs))
     decoded = decode(encode(docs, vocabulary), vocabulary)
     assert decoded.collect() == [(k, expected_ids(t or ""), (t or "").encode()) for k, t in pairs]
+    assert round_trip(docs, vocabulary).collect() == decoded.collect()
     assert "Exchange" not in final_plan(decoded)
     assert decode(encode(docs.limit(0), vocabulary), vocabulary).collect() == []
 
