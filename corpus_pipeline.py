@@ -6,7 +6,7 @@ its share of one stage. All stages but the last return the columns that they wer
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm import byte_pairs
+from riskloom.llm.byte_pairs import round_trip
 from riskloom.llm.decontamination import drop_contaminated
 from riskloom.llm.language_id import LanguageModel
 from riskloom.llm.near_duplicates import drop_near_duplicates
@@ -51,9 +51,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens.
     """
-    vocabulary = load_vocabulary()
-    decoded = byte_pairs.decode(byte_pairs.encode(docs, vocabulary), vocabulary)
-    return decoded.select("doc_id", "token_ids", *token_digests())
+    return round_trip(docs, load_vocabulary()).select("doc_id", "token_ids", *token_digests())
 
 
 STAGES = [
