@@ -6,7 +6,7 @@ against its children's by how well each coded the training texts, which mixes al
 
 The whole model follows from the counts of grams: ``depth`` context bytes and the byte after them.
 Those stay distributed, grouped by their last two context bytes, so each task holds whole subtrees.
-Only a summary for the two levels above them, of at most 65,536 rows, reaches the driver.
+Only a summary for the two levels above them, of at most 65,536 rows, is collected.
 """
 
 import math

@@ -1,6 +1,6 @@
 """Building blocks for operators that are written in Spark's own functions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def constants(values: Sequence, element_type: str) -> Column:
+    """An array literal that reaches the JVM in one call. No value may hold a vertical bar."""
+    return F.split(F.lit("|".join(map(str, values))), r"\|").cast(f"array<{element_type}>")
+
+
 def indices(count: Column) -> Column:
     """The numbers from 0 up to ``count``; none if it is not positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())

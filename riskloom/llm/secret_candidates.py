@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from riskloom.llm.expressions import frequency_floor, let
 from riskloom.runtime import checkpointed
 
+_KEY_TITLE = "[A-Z ]{0,20}PRIVATE KEY-----"
+# The start of a further assignment or of a URL, which must not be swallowed as part of a value.
+_INNER_NAME = r"[A-Za-z_.-]{1,64}+(?:=[^\s=]|://)"
 # The shapes of a candidate: a private key, the password in a URL, any value that is assigned to a
 # name, and any long run of key characters. They are broad on purpose; the forest weeds them out.
-_KEY_TITLE = "[A-Z ]{0,20}PRIVATE KEY-----"
 _SHAPES = [
     rf"-----BEGIN {_KEY_TITLE}(?:[\w+/=\s\\]++-----END {_KEY_TITLE}|(?:\s++[\w+/=]{{16,}}+)++)",
     r"(?<=:)[^\s:@/]{6,256}+(?=@)",
-    r"""(?<=[=:] ?["']?)(?![/=:])[^\s"'`,;]{8,}+""",
+    rf"""(?<=[=:] ?["']?)(?![/=:]|{_INNER_NAME})(?:[^\s"'`,;&]|&(?!{_INNER_NAME})){{8,}}+""",
     r"""(?<![\w+/-])[\w+/-]{20,}+(?:\.[\w-]{20,}+){0,2}(?:={1,2}(?![^\s"'`,;]))?""",
 ]
 # No candidate starts inside a word, which rejects most positions with one test.
@@ -77,26 +79,24 @@ def corpus_dictionary(docs: DataFrame, size: int = 5000) -> list[str]:
     return sorted({row.word for row in common} | {*PLACEHOLDER_WORDS, *CREDENTIAL_WORDS})
 
 
-def features_sql(candidate: str, dictionary: Sequence[str]) -> str:
-    """SQL for the feature array of a struct with ``value``, ``before``, ``after`` and ``path``."""
-    value = f"{candidate}.value"
+def features(candidate: Column, dictionary: Sequence[str]) -> Column:
+    """The feature array of a struct with ``value``, ``before``, ``after`` and ``path``."""
+    value = candidate["value"]
     before, after, path = (
-        f"lower(coalesce({candidate}.{name}, ''))" for name in ("before", "after", "path")
+        F.lower(F.coalesce(candidate[name], F.lit(""))) for name in ("before", "after", "path")
     )
-    around = f"concat({before}, ' ', {after})"
-
-    def per_character(count: str) -> str:
-        return f"{count} / greatest(length({value}), 1)"
+    around = F.concat_ws(" ", before, after)
+    length = F.greatest(F.length(value), F.lit(1))
 
-    def share(pattern: str) -> str:
-        return per_character(f"regexp_count({value}, r'{pattern}')")
+    def share(pattern: str) -> Column:
+        return F.regexp_count(value, F.lit(pattern)) / length
 
     shape = [
-        f"length({value})",
+        length,
         share("[0-9]"),
         share("[A-Z]"),
         share(r"[.(){}<>\[\]]"),
-        f"{value} RLIKE '^(?:{_ISSUER_PREFIXES})'",
+        value.rlike(f"^(?:{_ISSUER_PREFIXES})"),
     ]
     transitions = [
         share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
@@ -104,30 +104,31 @@ def features_sql(candidate: str, dictionary: Sequence[str]) -> str:
         share("[A-Za-z0-9](?=[^A-Za-z0-9])"),
         share(r"(.)(?=\1)"),
     ]
-    coverage = [per_character(_covered_characters(value, dictionary))]
-    location = [f"{path} RLIKE '{_EXAMPLE_PATHS}'", f"{path} RLIKE '{_SETTINGS_PATHS}'"]
+    coverage = [covered_characters(value, dictionary) / length]
+    location = [path.rlike(_EXAMPLE_PATHS), path.rlike(_SETTINGS_PATHS)]
     neighbours = [
-        rf"{before} RLIKE r'(?:{_SECRET_WORDS})\w*\W*$|://[^\s/]+:$'",
-        rf"{before} RLIKE r'(?<![a-z])(?:{_HARMLESS_WORDS})\W*$'",
-        rf"{before} RLIKE r'[=:]\W*$'",
-        f"{around} RLIKE '{_SECRET_WORDS}'",
-        f"{around} RLIKE '(?<![a-z])(?:{'|'.join(PLACEHOLDER_WORDS)})(?![a-z])'",
+        before.rlike(rf"(?:{_SECRET_WORDS})\w*\W*$|://[^\s/]+:$"),
+        before.rlike(rf"(?<![a-z])(?:{_HARMLESS_WORDS})\W*$"),
+        before.rlike(r"[=:]\W*$"),
+        around.rlike(_SECRET_WORDS),
+        around.rlike(f"(?<![a-z]){_any_of(PLACEHOLDER_WORDS)}(?![a-z])"),
     ]
-    features = shape + transitions + coverage + location + neighbours
-    return f"array({', '.join(f'CAST({feature} AS DOUBLE)' for feature in features)})"
+    everything = shape + transitions + coverage + location + neighbours
+    return F.array(*[feature.cast("double") for feature in everything])
 
 
-def _covered_characters(value: str, dictionary: Sequence[str]) -> str:
-    """SQL for how many characters lie inside a dictionary word, in time linear in the value."""
+def covered_characters(value: Column, dictionary: Sequence[str]) -> Column:
+    """How many characters lie inside a dictionary word, in time linear in the value."""
     words = sorted({word.lower() for word in dictionary if word.isascii() and word.isalpha()})
-    longest_at_each = f"regexp_extract_all(lower({value}), '(?=({_any_of(words)})?)(?s:.)', 1)"
-    return f"""aggregate(
-        {longest_at_each},
-        named_struct('covered', 0, 'reach', 0),
-        (state, word) -> named_struct(
-            'covered', state.covered + least(greatest(state.reach, length(word)), 1),
-            'reach', greatest(state.reach, length(word), 1) - 1)
-    ).covered"""
+    longest_at_each = F.regexp_extract_all(F.lower(value), F.lit(f"(?=({_any_of(words)})?)(?s:.)"))
+
+    def advance(state: Column, word: Column) -> Column:
+        reach = F.greatest(state["reach"], F.length(word))
+        covered = state["covered"] + (reach > 0).cast("int")
+        return F.struct(covered.alias("covered"), (reach - 1).alias("reach"))
+
+    start = F.struct(F.lit(0).alias("covered"), F.lit(0).alias("reach"))
+    return F.aggregate(longest_at_each, start, advance)["covered"]
 
 
 def _any_of(words: Sequence[str]) -> str:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.expressions import constants
 from riskloom.llm.secret_candidates import CREDENTIAL_WORDS, PLACEHOLDER_WORDS
 
 # What stands before a credential, before an opaque string that is none, and before other values.
@@ -120,8 +121,7 @@ def _sometimes_upper(value: Column) -> Column:
 
 
 def _one_of(values: Sequence, purpose: str) -> Column:
-    options = F.split(F.lit("|".join(map(str, values))), r"\|")
-    return options[_number(len(values), purpose)]
+    return constants(values, "string")[_number(len(values), purpose)]
 
 
 def _pick(purpose: str, *options: Column | str) -> Column:

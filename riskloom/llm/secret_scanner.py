@@ -1,23 +1,22 @@
 """Find and redact credentials: patterns propose candidates, and a random forest weeds them out.
 
-The fitted forest is written out as one SQL expression. A scan is then a single pass in Spark's own
+The fitted forest becomes a column expression. A scan is then a single pass in Spark's own
 functions, in which every document is judged where it lies and nothing is shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.documents import spare_name, with_text
 from riskloom.llm.expressions import totals_before
-from riskloom.llm.secret_candidates import corpus_dictionary, features_sql, pieces
+from riskloom.llm.forests import Forest
+from riskloom.llm.secret_candidates import corpus_dictionary, features, pieces
 from riskloom.llm.secret_examples import generated_findings
 from riskloom.operators.classifiers import fit, random_forest, training_set
-from riskloom.runtime import checkpointed, output_folder
-from riskloom.sources.model_files import model_path, save_model
+from riskloom.runtime import checkpointed
 
 REDACTION = "[SECRET]"
 _FINDING = ["value", "before", "after", "path"]
@@ -25,10 +24,10 @@ _FINDING = ["value", "before", "after", "path"]
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A dictionary, and a forest as SQL for the probability of a secret given ``features``."""
+    """A dictionary, and a forest that gives the probability of a secret from its features."""
 
     dictionary: Sequence[str]
-    forest: str
+    forest: Forest
 
     @classmethod
     def fit(
@@ -44,10 +43,10 @@ class SecretScanner:
             F.col("label").cast("double"),
             F.struct(*_FINDING).alias("finding"),
         )
-        features = F.expr(features_sql("finding", dictionary))
-        with training_set(checkpointed(usable).withColumn("features", features), "key") as train:
+        rows = checkpointed(usable).withColumn("features", features(F.col("finding"), dictionary))
+        with training_set(rows, "key") as train:
             model = fit(random_forest(trees, depth), train)
-        return cls(dictionary, forest_sql(findings.sparkSession, model))
+        return cls(dictionary, Forest.of(findings.sparkSession, model))
 
     @classmethod
     def for_corpus(cls, docs: DataFrame, findings: DataFrame | None = None) -> "SecretScanner":
@@ -100,30 +99,11 @@ class SecretScanner:
         """The rows with a new column of their pieces and probabilities, and that column's name."""
         name = spare_name(docs, "pieces")
         location = (F.col(path) if path in docs.columns else F.lit(None)).cast("string")
-        features = features_sql("piece", self.dictionary)
-        probability = f"transform(array({features}), features -> {self.forest})[0]"
-        judged = f"""transform({name}, piece -> named_struct(
-            'gap', piece.gap,
-            'value', piece.value,
-            'probability', CASE WHEN piece.value IS NOT NULL THEN {probability} END))"""
-        cut = docs.withColumn(name, pieces(F.col("text").cast("string"), location))
-        return cut.withColumn(name, F.expr(judged)), name
-
-
-def forest_sql(spark: SparkSession, model: RandomForestClassificationModel) -> str:
-    """SQL for a forest's probability of class 1, given an array called ``features``."""
-    folder = output_folder(spark, None)
-    save_model(spark, model, folder, "forest")
-    saved = spark.read.parquet(f"{model_path(folder, 'forest')}/data")
-    nodes = {(row.treeID, row.id): row for row in saved.select("treeID", "nodeData.*").collect()}
-    trees = [_subtree_sql(nodes, tree, 0) for tree in range(model.getNumTrees)]
-    return f"({' + '.join(trees)}) / {len(trees)}"
-
-
-def _subtree_sql(nodes: Mapping[tuple[int, int], Row], tree: int, number: int) -> str:
-    node = nodes[tree, number]
-    if node.leftChild < 0:
-        return f"{node.impurityStats[1] / (sum(node.impurityStats) or 1)!r}D"
-    test = f"features[{node.split.featureIndex}] <= {node.split.leftCategoriesOrThreshold[0]!r}D"
-    left, right = (_subtree_sql(nodes, tree, child) for child in (node.leftChild, node.rightChild))
-    return f"IF({test}, {left}, {right})"
+
+        def judge(piece: Column) -> Column:
+            probability = self.forest.probability(features(piece, self.dictionary))
+            judged = F.when(piece.value.isNotNull(), probability).alias("probability")
+            return F.struct(piece.gap.alias("gap"), piece.value.alias("value"), judged)
+
+        cut = pieces(F.col("text").cast("string"), location)
+        return docs.withColumn(name, F.transform(cut, judge)), name

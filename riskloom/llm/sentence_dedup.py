@@ -1,7 +1,8 @@
 """Remove repeated passages by hashing sliding spans of sentences.
 
 Every run of several consecutive sentences gets a 128-bit hash. Equal hashes meet in one shuffle,
-the first occurrence stays, and every sentence inside a later one is cut from its document.
+the first occurrence stays, and every sentence inside a later one is cut from its document. The
+documents are read twice, and again when a task is retried, so they should be a stored table.
 """
 
 import re

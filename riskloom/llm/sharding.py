@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.documents import spare_name, text_bytes, text_key
+from riskloom.llm.expressions import constants
 from riskloom.runtime import cached, task_count
 from riskloom.sources.tables import write_table
 
@@ -72,9 +73,9 @@ def shard_documents(docs: DataFrame, shards: int, tolerance: float = 0.001) -> D
         docs.withColumns({key: sort_key, "size": size})
         .withColumn(part, _probes_reached([each.low for each in parts[1:]], F.col(key)))
         .repartitionById(len(parts), part)
-        .withColumn("shard", _constants([each.shard for each in parts], "int")[F.col(part)])
+        .withColumn("shard", constants([each.shard for each in parts], "int")[F.col(part)])
     )
-    first_slot = _constants([each.first_slot for each in parts], "long")[F.col(part)]
+    first_slot = constants([each.first_slot for each in parts], "long")[F.col(part)]
     place = F.row_number().over(Window.partitionBy("shard", part).orderBy(key))
     return placed.withColumn("slot", first_slot + place - 1).drop(key, part)
 
@@ -149,8 +150,8 @@ def _probes_reached(probes: Sequence[int], key: Column) -> Column:
     """How many of the sorted ``probes`` are at most ``key``, by binary search."""
     if not probes:
         return F.lit(0)
-    table = _constants([f"{probe:0{_KEY_BITS // 4}X}" for probe in probes], "string")
-    strides = _constants([2**bit for bit in reversed(range(len(probes).bit_length()))], "int")
+    table = constants([f"{probe:0{_KEY_BITS // 4}X}" for probe in probes], "string")
+    strides = constants([2**bit for bit in reversed(range(len(probes).bit_length()))], "int")
 
     def advance(reached: Column, stride: Column) -> Column:
         further = reached + stride
@@ -159,10 +160,5 @@ def _probes_reached(probes: Sequence[int], key: Column) -> Column:
     return F.aggregate(strides, F.lit(0), advance)
 
 
-def _constants(values: Sequence, element_type: str) -> Column:
-    """An array literal that reaches the JVM in one call, however long it is."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")
-
-
 def _hexadecimal(number: Column) -> Column:
     return F.lpad(F.hex(number), 16, "0")

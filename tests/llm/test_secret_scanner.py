@@ -6,11 +6,12 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm.secret_candidates import corpus_dictionary, features_sql
-from riskloom.llm.secret_scanner import SecretScanner, forest_sql
+from riskloom.llm.forests import Forest
+from riskloom.llm.secret_candidates import corpus_dictionary, covered_characters
+from riskloom.llm.secret_scanner import SecretScanner
 from riskloom.operators.classifiers import fit, random_forest, score
 from riskloom.runtime import small_frame
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, final_plan, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, final_plan, prose, with_clashing_columns
 
 HEX, MIXED = "0123456789abcdef", string.ascii_letters + string.digits
 UPPER = string.ascii_uppercase + string.digits
@@ -26,6 +27,8 @@ def made_up_secrets(seed):
     return [
         ('token = "{}"', drawn(seed, HEX, 40)),
         ("password={}", drawn(seed, HEX, 18)),
+        ("note: password={}", drawn(seed, HEX, 18)),
+        ("url=https://a.invalid/?page=1&token={}&size=20", drawn(seed, MIXED, 24)),
         ("DB_PASSWORD: {}", drawn(seed, MIXED, 14)),
         ("export AWS_SECRET_ACCESS_KEY={}", "w" + drawn(seed, MIXED + "/+", 39)),
         ("it is {} for now", "AKIA" + drawn(seed, UPPER, 16)),
@@ -110,19 +113,15 @@ def test_dictionary_coverage_counts_overlapping_words_once(spark):
     dictionary = corpus_dictionary(docs, size=3)
     assert {"pass", "word", "sword"} <= set(dictionary) and "rare" not in dictionary
     values = small_frame(spark, [("PassWord12",), ("x7q",), ("",)], "value string")
-    findings = values.selectExpr("struct(value, '' AS before, '' AS after, '' AS path) AS finding")
-    with_words, without = (
-        findings.selectExpr(features_sql("finding", words)).collect()
-        for words in (["pass", "sword"], [])
-    )
-    gains = [sum(a[0]) - sum(b[0]) for a, b in zip(with_words, without)]
-    assert gains == pytest.approx([0.8, 0, 0])
+    covered = [covered_characters(F.col("value"), words) for words in (["pass", "sword"], [])]
+    assert values.select(*covered).collect() == [(8, 0), (0, 0), (0, 0)]
 
 
-def test_the_forest_as_sql_gives_the_models_probabilities(spark):
+def test_the_forest_as_an_expression_gives_the_models_probabilities(spark):
     rows = spark.range(400).selectExpr(
         "double(hash(id) % 3 = 0) AS label", "array(sin(id), id % 7 * 1D, id * 1e-7) AS features"
     )
     model = fit(random_forest(5, 6), rows)
-    both = score(model, rows.withColumn("written_out", F.expr(forest_sql(spark, model)))).collect()
+    written_out = Forest.of(spark, model).probability(F.col("features"))
+    both = score(model, rows.withColumn("written_out", written_out)).collect()
     assert [row.written_out for row in both] == pytest.approx([row.probability for row in both])
