@@ -1,17 +1,12 @@
 """Group near-duplicate documents with banded SetSketches, and confirm every link on the full sets.
 
-Documents with equal shingle sets collapse to one representative. Representatives that agree in a
-band of registers share a bucket, and buckets with the same smallest id, their hub, are handled as
-one neighbourhood, so that a pair is not compared again in every band.
-
-A neighbourhood too large for one task is cut into chunks. Links inside the chunks come first, and
-connect nearly all of a group of near copies in linear time. Then only the members outside the
-neighbourhood's largest component meet the other chunks. Every pair in a bucket thus ends up
-compared or connected, and no bucket is ever capped.
+Documents with equal shingle sets collapse to one representative. The representatives are dealt into
+tiles (see ``neighbourhoods``) and screened there by their sketches alone. Only those that may have
+a partner get their texts fetched and compared, and the confirmed links are joined into components.
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -19,13 +14,20 @@ from riskloom.llm.blocks import map_blocks
 from riskloom.llm.components import connected_components
 from riskloom.llm.documents import DOCUMENT_KEY, joined, keyed_texts, spare_name
 from riskloom.llm.near_links import link_tile, screen_tile
-from riskloom.llm.set_sketch import BAND_REGISTERS, BANDS, REGISTER_TYPE, shingle_set, sketch
+from riskloom.llm.neighbourhoods import (
+    band_neighbourhoods,
+    cross_tiles,
+    crowded_hubs,
+    inner_tiles,
+    narrowed,
+    rare_shingles,
+    with_component,
+)
+from riskloom.llm.set_sketch import shingle_set, sketch
 from riskloom.operators.joins import lookup
 from riskloom.runtime import checkpointed
 
 CHUNK_ROWS = 1024
-# A document of more shingles than this takes the room of several rows in a chunk.
-_SHINGLES_PER_ROW = 1024
 _SKETCH_BLOCK_BYTES = 2**19
 _SKETCHES = "doc_id long, text_key long, n_shingles long, digest binary, registers binary"
 _TILE = ["hub", "low", "high"]
@@ -57,15 +59,17 @@ def near_duplicate_groups(
     def links_in(tiles: DataFrame) -> DataFrame:
         return _confirmed_links(tiles, classes, docs, percent, shingle_words)
 
-    members = checkpointed(_neighbourhoods(classes))
-    sizes = members.groupBy("hub").agg(_chunks_for(F.lit(True), chunk_rows).alias("chunks"))
-    large = checkpointed(sizes.where(F.col("chunks") > 1))
-    roots = connected_components(links_in(_inner_tiles(members, large)).union(copy_links))
+    members = checkpointed(band_neighbourhoods(classes))
+    large = checkpointed(crowded_hubs(members, chunk_rows))
+    roots = connected_components(links_in(inner_tiles(members, large)).union(copy_links))
     if not large.isEmpty():
-        remaining = _cross_tiles(lookup(members, large.select("hub"), ["hub"]), roots, chunk_rows)
+        crowded = lookup(members.select("hub", "doc_id"), large.select("hub"), ["hub"])
+        crowded = checkpointed(crowded.join(classes.select(*DOCUMENT_KEY, "n_shingles"), "doc_id"))
+        rare = rare_shingles(_texts_of(crowded, docs), shingle_words, chunk_rows // 2)
+        remaining = cross_tiles(narrowed(crowded, rare, percent), roots, chunk_rows)
         roots = connected_components(links_in(remaining).union(roots))
 
-    return _with_component(sketches, roots).select(
+    return with_component(sketches, roots).select(
         *DOCUMENT_KEY,
         "n_shingles",
         F.col("component").alias("component_id"),
@@ -100,63 +104,6 @@ def _sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
     return map_blocks(keyed_texts(docs), sketch_block, _SKETCHES, block_size=_SKETCH_BLOCK_BYTES)
 
 
-def _neighbourhoods(classes: DataFrame) -> DataFrame:
-    """Each representative, once for every ``hub`` of a bucket that it shares with another."""
-    width = BAND_REGISTERS * REGISTER_TYPE.itemsize
-    band = F.col("band")
-    entries = classes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))).select(
-        F.xxhash64(band, F.substring("registers", band * width + 1, width)).alias("bucket"),
-        "doc_id",
-        "n_shingles",
-    )
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n"))
-    shared = checkpointed(buckets.where(F.col("n") > 1).drop("n"))
-    return lookup(entries, shared, ["bucket"]).drop("bucket").distinct()
-
-
-def _chunks_for(included: Column, chunk_rows: int) -> Column:
-    """How many chunks the included members of a neighbourhood fill."""
-    room = F.greatest(F.lit(1.0), F.col("n_shingles") / _SHINGLES_PER_ROW)
-    return F.ceil(F.sum(F.when(included, room).otherwise(0)) / chunk_rows).cast("int")
-
-
-def _chunk_among(chunks: Column) -> Column:
-    return F.pmod(F.xxhash64("hub", "doc_id"), chunks).cast("int")
-
-
-def _inner_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
-    """One tile per chunk. The hub is in all of them, and so ties its near copies together."""
-    chunks = F.coalesce("chunks", F.lit(1))
-    own = F.when(F.col("doc_id") == F.col("hub"), F.sequence(F.lit(0), chunks - 1))
-    placed = lookup(members, large, ["hub"], "left").withColumn(
-        "chunk", F.explode(own.otherwise(F.array(_chunk_among(chunks))))
-    )
-    chunk = F.col("chunk")
-    return placed.withColumns({"low": chunk, "high": chunk, "component": F.col("doc_id")})
-
-
-def _cross_tiles(members: DataFrame, roots: DataFrame, chunk_rows: int) -> DataFrame:
-    """Tiles in which each chunk of outsiders meets itself and every other chunk."""
-    labelled = checkpointed(_with_component(members, roots))
-    main = F.max(F.struct("count", "component")).component.alias("main")
-    largest = labelled.groupBy("hub", "component").count().groupBy("hub").agg(main)
-    sided = lookup(labelled, checkpointed(largest), ["hub"])
-    outside = F.col("component") != F.col("main")
-    layout = sided.groupBy("hub").agg(
-        _chunks_for(outside, chunk_rows).alias("outer"),
-        _chunks_for(~outside, chunk_rows).alias("inner"),
-    )
-    outer, inner = F.col("outer"), F.col("inner")
-    chunk = F.when(outside, _chunk_among(outer)).otherwise(outer + _chunk_among(inner))
-    last_partner = F.when(outside, outer + inner).otherwise(outer) - 1
-    return (
-        lookup(sided, checkpointed(layout.where(outer > 0)), ["hub"])
-        .withColumn("chunk", chunk)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
-        .withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
-    )
-
-
 def _confirmed_links(
     tiles: DataFrame, classes: DataFrame, docs: DataFrame, percent: int, shingle_words: int
 ) -> DataFrame:
@@ -167,13 +114,12 @@ def _confirmed_links(
         lambda rows: screen_tile(rows, percent), sketched.schema
     )
     wanted = checkpointed(screened)
-    texts = lookup(keyed_texts(docs), wanted.select(*DOCUMENT_KEY).distinct(), DOCUMENT_KEY)
-    complete = wanted.join(texts, DOCUMENT_KEY).groupBy(*_TILE)
+    complete = wanted.join(_texts_of(wanted, docs), DOCUMENT_KEY).groupBy(*_TILE)
     return complete.applyInArrow(
         lambda rows: link_tile(rows, percent, shingle_words), "node long, root long"
     )
 
 
-def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    found = lookup(rows, roots.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
-    return found.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
+def _texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    keys = checkpointed(wanted.select(*DOCUMENT_KEY).distinct())
+    return lookup(keyed_texts(docs), keys, DOCUMENT_KEY)

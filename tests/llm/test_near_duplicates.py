@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from riskloom.llm import near_duplicates
 from riskloom.llm.components import connected_components
 from riskloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from riskloom.llm.set_sketch import JointLikelihood, band_keys, merge, sketch
@@ -68,6 +69,20 @@ def test_groups_around_the_threshold_match_all_pairs(spark, configure, chunk_row
     assert by_id(groups, "n_shingles", "component_id") == expected
 
 
+def test_a_crowd_of_distant_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    def counting(tiles, *arguments):
+        tile_rows.append(tiles.count())
+        return confirmed_links(tiles, *arguments)
+
+    tile_rows, confirmed_links = [], near_duplicates._confirmed_links
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", counting)
+    form = " {0} ".join(prose(part, 30) for part in range(4))
+    texts = {key: form.format(f"name{key % 590}") + f" {key}" for key in range(600)}
+    groups = near_duplicate_groups(documents(spark, texts), 85, chunk_rows=16)
+    assert by_id(groups, "component_id") == {key: (key % 590,) for key in texts}
+    assert tile_rows[1] <= 20 * 20
+
+
 def test_one_row_of_each_group_stays(spark):
     long, short = prose(1, 80_000), prose(2, 30)
     stay = [(None, long), (1, long), (3, short), (5, None), (6, None), (7, "")]
