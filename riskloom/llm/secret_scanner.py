@@ -38,12 +38,12 @@ class SecretScanner:
         A finding has the candidate ``value``, the text ``before`` and ``after`` it, the ``path`` of
         its document, and a ``label`` that is 1 for a true secret and 0 for a false alarm.
         """
-        usable = findings.dropna(subset=["value", "label"]).select(
+        stored = checkpointed(findings.select(*_FINDING, "label"))
+        rows = stored.dropna(subset=["value", "label"]).select(
             F.xxhash64(*_FINDING, "label").alias("key"),
             F.col("label").cast("double"),
-            F.struct(*_FINDING).alias("finding"),
+            features(F.struct(*_FINDING), dictionary).alias("features"),
         )
-        rows = checkpointed(usable).withColumn("features", features(F.col("finding"), dictionary))
         with training_set(rows, "key") as train:
             model = fit(random_forest(trees, depth), train)
         return cls(dictionary, Forest.of(findings.sparkSession, model))
