@@ -18,6 +18,7 @@ from riskloom.llm.sharding import shard_documents
 from riskloom.llm.suffix_dedup import remove_repeated_bytes
 from riskloom.llm.top_k import quantize, top_k
 from riskloom.llm.unigrams import UnigramModel
+from riskloom.runtime import spread
 from riskloom.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -45,20 +46,20 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, with digests of its token ids and its decoded bytes."""
-    docs, vocabulary = read_table(spark, data_dir, "documents"), load_vocabulary(tokenizer_dir)
+    docs, vocabulary = _documents(spark, data_dir), load_vocabulary(tokenizer_dir)
     return byte_pairs.round_trip(docs, vocabulary).select("doc_id", *token_digests())
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's candidate credentials, and locate those that the forest confirms."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     found = SecretScanner.for_corpus(docs).scan(docs)
     return found.withColumn("n_secrets", F.size("secrets").cast("long"))
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many words of each document lie in 13-word passages of the benchmark."""
-    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, items = _documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     item_list = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return benchmark_overlap(docs, items).select(
         "doc_id",
@@ -85,7 +86,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model that a quarter of them were kept from."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     held_out = _held_out(folds=4)
     identified = LanguageModel.fit(docs.where(~held_out)).identify(docs)
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -146,6 +147,11 @@ def token_digests() -> list[Column]:
     ]
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents for work that is heavy per byte, which a single small file would not share."""
+    return spread(read_table(spark, data_dir, "documents"))
+
+
 def _removal_counts() -> list[Column]:
     sizes = F.transform("removed", lambda span: span["end"] - span["start"])
     return [total(sizes).alias("n_removed"), F.size("removed").cast("long").alias("n_spans")]
