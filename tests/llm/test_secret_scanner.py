@@ -1,16 +1,19 @@
 """The secret scanner. Every credential in this file is made up for the test."""
 
 import random
+import re
 import string
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm.forests import Forest
+from riskloom.llm.queries import secret_scan
 from riskloom.llm.secret_candidates import corpus_dictionary, covered_characters
 from riskloom.llm.secret_scanner import SecretScanner
 from riskloom.operators.classifiers import fit, random_forest, score
 from riskloom.runtime import small_frame
+from riskloom.sources.tables import read_table
 from tests.llm.corpora import ODD_TEXTS, documents, final_plan, prose, with_clashing_columns
 
 HEX, MIXED = "0123456789abcdef", string.ascii_letters + string.digits
@@ -125,3 +128,10 @@ def test_the_forest_as_an_expression_gives_the_models_probabilities(spark):
     written_out = Forest.of(spark, model).probability(F.col("features"))
     both = score(model, rows.withColumn("written_out", written_out)).collect()
     assert [row.written_out for row in both] == pytest.approx([row.probability for row in both])
+
+
+def test_the_job_reports_on_every_document(spark, small_data):
+    texts = dict(read_table(spark, small_data, "documents").select("doc_id", "text").collect())
+    assigned = re.compile(r'(?:token = "|password=)[0-9a-f]{16}', re.IGNORECASE)
+    found = dict(secret_scan(spark, small_data).select("doc_id", "n_secrets").collect())
+    assert found == {key: len(assigned.findall(text)) for key, text in texts.items()}
