@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -12,6 +12,8 @@ from riskloom.llm.arrays import stretches
 
 # Array code needs a few dozen bytes of memory for each byte of text.
 BLOCK_SIZE = 4 * 2**20
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 8_000_000
 
 Kernel = Callable[[pa.RecordBatch], Sequence]
 
@@ -39,6 +41,17 @@ def map_blocks(
                 columns = kernel(batch.slice(start, end - start))
                 yield pa.record_batch(list(columns), names=arrow_schema.names).cast(arrow_schema)
             # A worker outlives its task, and would keep this memory through all later stages.
-            pa.default_memory_pool().release_unused()
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
 
+    _limit_transfers(rows.sparkSession)
     return rows.mapInArrow(apply, struct)
+
+
+def _limit_transfers(spark: SparkSession) -> None:
+    """Unless the session has its own choice, send rows to Python about two blocks at a time.
+
+    A transfer is held several times outside the heap, and by default may have 64 MiB.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import list_array, offsets_of, owners_of
-from riskloom.llm.blocks import BLOCK_SIZE, map_blocks
+from riskloom.llm.blocks import map_blocks
 from riskloom.llm.documents import keyed_texts, text_bytes, without
 from riskloom.llm.scripts import SCRIPT_COUNT, Words, split_words
 
@@ -29,6 +29,7 @@ _MOST_BUCKET_BITS = 17
 _MOST_WEIGHTS = 2**23
 # A block holds one score for each word and language, so it shrinks with more languages than this.
 _LANGUAGES_PER_FULL_BLOCK = 8
+_BLOCK_BYTES = 2 * 2**20
 # A language is written in a script that has this share of its words.
 _LEAST_SCRIPT_SHARE = 0.01
 # How far, in nats, one word can set a language back: as a candidate, and when ruled out.
@@ -58,6 +59,7 @@ class LanguageModel:
             labelled,
             lambda block: _count_features(block, languages, bits),
             "cell int, count double",
+            block_size=_BLOCK_BYTES,
         )
         totals = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
         counts = np.zeros((len(languages), 2**bits + SCRIPT_COUNT))
@@ -87,7 +89,7 @@ class LanguageModel:
         def label(block: pa.RecordBatch) -> list:
             return [block["doc_id"], block["text_key"], *self._label(block["text"], switch_penalty)]
 
-        return map_blocks(keyed_texts(docs), label, _RESULT, block_size=BLOCK_SIZE // shrinkage)
+        return map_blocks(keyed_texts(docs), label, _RESULT, block_size=_BLOCK_BYTES // shrinkage)
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         """The rows, unchanged, whose text is in one learned language with at least this score."""
