@@ -6,14 +6,16 @@ documents are read twice, and again when a task is retried, so they should be a
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from riskloom.llm.arrays import offsets_of, owners_of, run_offsets, run_starts
 from riskloom.llm.blocks import map_blocks
@@ -29,6 +31,10 @@ from riskloom.llm.expressions import let
 
 # A sentence ends after a closing sign and white space, at a line break, or at a full-width stop.
 _SENTENCE_END = re.compile(r"""[.!?]["')\]]{0,3}\s+|\n\s*|(?:。|！|？)\s*""".encode())
+_SPACED_WORD = re.compile(rb"\S+\s*")
+# Two copies of a passage are cut into the same clauses but for 21 words at their edges, which
+# leaves a span of 30 words in a passage of 51.
+CLAUSE_WORDS = 11
 _DIGEST_BYTES = 16
 _SPANS = "doc_id long, text_key long, high long, low long, start int, end int, repeat boolean"
 
@@ -40,11 +46,16 @@ class SpanRule:
     It needs ``sentences`` sentences and ``words`` words, or ``long_words`` words in fewer
     sentences. The spans are the shortest such runs that start or end at each sentence, so together
     they cover every passage that meets the rule.
+
+    A sentence of more than ``run_on_words`` words, as in a transcript without punctuation, is cut
+    into clauses that count as sentences. With the defaults, every repeat of over 50 words inside
+    such sentences is found, whatever stands around it.
     """
 
     sentences: int = 3
     words: int = 20
     long_words: int = 30
+    run_on_words: int = 50
 
 
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -77,12 +88,10 @@ def _hashed_spans(block: pa.RecordBatch, rule: SpanRule) -> list:
     """The spans of a block. Of equal ones only the first keeps its hash, so no hash is ever hot."""
     digests, sentences, counts = bytearray(), [], []
     for text in block["text"].to_pylist():
-        text, known = text.lower(), len(sentences)
-        breaks = map(re.Match.end, _SENTENCE_END.finditer(text))
-        for start, end in pairwise([0, *breaks, len(text)]):
-            if words := text[start:end].split():
-                digests += xxh3_128_digest(b" ".join(words))
-                sentences.append((start, end, len(words)))
+        known = len(sentences)
+        for start, end, words in _sentences(text.lower(), max(rule.run_on_words, CLAUSE_WORDS)):
+            digests += xxh3_128_digest(b" ".join(words))
+            sentences.append((start, end, len(words)))
         counts.append(len(sentences) - known)
     starts, ends, n_words = np.array(sentences, np.int64).reshape(-1, 3).T
     owners = owners_of(offsets_of(np.array(counts)))
@@ -103,6 +112,31 @@ def _hashed_spans(block: pa.RecordBatch, rule: SpanRule) -> list:
     return [block["doc_id"].take(rows), keys, high, low, starts, ends, repeat]
 
 
+def _sentences(text: bytes, most_words: int) -> Iterator[tuple[int, int, list[bytes]]]:
+    """The byte range and the words of each sentence, or of its clauses if it has too many words."""
+    breaks = map(re.Match.end, _SENTENCE_END.finditer(text))
+    for start, end in pairwise([0, *breaks, len(text)]):
+        words = text[start:end].split()
+        if len(words) > most_words:
+            places = [start, *map(re.Match.end, _SPACED_WORD.finditer(text, start, end))]
+            for first, beyond in pairwise([0, *_clause_breaks(words), len(words)]):
+                yield places[first], places[beyond], words[first:beyond]
+        elif words:
+            yield start, end, words
+
+
+def _clause_breaks(words: list[bytes]) -> list[int]:
+    """Break after each word that has the least hash of some ``CLAUSE_WORDS`` consecutive words.
+
+    Unlike breaks at fixed distances, these do not move when the words before a passage change.
+    """
+    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    minima = sliding_window_view(hashes, CLAUSE_WORDS).min(axis=1)
+    around = sliding_window_view(np.pad(minima, CLAUSE_WORDS - 1), CLAUSE_WORDS)
+    is_least = hashes == around.max(axis=1)
+    return (np.flatnonzero(is_least[:-1]) + 1).tolist()
+
+
 def _shortest_runs(
     n_words: np.ndarray, owners: np.ndarray, rule: SpanRule
 ) -> tuple[np.ndarray, np.ndarray]:

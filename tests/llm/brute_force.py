@@ -3,7 +3,11 @@
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
+
+from xxhash import xxh3_64_intdigest
+
+from riskloom.llm.sentence_dedup import CLAUSE_WORDS
 
 
 def ascii_lower(text):
@@ -61,6 +65,19 @@ def repeated_bytes(texts, length=50):
     return result
 
 
+def clauses(sentence, rule):
+    """The sentence itself or, if it runs on, its parts up to each word of locally least hash."""
+    words = re.findall(r"\s*\S+\s*", sentence, re.ASCII)
+    if len(words) <= max(rule.run_on_words, CLAUSE_WORDS):
+        return [sentence]
+    hashes = [xxh3_64_intdigest(word.encode().lower().strip()) for word in words]
+    breaks = {0, len(words)}
+    for start in range(len(words) - CLAUSE_WORDS + 1):
+        window = hashes[start : start + CLAUSE_WORDS]
+        breaks |= {start + place + 1 for place, each in enumerate(window) if each == min(window)}
+    return ["".join(words[start:end]) for start, end in pairwise(sorted(breaks))]
+
+
 def repeated_sentences(texts, rule):
     """Per id: the text without the sentences of any run that meets the rule and stood earlier."""
 
@@ -71,7 +88,8 @@ def repeated_sentences(texts, rule):
     seen, result = set(), {}
     for doc_id in sorted(texts):
         ending = r""".*?(?:[.!?]["')\]]{0,3}\s+|\n\s*|[。！？]\s*|\Z)"""
-        pieces = re.findall(ending, texts[doc_id] or "", re.ASCII | re.DOTALL)
+        whole = re.findall(ending, texts[doc_id] or "", re.ASCII | re.DOTALL)
+        pieces = [piece for sentence in whole for piece in clauses(sentence, rule)]
         places = [place for place, piece in enumerate(pieces) if piece.encode().split()]
         sentences = [tuple(pieces[place].encode().lower().split()) for place in places]
         cut = set()

@@ -1,6 +1,7 @@
 """Removal of repeated runs of sentences."""
 
 import random
+import re
 
 import pytest
 
@@ -16,6 +17,10 @@ def texts_of(frame):
     return {key: text for key, (text,) in by_id(frame, "text").items()}
 
 
+def unpunctuated(seed, words):
+    return " ".join(re.findall(r"\w+", prose(seed, words)))
+
+
 @pytest.mark.parametrize(
     "rule, broadcast_limit",
     [(SpanRule(3, 6, 9), "0"), (SpanRule(1, 1, 1), "1000000"), (SpanRule(), "1000000")],
@@ -39,6 +44,19 @@ def test_a_passage_in_a_third_of_the_documents_stays_in_the_first(spark):
     assert texts_of(cut) == clean | {2: texts[2]}
 
 
+def test_every_passage_of_51_words_is_found_in_texts_without_punctuation(spark):
+    around = {n: (unpunctuated(n, 1 + n % 37), unpunctuated(n + 999, 25)) for n in range(400)}
+    passages = [unpunctuated(f"passage {number}", 51) for number in range(200)]
+    texts = {key: f" {passages[key // 2]} ".join(both) for key, both in around.items()}
+    left = texts_of(remove_repeated_sentences(documents(spark, texts).repartition(5)))
+    assert left == brute_force.repeated_sentences(texts, SpanRule())
+    for first, second in zip(range(0, 400, 2), range(1, 400, 2)):
+        before, after = around[second]
+        assert left[first] == texts[first]
+        assert left[second].startswith(before) and left[second].endswith(after)
+        assert len(left[second].split()) <= len(texts[second].split()) - 30
+
+
 def test_ids_decide_what_is_first_and_other_columns_pass_through(spark):
     text = prose(1, 40_000)
     docs = with_clashing_columns(documents(spark, [(None, text), (7, text), (5, text), (5, text)]))
