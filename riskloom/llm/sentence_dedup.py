@@ -12,7 +12,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -47,15 +46,15 @@ class SpanRule:
     sentences. The spans are the shortest such runs that start or end at each sentence, so together
     they cover every passage that meets the rule.
 
-    A sentence of more than ``run_on_words`` words, as in a transcript without punctuation, is cut
-    into clauses that count as sentences. With the defaults, every repeat of over 50 words inside
-    such sentences is found, whatever stands around it.
+    A sentence of more than ``run_on_words`` words is cut into clauses that count as sentences. With
+    the defaults, every repeat of over 50 words loses all but at most 21 words at its edges,
+    wherever in a sentence it starts and ends. A greater ``run_on_words`` gives up that guarantee.
     """
 
     sentences: int = 3
     words: int = 20
     long_words: int = 30
-    run_on_words: int = 50
+    run_on_words: int = CLAUSE_WORDS
 
 
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -130,11 +129,18 @@ def _clause_breaks(words: list[bytes]) -> list[int]:
 
     Unlike breaks at fixed distances, these do not move when the words before a passage change.
     """
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    minima = sliding_window_view(hashes, CLAUSE_WORDS).min(axis=1)
-    around = sliding_window_view(np.pad(minima, CLAUSE_WORDS - 1), CLAUSE_WORDS)
-    is_least = hashes == around.max(axis=1)
-    return (np.flatnonzero(is_least[:-1]) + 1).tolist()
+    # Most sentences are too short to repay the calls of array code.
+    hashes = list(map(xxh3_64_intdigest, words))
+    breaks, least = [0], 0
+    for beyond in range(CLAUSE_WORDS, len(words) + 1):
+        first = beyond - CLAUSE_WORDS
+        if breaks[-1] <= first:
+            least = min(hashes[first:beyond])
+            breaks += [place + 1 for place in range(first, beyond) if hashes[place] == least]
+        elif hashes[beyond - 1] <= least:
+            least = hashes[beyond - 1]
+            breaks.append(beyond)
+    return [place for place in breaks if 0 < place < len(words)]
 
 
 def _shortest_runs(

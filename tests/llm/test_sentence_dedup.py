@@ -57,6 +57,27 @@ def test_every_passage_of_51_words_is_found_in_texts_without_punctuation(spark):
         assert len(left[second].split()) <= len(texts[second].split()) - 30
 
 
+@pytest.mark.parametrize("sentence_words", [11, 12, 19, 20, 35, 50])
+def test_every_passage_of_51_words_is_found_from_and_to_mid_sentence(spark, sentence_words):
+    texts, around = {}, {}
+    for key in range(200):
+        words = unpunctuated(f"passage {key // 2}", 51).split()
+        lead = 1 + key // 2 % (sentence_words - 1)
+        for place in range(sentence_words - lead - 1, 51, sentence_words):
+            words[place] += "."
+        tail = sentence_words - (lead + 51) % sentence_words
+        own = [f"w{key}x{number}" for number in range(lead + tail)]
+        around[key] = " ".join(own[:lead]), " ".join(own[lead:])
+        texts[key] = f" {' '.join(words)} ".join(around[key])
+    left = texts_of(remove_repeated_sentences(documents(spark, texts).repartition(5)))
+    assert left == brute_force.repeated_sentences(texts, SpanRule())
+    for first, second in zip(range(0, 200, 2), range(1, 200, 2)):
+        before, after = around[second]
+        assert left[first] == texts[first]
+        assert left[second].startswith(before) and left[second].endswith(after)
+        assert len(left[second].split()) <= len(texts[second].split()) - 30
+
+
 def test_ids_decide_what_is_first_and_other_columns_pass_through(spark):
     text = prose(1, 40_000)
     docs = with_clashing_columns(documents(spark, [(None, text), (7, text), (5, text), (5, text)]))
