@@ -8,10 +8,11 @@ documents are read twice, and again when a task is retried, so they should be a
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -30,7 +31,13 @@ from riskloom.llm.expressions import let
 
 # A sentence ends after a closing sign and white space, at a line break, or at a full-width stop.
 _SENTENCE_END = re.compile(r"""[.!?]["')\]]{0,3}\s+|\n\s*|(?:。|！|？)\s*""".encode())
-_SPACED_WORD = re.compile(rb"\S+\s*")
+_SPACED_WORD = re.compile(rb"\s*\S+\s*")
+# In scripts without spaces, about a syllable counts as a word. One starts at each Chinese or
+# Japanese character, and at each Thai, Lao, Khmer or Burmese letter after a vowel or tone mark.
+_SYLLABLE = r"[\p{Han}\p{Hiragana}\p{Katakana}]|(?<=\p{M})(?=\p{Line_Break=SA})\p{L}"
+_ANY_WORD = regex.compile(rf"[ \t-\r]*[^ \t-\r](?:(?!{_SYLLABLE})[^ \t-\r])*+[ \t-\r]*")
+# The characters of all those scripts take three or four bytes.
+_WIDE_CHARACTER = re.compile(rb"[\xe0-\xf4]")
 # Two copies of a passage are cut into the same clauses but for 21 words at their edges, which
 # leaves a span of 30 words in a passage of 51.
 CLAUSE_WORDS = 11
@@ -49,6 +56,9 @@ class SpanRule:
     A sentence of more than ``run_on_words`` words is cut into clauses that count as sentences. With
     the defaults, every repeat of over 50 words loses all but at most 21 words at its edges,
     wherever in a sentence it starts and ends. A greater ``run_on_words`` gives up that guarantee.
+
+    Words are parted by white space. In scripts without it, each character of Chinese or Japanese
+    counts as a word, and so does about each syllable of Thai, Lao, Khmer or Burmese.
     """
 
     sentences: int = 3
@@ -115,15 +125,26 @@ def _sentences(text: bytes, most_words: int) -> Iterator[tuple[int, int, list[by
     """The byte range and the words of each sentence, or of its clauses if it has too many words."""
     breaks = map(re.Match.end, _SENTENCE_END.finditer(text))
     for start, end in pairwise([0, *breaks, len(text)]):
-        words = text[start:end].split()
+        sentence = text[start:end]
+        words, pieces = sentence.split(), None
+        if not sentence.isascii() and _WIDE_CHARACTER.search(sentence):
+            pieces = _words_of_any_script(sentence)
+            words = [piece.strip() for piece in pieces]
         if len(words) > most_words:
-            places = [start, *map(re.Match.end, _SPACED_WORD.finditer(text, start, end))]
+            lengths = map(len, pieces or _SPACED_WORD.findall(sentence))
+            places = list(accumulate(lengths, initial=start))
             for first, beyond in pairwise([0, *_clause_breaks(words), len(words)]):
                 yield places[first], places[beyond], words[first:beyond]
         elif words:
             yield start, end, words
 
 
+def _words_of_any_script(sentence: bytes) -> list[bytes]:
+    """The words with the white space around them, so that together they are the sentence."""
+    found = _ANY_WORD.findall(sentence.decode(errors="surrogateescape"))
+    return [word.encode(errors="surrogateescape") for word in found]
+
+
 def _clause_breaks(words: list[bytes]) -> list[int]:
     """Break after each word that has the least hash of some ``CLAUSE_WORDS`` consecutive words.
 

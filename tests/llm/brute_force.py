@@ -65,9 +65,14 @@ def repeated_bytes(texts, length=50):
     return result
 
 
+def written_words(text):
+    """The words with their white space. Each Chinese or Japanese character starts a new one."""
+    return re.findall(r"\s*\S[^\sぁ-ゖァ-ヺ一-鿿]*\s*", text, re.ASCII)
+
+
 def clauses(sentence, rule):
     """The sentence itself or, if it runs on, its parts up to each word of locally least hash."""
-    words = re.findall(r"\s*\S+\s*", sentence, re.ASCII)
+    words = written_words(sentence)
     if len(words) <= max(rule.run_on_words, CLAUSE_WORDS):
         return [sentence]
     hashes = [xxh3_64_intdigest(word.encode().lower().strip()) for word in words]
@@ -91,7 +96,10 @@ def repeated_sentences(texts, rule):
         whole = re.findall(ending, texts[doc_id] or "", re.ASCII | re.DOTALL)
         pieces = [piece for sentence in whole for piece in clauses(sentence, rule)]
         places = [place for place, piece in enumerate(pieces) if piece.encode().split()]
-        sentences = [tuple(pieces[place].encode().lower().split()) for place in places]
+        sentences = [
+            tuple(word.encode().lower().strip() for word in written_words(pieces[place]))
+            for place in places
+        ]
         cut = set()
         for start in range(len(sentences)):
             for end in range(start + 1, min(start + rule.long_words + 1, len(sentences)) + 1):

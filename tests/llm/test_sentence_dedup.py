@@ -78,6 +78,24 @@ def test_every_passage_of_51_words_is_found_from_and_to_mid_sentence(spark, sent
         assert len(left[second].split()) <= len(texts[second].split()) - 30
 
 
+# The passages are made up for the test.
+@pytest.mark.parametrize(
+    "passage",
+    [
+        "今天早上下了大雨。河水很快涨了起来。村民把船拉到岸边。孩子们留在家里。傍晚天空又放晴了。",
+        "朝から雨が降っていた。川の水がふえた。ボートを岸に上げた。子どもは家にいた。夕方には晴れた。",
+        "เช้านี้ฝนตกหนักมากที่หมู่บ้าน น้ำในแม่น้ำขึ้นสูงอย่างรวดเร็ว ชาวบ้านช่วยกันดึงเรือขึ้นฝั่ง"
+        " เด็กทุกคนนั่งเล่นอยู่ที่บ้าน พอถึงตอนเย็นท้องฟ้าก็กลับมาแจ่มใสอีกครั้ง",
+    ],
+    ids=["Chinese", "Japanese", "Thai"],
+)
+def test_a_passage_without_spaces_is_cut_and_a_short_phrase_is_not(spark, passage):
+    phrase = passage[:12]
+    texts = {1: passage, 2: passage, 3: f"前言。{passage}\n后记。", 4: phrase, 5: phrase}
+    left = texts_of(remove_repeated_sentences(documents(spark, texts)))
+    assert left == texts | {2: "", 3: "前言。后记。"}
+
+
 def test_ids_decide_what_is_first_and_other_columns_pass_through(spark):
     text = prose(1, 40_000)
     docs = with_clashing_columns(documents(spark, [(None, text), (7, text), (5, text), (5, text)]))
