@@ -10,20 +10,6 @@ from pyspark.sql import functions as F
 from riskloom.llm.expressions import frequency_floor, let
 from riskloom.runtime import checkpointed
 
-_KEY_TITLE = "[A-Z ]{0,20}PRIVATE KEY-----"
-# The start of a further assignment or of a URL, which must not be swallowed as part of a value.
-_INNER_NAME = r"[A-Za-z_.-]{1,64}+(?:=[^\s=]|://)"
-# The shapes of a candidate: a private key, the password in a URL, any value that is assigned to a
-# name, and any long run of key characters. They are broad on purpose; the forest weeds them out.
-_SHAPES = [
-    rf"-----BEGIN {_KEY_TITLE}(?:[\w+/=\s\\]++-----END {_KEY_TITLE}|(?:\s++[\w+/=]{{16,}}+)++)",
-    r"(?<=:)[^\s:@/]{6,256}+(?=@)",
-    rf"""(?<=[=:] ?["']?)(?![/=:]|{_INNER_NAME})(?:[^\s"'`,;&]|&(?!{_INNER_NAME})){{8,}}+""",
-    r"""(?<![\w+/-])[\w+/-]{20,}+(?:\.[\w-]{20,}+){0,2}(?:={1,2}(?![^\s"'`,;]))?""",
-]
-# No candidate starts inside a word, which rejects most positions with one test.
-CANDIDATE_PATTERN = rf"(?<!\w)(?:{'|'.join(_SHAPES)})"
-
 # Words that announce a credential, words that announce a harmless opaque string, and words that
 # mark a value as a stand-in.
 _SECRET_WORDS = "secret|token|passw|pwd|credential|auth|bearer|private|key"
@@ -41,6 +27,38 @@ _SETTINGS_PATHS = "env|conf|setting|secret|credential|deploy|ya?ml|propert"
 _CONTEXT_CHARACTERS = 48
 _SHORTEST_WORD, _LONGEST_WORD = 4, 12
 
+_KEY_TITLE = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+# Lines such as "Proc-Type: 4,ENCRYPTED" or "Version: 2", whose line breaks may be escaped.
+_KEY_HEADERS = r"(?:(?:\s|\\[rn])++[A-Za-z-]++:(?:(?!-----|\\[rn])[^\r\n])*+)*+"
+_KEY_BODY = rf"(?:[\w+/=\s\\]*+-----END {_KEY_TITLE}|(?:\s++[\w+/=]{{16,}}+)++)"
+_PRIVATE_KEY = f"-----BEGIN {_KEY_TITLE}{_KEY_HEADERS}{_KEY_BODY}"
+# The start of a further assignment or of a URL, which must not be swallowed as part of a value.
+_INNER_NAME = r"[A-Za-z_.-]{1,64}+(?:=[^\s=]|://)"
+_SIGN = r"""["']?[ \t]*+[=:]"""
+_PADDING = r"""[ \t]*+["']?+"""
+_UP_TO_VALUE = f"{_PADDING}(?![/=:]|{_INNER_NAME}|{_PRIVATE_KEY})"
+_VALUE_CHARACTER = rf"""(?:[^\s"'`,;&]|&(?!{_INNER_NAME}))"""
+# The shapes of a candidate: a private key, the password in a URL, any assigned value of eight or
+# more characters, and any long run of key characters. They are broad on purpose; the forest weeds
+# them out.
+_SHAPES = [
+    _PRIVATE_KEY,
+    r"(?<=:)[^\s:@/]{6,256}+(?=@)",
+    f"(?<=[=:]){_UP_TO_VALUE}{_VALUE_CHARACTER}{{8,}}+",
+    r"""(?<![\w+/-])[\w+/-]{20,}+(?:\.[\w-]{20,}+){0,2}(?:={1,2}(?![^\s"'`,;]))?""",
+]
+# A shorter value is a candidate if its name announces a credential. A long name is a candidate
+# itself, and may have taken the sign along.
+_AFTER_SECRET_NAME = rf"(?<=(?i:{_SECRET_WORDS})\w{{0,{_CONTEXT_CHARACTERS}}}=?)"
+_SHORT_VALUE = (
+    rf"(?:\b(?={_SIGN}){_AFTER_SECRET_NAME}{_SIGN}|\G(?<==){_AFTER_SECRET_NAME})"
+    f"{_UP_TO_VALUE}{_VALUE_CHARACTER}{{1,7}}+(?!{_VALUE_CHARACTER})"
+)
+# No candidate starts inside a word, which rejects most positions at once. A look-behind cannot span
+# padding of any width, so a match may start with the sign and the padding before its value.
+CANDIDATE_PATTERN = rf"(?<!\w)(?:{'|'.join(_SHAPES)})|{_SHORT_VALUE}"
+_OPENING = f"^(?:{_SIGN})?{_PADDING}"
+
 
 def pieces(text: Column, path: Column) -> Column:
     """A text as an array of pieces, each a ``gap`` of plain text and then a candidate ``value``.
@@ -49,23 +67,28 @@ def pieces(text: Column, path: Column) -> Column:
     ``after`` its value. A null text gives null.
     """
 
-    def arranged(values: Column, gaps: Column) -> Column:
+    def arranged(matches: Column, gaps: Column) -> Column:
         def piece(gap: Column, number: Column) -> Column:
-            lead = F.concat_ws("", F.get(values, number - 1), gap)
+            match, following = F.get(matches, number), F.get(gaps, number + 1)
+            # In the password of a URL, a leading sign or quote belongs to the value.
+            in_url = following.startswith("@")
+            opening = F.when(in_url, "").otherwise(F.regexp_extract(match, _OPENING, 0))
+            lead = F.concat(F.concat_ws("", F.get(matches, number - 1), gap), opening)
+            unpadded = F.regexp_replace(lead, r"[ \t]{2,}", " ")
             return F.struct(
-                gap.alias("gap"),
-                F.get(values, number).alias("value"),
-                F.right(lead, F.lit(_CONTEXT_CHARACTERS)).alias("before"),
-                F.left(F.get(gaps, number + 1), F.lit(_CONTEXT_CHARACTERS)).alias("after"),
+                F.concat_ws("", gap, opening).alias("gap"),
+                F.substr(match, F.length(opening) + 1).alias("value"),
+                F.right(unpadded, F.lit(_CONTEXT_CHARACTERS)).alias("before"),
+                F.left(following, F.lit(_CONTEXT_CHARACTERS)).alias("after"),
                 path.alias("path"),
             )
 
         return F.transform(gaps, piece)
 
-    def around(values: Column) -> Column:
+    def around(matches: Column) -> Column:
         between = F.split(text, CANDIDATE_PATTERN)
-        gaps = F.when(F.size(values) == 0, F.array(text)).otherwise(between)
-        return let(gaps, lambda bound: arranged(values, bound))
+        gaps = F.when(F.size(matches) == 0, F.array(text)).otherwise(between)
+        return let(gaps, lambda bound: arranged(matches, bound))
 
     return let(F.regexp_extract_all(text, F.lit(CANDIDATE_PATTERN), 0), around)
 

@@ -16,6 +16,13 @@ _SECRET_NAMES = ["token", "api_key", "apiKey", "SECRET_KEY", "password", "passwd
 _SECRET_LEADS = ["Authorization: Bearer ", "postgres://admin:", "use the token "]
 _HARMLESS_NAMES = ["sha256", "md5", "checksum", "commit", "etag", "request_id", "uuid", "integrity"]
 _PLAIN_NAMES = ["name", "url", "path", "version", "class", "contact", "value", "date"]
+_SHORT_SETTINGS = ["None", "null", "nil", "true", "False", "yes", "no", "str", "{}", "[]", "%s"]
+_SCHEMES = ["Bearer", "Basic", "Digest", "OAuth", "Token", "NTLM"]
+_KEY_OPENINGS = [
+    "PRIVATE KEY-----",
+    "RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\n",
+    "PGP PRIVATE KEY BLOCK-----\nVersion: GnuPG v2.0 (Linux)\n",
+]
 _ASSIGNMENTS = ["=", " = ", ' = "', "='", ": ", '": "']
 _PATHS = ["src/main.py", ".env", "config/app.yaml", "docs/setup.md", "tests/test_api.py", "web", ""]
 
@@ -34,6 +41,8 @@ def generated_findings(
         (1, announced, F.col("opaque")),
         (1, announced, _pick("short", "password", "hex_string", "uuid")),
         (1, _pick("lead", secret_name, plain_name, nothing), _issued_credential()),
+        (1, secret_name, _weak_password()),
+        (0, secret_name, _short_setting()),
         (0, harmless, _pick("identifier", "opaque", "hex_string", "uuid")),
         (0, announced, _placeholder()),
         (0, _pick("lead", plain_name, nothing, nothing), _readable_value()),
@@ -71,13 +80,34 @@ def _ingredients(spark: SparkSession, dictionary: Sequence[str], rows: int) -> D
 
 
 def _issued_credential() -> Column:
+    opening = _one_of(_KEY_OPENINGS, "opening")
     return _pick(
         "issuer",
         F.format_string("AKIA%s", F.upper(_first("mixed", 16))),
         F.concat(_one_of(["ghp_", "sk-", "sk_live_", "AIza"], "prefix"), _first("mixed", 36)),
         F.format_string("xoxb-%s-%s", _first("digits", 12), _first("mixed", 24)),
         F.format_string("eyJ%s.%s.%s", _first("mixed", 33), "mixed", F.reverse("mixed")),
-        F.format_string("-----BEGIN PRIVATE KEY-----\n%s\n%s", "base64", F.reverse("base64")),
+        F.format_string("-----BEGIN %s\n%s\n%s", opening, "base64", F.reverse("base64")),
+    )
+
+
+def _weak_password() -> Column:
+    word = _pick("capital", "word_0", "word_0", F.initcap("word_0"))
+    numbered = F.concat(word, F.left("digits", 1 + _number(3)))
+    return _pick("weak", numbered, F.left("password", 5 + _number(3)))
+
+
+def _short_setting() -> Column:
+    """What follows a credential's name in code and in prose without being one."""
+    return _pick(
+        "setting",
+        _one_of(_SHORT_SETTINGS, "literal"),
+        _one_of(_SCHEMES, "scheme"),
+        F.left("digits", 1 + _number(4)),
+        F.concat(F.left("word_0", 1 + _number(7)), _one_of(["", "", ".", ")", "()"], "end")),
+        _sometimes_upper(F.initcap(F.left("word_0", 2 + _number(6)))),
+        F.upper(F.format_string("$%s", _first("word_0", 6))),
+        F.repeat(_one_of("xX*.", "filler"), 3 + _number(5)),
     )
 
 

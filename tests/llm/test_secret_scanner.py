@@ -76,6 +76,47 @@ def test_unseen_secrets_are_found_and_look_alikes_are_not(spark, scanner):
     assert sum(map(bool, found[len(cases) :])) <= 0.03 * len(found[len(cases) :])
 
 
+def redacted_lines(spark, scanner, lines):
+    rows = scanner.redact(documents(spark, list(enumerate(lines)))).orderBy("doc_id").collect()
+    return [row.text for row in rows]
+
+
+def test_short_and_aligned_passwords_are_redacted(spark, scanner):
+    forms = [
+        "password={}",
+        "password =  {}",
+        "password:\t{}",
+        'DB_PASSWORD   =   "{}"',
+        '"password":\t\t"{}"',
+        "password" + " " * 70 + "=" + " " * 300 + "'{}'",
+        "SPRING_DATASOURCE_PASSWORD={}",
+        'SPRING_DATASOURCE_PASSWORD="{}"',
+    ]
+    values = ["hunter2", "x7Kq2", drawn(3, MIXED, 14)]
+    lines = [in_prose(1, form.format(value)) for form in forms for value in values]
+    expected = [in_prose(1, form.format("[SECRET]")) for form in forms for _ in values]
+    harmless = ["password = None", "auth:   true", "max_tokens=512", "the key: a map", "page=a1"]
+    assert redacted_lines(spark, scanner, lines + harmless) == expected + harmless
+
+
+def test_pgp_keys_and_keys_with_headers_are_redacted_whole(spark, scanner):
+    body = "\n".join(drawn(line, MIXED + "+/", 64) for line in range(25))
+    kinds = [
+        ("PGP PRIVATE KEY BLOCK", ""),
+        ("PGP PRIVATE KEY BLOCK", "Version: GnuPG v1.4\nComment: https://keys.invalid\n"),
+        ("RSA PRIVATE KEY", f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{drawn(1, HEX, 32)}\n"),
+    ]
+    keys = [
+        f"-----BEGIN {title}-----\n{headers}\n{body}\n=k9Zq\n-----END {title}-----"
+        for title, headers in kinds
+    ]
+    keys += [key.replace("\n", line_break) for key in keys for line_break in ("\r\n", "\\n", " ")]
+    forms = ["see\n{}\nabove", 'private_key =  "{}"']
+    lines = [form.format(key) for form in forms for key in keys]
+    expected = [form.format("[SECRET]") for form in forms for _ in keys]
+    assert redacted_lines(spark, scanner, lines) == expected
+
+
 def test_redaction_changes_nothing_but_the_secrets(spark, scanner):
     secret = drawn(1, HEX, 40)
     crowded = f'é token = "{secret}" and more. ' * 1500
