@@ -24,7 +24,9 @@ _KEY_OPENINGS = [
     "PGP PRIVATE KEY BLOCK-----\nVersion: GnuPG v2.0 (Linux)\n",
 ]
 _ASSIGNMENTS = ["=", " = ", ' = "', "='", ": ", '": "']
-_PATHS = ["src/main.py", ".env", "config/app.yaml", "docs/setup.md", "tests/test_api.py", "web", ""]
+_SETTINGS_PATHS = [".env", "config/app.yaml"]
+_EXAMPLE_PATHS = ["docs/setup.md", "tests/test_api.py"]
+_PLAIN_PATHS = ["src/main.py", "web", ""]
 
 
 def generated_findings(
@@ -32,31 +34,43 @@ def generated_findings(
 ) -> DataFrame:
     """Labelled findings: credentials, and the look-alikes that scanners take for them.
 
+    Credentials lie more often in settings, and false alarms more often in examples. The path
+    decides where the text does not: for an opaque value under a name that says nothing. All other
+    kinds lie anywhere, so that an evident credential is not excused by lying among tests.
+
     The same dictionary always gives the same rows.
     """
     nothing, secret_name, plain_name = F.lit(""), _named(_SECRET_NAMES), _named(_PLAIN_NAMES)
     announced = _pick("lead", secret_name, secret_name, _one_of(_SECRET_LEADS, "phrase"))
     harmless = _pick("lead", _named(_HARMLESS_NAMES), F.lit("commit "), nothing)
+    anywhere = _one_of(_SETTINGS_PATHS + _EXAMPLE_PATHS + _PLAIN_PATHS, "path")
     kinds = [
-        (1, announced, F.col("opaque")),
-        (1, announced, _pick("short", "password", "hex_string", "uuid")),
-        (1, _pick("lead", secret_name, plain_name, nothing), _issued_credential()),
-        (1, secret_name, _weak_password()),
-        (0, secret_name, _short_setting()),
-        (0, harmless, _pick("identifier", "opaque", "hex_string", "uuid")),
-        (0, announced, _placeholder()),
-        (0, _pick("lead", plain_name, nothing, nothing), _readable_value()),
+        (1, announced, F.col("opaque"), anywhere),
+        (1, announced, _pick("short", "password", "hex_string", "uuid"), anywhere),
+        (1, _pick("lead", secret_name, plain_name, nothing), _issued_credential(), anywhere),
+        (1, secret_name, _weak_password(), anywhere),
+        (1, plain_name, F.col("opaque"), _one_of(_SETTINGS_PATHS, "path")),
+        (0, plain_name, F.col("opaque"), _one_of(_EXAMPLE_PATHS, "path")),
+        (0, secret_name, _short_setting(), anywhere),
+        (0, harmless, _pick("identifier", "opaque", "hex_string", "uuid"), anywhere),
+        (0, announced, _placeholder(), anywhere),
+        (0, _pick("lead", plain_name, nothing, nothing), _readable_value(), anywhere),
     ]
     findings = [
-        F.struct(F.lit(label).alias("label"), lead.alias("lead"), value.alias("value"))
-        for label, lead, value in kinds
+        F.struct(
+            F.lit(label).alias("label"),
+            lead.alias("lead"),
+            value.alias("value"),
+            path.alias("path"),
+        )
+        for label, lead, value, path in kinds
     ]
     drawn = _ingredients(spark, dictionary, rows).withColumn("kind", _pick("kind", *findings))
     return drawn.select(
         "kind.value",
         F.concat_ws(" ", "word_4", "kind.lead").alias("before"),
         F.concat(F.lit(" "), "word_5").alias("after"),
-        _one_of(_PATHS, "path").alias("path"),
+        "kind.path",
         "kind.label",
     )
 

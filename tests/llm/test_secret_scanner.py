@@ -152,6 +152,17 @@ def test_reviewed_findings_teach_that_a_path_is_harmless(spark):
     assert [len(row.secrets) for row in found.collect()] == [0, 1]
 
 
+def test_without_reviewed_findings_the_path_decides_only_doubtful_values(spark, scanner):
+    def found(line, path):
+        rows = [(key, in_prose(key, line.format(drawn(key, HEX, 40))), path) for key in range(20)]
+        docs = small_frame(spark, rows, "doc_id long, text string, source string")
+        return sum(len(row.secrets) for row in scanner.scan(docs).collect())
+
+    lines = ["value = {}", "token = {}", "sha256 = {}"]
+    assert [found(line, ".env") for line in lines] == [20, 20, 0]
+    assert [found(line, "tests/data.py") for line in lines] == [0, 20, 0]
+
+
 def test_dictionary_coverage_counts_overlapping_words_once(spark):
     docs = documents(spark, {1: "Pass word word sword pass sword rare at", 2: None})
     dictionary = corpus_dictionary(docs, size=3)
