@@ -19,6 +19,7 @@ from riskloom.operators.classifiers import (
     PERCEPTRON,
     Algorithm,
     fit,
+    in_small_partitions,
     logistic_regression,
     random_forest,
     score,
@@ -146,7 +147,8 @@ def held_out_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     assigned = RESPONSE_SPLITS.assign(response_vectors(spark, data_dir))
     is_train = F.col("split") == "train"
-    model, train_time = timed(lambda: fit(logistic_regression(), assigned.where(is_train)))
+    train = in_small_partitions(assigned.where(is_train))
+    model, train_time = timed(lambda: fit(logistic_regression(), train))
     held_out = assigned.where(~is_train).select("split", "label", "features")
     scored, pred_time = timed(lambda: checkpointed(score(model, held_out).drop("probability")))
     figures, num_vms = evaluate(scored, by=["split"]), machine_count(spark)
@@ -162,7 +164,7 @@ def _logistic_test_scores(stages: FeatureStages, train: DataFrame, rows: DataFra
 def chi_square_logistic_regression(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Score the test split from only the questions most associated with the label on train."""
     usable = usable_responses(spark, data_dir)
-    with cached(RESPONSE_SPLITS.part(usable, "train")) as train:
+    with cached(in_small_partitions(RESPONSE_SPLITS.part(usable, "train"))) as train:
         ranking = chi_square_ranking(train, FEATURES, top).where("selected").orderBy("feature_rank")
         selected = tuple(row.feature for row in ranking.collect())
         log.info("Selected features: %s", ", ".join(selected))
@@ -173,7 +175,7 @@ def chi_square_logistic_regression(spark: SparkSession, data_dir: str, top: int
 def pca_logistic_regression(spark: SparkSession, data_dir: str, components: int = 10) -> DataFrame:
     """Score the test split from the train split's leading principal components."""
     usable = usable_responses(spark, data_dir)
-    with cached(RESPONSE_SPLITS.part(usable, "train")) as train:
+    with cached(in_small_partitions(RESPONSE_SPLITS.part(usable, "train"))) as train:
         stages = fit_stages(train, FEATURES, components=components)
         scored = _logistic_test_scores(stages, train, usable)
     return scored.select(RESPONSE_KEY, "label", "probability", "prediction")
@@ -188,7 +190,7 @@ def imputed_encoded_model(spark: SparkSession, data_dir: str, strength: float =
     selected = select_features(responses(spark, data_dir), FEATURES, LABEL, [RESPONSE_KEY])
     train, _, test = RESPONSE_SPLITS.parts(selected.where(is_binary(F.col("label"))))
     amounts = [name for name in FEATURES if name not in CODED_FEATURES]
-    with cached(train):
+    with cached(in_small_partitions(train)) as train:
         filling = Filling.fit(train, dict.fromkeys(FEATURES, "median"))
         filled = FeatureStages(FEATURES).then(filling.expressions()).apply
         encoding = Encoding.fit(filled(train), CODED_FEATURES)

@@ -7,7 +7,7 @@ folder, below ``out_dir``, with new deliveries to its inbox.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.operators.classifiers import fit, logistic_regression
+from riskloom.operators.classifiers import fit, in_small_partitions, logistic_regression
 from riskloom.operators.stages import FeatureStages
 from riskloom.plans.inputs import (
     RESPONSE_KEY,
@@ -43,7 +43,7 @@ def stream_score_requests(
     train = RESPONSE_SPLITS.part(response_vectors(spark, data_dir), "train")
 
     def answer(stream: DataFrame, folder: str) -> StreamingQuery:
-        fitted = fit(logistic_regression(), train)
+        fitted = fit(logistic_regression(), in_small_partitions(train))
         save_model(spark, FeatureStages(FEATURES).bundle(fitted), folder, "lr")
         return start_answering(stream, folder, load_model(folder, "lr"), "request_id", FEATURES)
 

@@ -40,6 +40,15 @@ def test_small_partitions_are_not_shuffled(spark, n_rows):
     "job, options",
     [
         ("yearly_backtest", {}),
+        ("logistic_coefficients", {}),
+        ("logistic_regression_l2", {}),
+        ("explain_request_scores", {}),
+        ("chi_square_logistic_regression", {}),
+        ("pca_logistic_regression", {}),
+        ("imputed_encoded_model", {}),
+        ("held_out_metrics", {}),
+        ("train_logistic_regression", {}),
+        ("stream_score_requests", {}),
     ],
 )
 def test_a_job_fits_on_small_partitions(spark, model_data, monkeypatch, job, options):
