@@ -49,6 +49,7 @@ def test_small_partitions_are_not_shuffled(spark, n_rows):
         ("held_out_metrics", {}),
         ("train_logistic_regression", {}),
         ("stream_score_requests", {}),
+        ("learning_curve", {"percents": [100]}),
     ],
 )
 def test_a_job_fits_on_small_partitions(spark, model_data, monkeypatch, job, options):
