@@ -50,6 +50,7 @@ def test_small_partitions_are_not_shuffled(spark, n_rows):
         ("train_logistic_regression", {}),
         ("stream_score_requests", {}),
         ("learning_curve", {"percents": [100]}),
+        ("cross_validated_search", {}),
     ],
 )
 def test_a_job_fits_on_small_partitions(spark, model_data, monkeypatch, job, options):
