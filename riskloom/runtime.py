@@ -72,6 +72,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give the session a setting for the length of a block, unless it has a value of its own."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks work is cut for: the shuffle partitions, but locally at most the cores."""
     partitions = int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.operators.scaling import Scaling
 from riskloom.operators.splitting import SPLITS, split_sizes
+from riskloom.runtime import default_setting
 from riskloom.sources.filesystem import Folder
 from riskloom.sources.tables import read_parquet, write_table
 
@@ -19,6 +20,9 @@ from riskloom.sources.tables import read_parquet, write_table
 # a table that has one was written to the end.
 _MANIFEST = "_manifest.json"
 
+# A task sorts its rows by partition unless it may keep more files open than there are partitions.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 class _Store:
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -63,7 +67,8 @@ class SplitStore(_Store):
 
     def write(self, prepared: DataFrame, scaling: Scaling, recipe: dict | None = None) -> None:
         """Replace the splits. ``recipe`` describes the input and settings, for ``is_current``."""
-        stored = write_table(prepared, self.path, ["split"])
+        with default_setting(prepared.sparkSession, _OPEN_FILES_SETTING, str(len(SPLITS) + 1)):
+            stored = write_table(prepared, self.path, ["split"])
         sizes = split_sizes(stored)
         self._publish(stored, scaling, recipe=recipe, sizes=sizes, bytes=self._bytes())
 
