@@ -5,6 +5,7 @@ Beside its model's own settings, each ``train_*`` job takes the options ``num_vm
 """
 
 import logging
+from contextlib import ExitStack
 from typing import Any
 
 from pyspark.ml import Model
@@ -43,7 +44,6 @@ from riskloom.questionnaire import CODED_FEATURES, FEATURES, LABEL
 from riskloom.runtime import (
     cached,
     checkpointed,
-    concurrently,
     machine_count,
     output_folder,
     task_count,
@@ -113,7 +113,8 @@ def train_perceptron(
 def repeatable_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit that a forest is the same when its input comes in another order and partitioning.
 
-    Returns both forests' probabilities for the test split, side by side.
+    Returns both forests' probabilities for the test split, side by side. The forests take turns,
+    because each keeps its own copy of the rows with one count per tree.
     """
     vectors = response_vectors(spark, data_dir)
     as_stored = RESPONSE_SPLITS.part(vectors, "train")
@@ -122,13 +123,13 @@ def repeatable_training(spark: SparkSession, data_dir: str) -> DataFrame:
     scrambled = F.xxhash64(RESPONSE_KEY)
     rearranged = as_stored.repartition(pieces, scrambled).sortWithinPartitions(scrambled)
 
-    def forest(rows: DataFrame) -> Model:
-        with training_set(rows, RESPONSE_KEY, n_train) as train:
-            return fit(random_forest(), train)
-
-    # Without the cache the optimizer would drop the rearrangement as having no effect.
-    with cached(rearranged):
-        first, second = concurrently(spark, forest, [as_stored, rearranged])
+    with training_set(as_stored, RESPONSE_KEY, n_train) as train:
+        first = fit(random_forest(), train)
+    with ExitStack() as until_fitted:
+        # Without the cache the optimizer would drop the rearrangement as having no effect.
+        with cached(rearranged):
+            train = until_fitted.enter_context(training_set(rearranged, RESPONSE_KEY, n_train))
+        second = fit(random_forest(), train)
 
     test = RESPONSE_SPLITS.part(vectors, "test").withColumn("answers", F.col("features"))
     once = score(first, test).selectExpr(
