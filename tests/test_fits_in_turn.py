@@ -28,6 +28,7 @@ def test_only_small_fits_overlap(spark):
     "job, n_models",
     [
         ("score_requests", 4),
+        ("select_best_model", 4),
     ],
 )
 def test_a_job_fits_large_models_in_turn(spark, model_data, monkeypatch, job, n_models):
