@@ -29,6 +29,7 @@ def test_only_small_fits_overlap(spark):
     [
         ("score_requests", 4),
         ("select_best_model", 4),
+        ("fitted_model_export", 3),
     ],
 )
 def test_a_job_fits_large_models_in_turn(spark, model_data, monkeypatch, job, n_models):
