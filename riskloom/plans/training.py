@@ -5,7 +5,6 @@ Beside its model's own settings, each ``train_*`` job takes the options ``num_vm
 """
 
 import logging
-from contextlib import ExitStack
 from typing import Any
 
 from pyspark.ml import Model
@@ -121,14 +120,13 @@ def repeatable_training(spark: SparkSession, data_dir: str) -> DataFrame:
     n_train = as_stored.count()
     pieces = task_count(spark) + 1
     scrambled = F.xxhash64(RESPONSE_KEY)
-    rearranged = as_stored.repartition(pieces, scrambled).sortWithinPartitions(scrambled)
+    shuffled = as_stored.repartition(pieces, scrambled).sortWithinPartitions(scrambled)
+    # Every row passes. Asking for its place keeps the optimizer from dropping the rearrangement.
+    rearranged = shuffled.where(F.monotonically_increasing_id() >= 0)
 
     with training_set(as_stored, RESPONSE_KEY, n_train) as train:
         first = fit(random_forest(), train)
-    with ExitStack() as until_fitted:
-        # Without the cache the optimizer would drop the rearrangement as having no effect.
-        with cached(rearranged):
-            train = until_fitted.enter_context(training_set(rearranged, RESPONSE_KEY, n_train))
+    with training_set(rearranged, RESPONSE_KEY, n_train) as train:
         second = fit(random_forest(), train)
 
     test = RESPONSE_SPLITS.part(vectors, "test").withColumn("answers", F.col("features"))

@@ -1,7 +1,10 @@
 """The audit of repeatable training caches only the rows of the forest that is growing."""
 
+import re
+
 from riskloom.operators.classifiers import fit, random_forest
 from riskloom.plans import training
+from riskloom.runtime import task_count
 
 
 def cache_ids(spark):
@@ -21,3 +24,18 @@ def test_each_forest_grows_beside_its_own_rows_alone(spark, model_data, monkeypa
 
     assert [len(caches) for caches in held] == [1, 1] and held[0] != held[1]
     assert ["xxhash64" in plan for plan in plans] == [False, True]
+
+
+def test_the_rearranged_input_is_shuffled_and_sorted_but_not_cached(spark, model_data, monkeypatch):
+    plans = []
+
+    def fit_stump(_, train):
+        plans.append(train.select("label")._jdf.queryExecution().executedPlan().toString())
+        return fit(random_forest(num_trees=1, max_depth=1), train)
+
+    monkeypatch.setattr(training, "fit", fit_stump)
+    training.repeatable_training(spark, model_data)
+
+    assert [plan.count("InMemoryRelation") for plan in plans] == [1, 1]
+    assert re.search(rf"hashpartitioning\(xxhash64\(.*\), {task_count(spark) + 1}\)", plans[1])
+    assert "Sort [xxhash64(" in plans[1]
